@@ -1,6 +1,8 @@
+import os
+
 import pytest
 
-from shelfwise.jobs import demand, sales
+from shelfwise.jobs import demand, exceptions, purchasing, sales
 from tests.oracle import assert_same
 
 CASES = [
@@ -25,6 +27,37 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+
+
+MORE = [
+    (purchasing.generate_purchase_orders, purchasing.PURCHASE_LINES_SQL),
+    (purchasing.unroutable_plan_lines, purchasing.UNROUTABLE_SQL),
+    (purchasing.supplier_totals, purchasing.SUPPLIER_TOTALS_SQL),
+    (purchasing.purchase_summary, purchasing.PURCHASE_SUMMARY_SQL),
+    (purchasing.order_documents, purchasing.ORDER_DOCUMENTS_SQL),
+    (purchasing.expected_delivery_dates, purchasing.EXPECTED_DELIVERY_SQL),
+    (purchasing.placeholder_suppliers, purchasing.PLACEHOLDER_SUPPLIERS_SQL),
+    (purchasing.plan_vs_purchase_reconciliation, purchasing.RECONCILIATION_SQL),
+    (exceptions.check_exceptions, exceptions.EXCEPTION_RECORDS_SQL),
+    (exceptions.large_orders, exceptions.LARGE_ORDERS_SQL),
+    (exceptions.high_value_orders, exceptions.HIGH_VALUE_ORDERS_SQL),
+    (exceptions.stock_outs, exceptions.STOCK_OUTS_SQL),
+    (exceptions.low_stock, exceptions.LOW_STOCK_SQL),
+    (exceptions.exception_summary, exceptions.EXCEPTION_SUMMARY_SQL),
+    (exceptions.exception_report, exceptions.EXCEPTION_REPORT_SQL),
+]
+
+
+ALL = CASES + MORE
+
+
+@pytest.mark.parametrize("job,sql", ALL, ids=[c[0].__name__ for c in ALL])
 def test_job_matches_sql(spark, root, job, sql):
     assert_same(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("job,sql", ALL, ids=[c[0].__name__ for c in ALL])
+def test_job_matches_sql_on_odd_rows(spark, job, sql):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same(job(spark, odd), odd, sql)
