@@ -137,3 +137,114 @@ TEXT_LIMITS = {
     "category": 100, "city": 100, "contact_email": 100,
     "contact_phone": 20, "unit_of_measure": 20,
 }
+
+# Outputs of the daily job, as written and read back.
+ORDER_LINES = T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("store_id", T.StringType()),
+    T.StructField("business_date", T.DateType()),
+    T.StructField("sku", T.StringType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("unit_price", T.DoubleType()),
+])
+
+SALES = T.StructType([
+    T.StructField("business_date", T.DateType()),
+    T.StructField("sku", T.StringType()),
+    T.StructField("total_quantity", T.LongType()),
+    T.StructField("num_orders", T.LongType()),
+    T.StructField("num_stores", T.LongType()),
+    T.StructField("avg_quantity_per_order", T.DoubleType()),
+    T.StructField("total_value", T.DoubleType()),
+])
+
+PLAN = T.StructType([
+    T.StructField("business_date", T.DateType()),
+    T.StructField("sku", T.StringType()),
+    T.StructField("product_name", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("supplier_id", T.StringType()),
+    T.StructField("daily_demand", T.LongType()),
+    T.StructField("current_stock", T.LongType()),
+    T.StructField("safety_stock_qty", T.IntegerType()),
+    T.StructField("net_demand", T.LongType()),
+    T.StructField("rounded_demand", T.LongType()),
+    T.StructField("final_order_qty", T.LongType()),
+    T.StructField("unit_price", T.DecimalType(10, 2)),
+    T.StructField("order_value", T.DecimalType(38, 2)),
+])
+
+PURCHASE_LINES = T.StructType([
+    T.StructField("business_date", T.DateType()),
+    T.StructField("supplier_id", T.StringType()),
+    T.StructField("supplier_name", T.StringType()),
+    T.StructField("sku", T.StringType()),
+    T.StructField("product_name", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("quantity_ordered", T.LongType()),
+    T.StructField("pack_size", T.IntegerType()),
+    T.StructField("moq", T.IntegerType()),
+    T.StructField("unit_price", T.DecimalType(10, 2)),
+    T.StructField("line_total", T.DecimalType(38, 2)),
+    T.StructField("unit_of_measure", T.StringType()),
+])
+
+MANIFEST = T.StructType([
+    T.StructField("business_date", T.DateType()),
+    T.StructField("supplier_id", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("total_quantity", T.LongType()),
+    T.StructField("total_value", T.DecimalType(38, 2)),
+])
+
+EXCEPTION_RECORD = T.StructType([
+    T.StructField("type", T.StringType()),
+    T.StructField("severity", T.StringType()),
+    T.StructField("sku", T.StringType()),
+    T.StructField("product_name", T.StringType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("value", T.DecimalType(38, 2)),
+    T.StructField("current_stock", T.LongType()),
+    T.StructField("safety_stock", T.IntegerType()),
+    T.StructField("message", T.StringType()),
+])
+
+EXCEPTION_REPORT = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("total_exceptions", T.LongType()),
+    T.StructField("exceptions", T.ArrayType(EXCEPTION_RECORD)),
+])
+
+ORDER_DOCUMENT = T.StructType([
+    T.StructField("business_date", T.DateType()),
+    T.StructField("supplier_id", T.StringType()),
+    T.StructField("supplier_name", T.StringType()),
+    T.StructField("contact_email", T.StringType()),
+    T.StructField("contact_phone", T.StringType()),
+    T.StructField("lead_time_days", T.IntegerType()),
+    T.StructField("items", T.ArrayType(T.StructType([
+        T.StructField("sku", T.StringType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("quantity_ordered", T.LongType()),
+        T.StructField("unit_price", T.DecimalType(10, 2)),
+        T.StructField("pack_size", T.IntegerType()),
+        T.StructField("total_price", T.DecimalType(38, 2)),
+    ]))),
+    T.StructField("summary", T.StructType([
+        T.StructField("total_items", T.LongType()),
+        T.StructField("total_quantity", T.LongType()),
+        T.StructField("total_value", T.DecimalType(38, 2)),
+        T.StructField("currency", T.StringType()),
+    ])),
+])
+
+LANDED_ORDERS = T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("store_id", T.StringType()),
+    T.StructField("order_date", T.StringType()),
+    T.StructField("items", T.ArrayType(ITEM)),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("business_date", T.DateType()),
+])

@@ -10,12 +10,15 @@ by Spark's own overwrite of the date folders being written.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.dates import as_date
-from shelfwise.sources.stock import CSV_OPTIONS
+from shelfwise.sources.stock import CSV_OPTIONS, CSV_READ_OPTIONS
 
 
 def _date_dir(path: str, date_col: str, d) -> str:
@@ -29,24 +32,40 @@ def present_dates(df: DataFrame, date_col: str = "business_date") -> set[dt.date
 
 def replace_dates(df: DataFrame, path: str, fmt: str, dates=None,
                   date_col: str = "business_date", options: dict | None = None,
-                  one_file_per_date: bool = False, present=None) -> None:
+                  one_file_per_date: bool = False) -> None:
     """Write ``df`` partitioned by ``date_col``, replacing the dates written.
 
     One distributed write with dynamic partition overwrite replaces every
-    date that has rows.  Requested ``dates`` without rows are then cleared
-    by overwriting their folder with an empty result.  ``present`` may pass
-    the dates known to have rows, saving a pass over ``df``.
+    date that has rows.  The same write observes which dates had rows (a
+    set bounded by the number of dates), so requested ``dates`` without
+    rows are then cleared without a second pass over ``df``.
     """
     options = options or {}
-    out = df.repartition(date_col) if one_file_per_date else df
+    seen = Observation(f"dates-{uuid.uuid4().hex}")
+    observed = df.observe(seen, F.collect_set(F.col(date_col)).alias("dates"))
+    out = (observed.repartition(date_col).sortWithinPartitions(date_col)
+           if one_file_per_date else observed)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**options).partitionBy(date_col).format(fmt).save(path))
     if dates:
-        have = present if present is not None else present_dates(df, date_col)
-        empty = df.drop(date_col).limit(0)
-        for d in sorted({as_date(x) for x in dates} - {as_date(x) for x in have}):
-            empty.write.mode("overwrite").options(**options).format(fmt).save(
-                _date_dir(path, date_col, d))
+        have = {as_date(x) for x in (seen.get.get("dates") or [])}
+        for d in sorted({as_date(x) for x in dates} - have):
+            clear_date(df.drop(date_col), _date_dir(path, date_col, d), fmt, options)
+
+
+def clear_date(template: DataFrame, folder: str, fmt: str, options: dict | None = None) -> None:
+    """Replace a date folder with an empty result, leaving no data file.
+
+    An empty write partitioned by one of its own columns creates no file at
+    all, so a report that no longer fires disappears instead of turning
+    into an empty document.
+    """
+    atomic = [f.name for f in template.schema.fields
+              if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
+    writer = template.limit(0).write.mode("overwrite").options(**(options or {}))
+    if atomic:
+        writer = writer.partitionBy(atomic[0])
+    writer.format(fmt).save(folder)
 
 
 def replace_dates_nested(df: DataFrame, path: str, fmt: str, dates, sub_col: str,
@@ -54,24 +73,50 @@ def replace_dates_nested(df: DataFrame, path: str, fmt: str, dates, sub_col: str
                          options: dict | None = None) -> None:
     """Write one file per (date, ``sub_col``) value, replacing whole dates.
 
-    Each requested date's folder is overwritten as a unit, so a sub-folder
-    (for example a supplier) that has no rows in the rerun disappears.  One
-    write per date, each reading only that date's rows; ``df`` should be
-    cheap to filter by date (for instance read back from a dated table).
-    Rows are clustered by ``sub_col`` and sorted by ``sort`` inside each file.
+    One distributed write, partitioned by date and ``sub_col`` with dynamic
+    overwrite, replaces every (date, value) folder that has rows; rows are
+    clustered per folder and sorted by ``sort`` inside the file.  The write
+    observes which folders it filled; sub-folders of the requested dates
+    that it did not fill (for example a supplier without lines in a rerun)
+    are then cleared, so each requested date holds exactly the new result.
     """
     options = options or {}
-    for d in sorted({as_date(x) for x in dates}):
-        day = df.where(F.col(date_col) == F.lit(d)).drop(date_col)
-        day = day.repartition(sub_col).sortWithinPartitions(sub_col, *(sort or []))
-        (day.write.mode("overwrite").options(**options).partitionBy(sub_col)
-         .format(fmt).save(_date_dir(path, date_col, d)))
+    dates = sorted({as_date(x) for x in dates or []})
+    seen = Observation(f"folders-{uuid.uuid4().hex}")
+    observed = df.observe(seen, F.collect_set(F.struct(F.col(date_col), F.col(sub_col)))
+                          .alias("folders"))
+    # An explicit partition count keeps adaptive execution from merging a
+    # small result into one task that would then create every file alone;
+    # a few dozen tasks per date spread the file creation.
+    sc = df.sparkSession.sparkContext
+    n = min(8 * sc.defaultParallelism,
+            max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                64 * max(1, len(dates))))
+    out = (observed.repartition(n, date_col, sub_col)
+           .sortWithinPartitions(date_col, sub_col, *(sort or [])))
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .options(**options).partitionBy(date_col, sub_col).format(fmt).save(path))
+    written = {(as_date(r[0]), r[1]) for r in (seen.get.get("folders") or [])}
+    spark = df.sparkSession
+    template = df.drop(date_col, sub_col)
+    prefix = f"{sub_col}="
+    for d in dates:
+        day_dir = _date_dir(path, date_col, d)
+        for name in list_folders(spark, day_dir):
+            if name.startswith(prefix) and (d, unquote(name[len(prefix):])) not in written:
+                clear_date(template, f"{day_dir}/{name}", fmt, options)
+        if not any(w[0] == d for w in written) and not path_exists(spark, day_dir):
+            clear_date(template, day_dir, fmt, options)
 
 
 def write_csv_by_date(df: DataFrame, path: str, dates=None, date_col: str = "business_date",
                       sort=None) -> None:
-    """CSV with header per date: quotes doubled, surrounding spaces kept."""
-    out = df.repartition(date_col).sortWithinPartitions(date_col, *(sort or [])) if sort else df
+    """CSV with header per date: quotes doubled, surrounding spaces kept.
+
+    With ``sort``, each date is written by one task as one file in that
+    order (meant for outputs bounded per date, like the plan).
+    """
+    out = df.repartition(date_col).sortWithinPartitions(date_col, *sort) if sort else df
     replace_dates(out, path, "csv", dates, date_col, options=CSV_OPTIONS)
 
 
@@ -84,3 +129,21 @@ def read_dated(spark: SparkSession, path: str, fmt: str, schema, date_col: str =
     if dates:
         df = df.where(F.col(date_col).isin([as_date(d) for d in dates]))
     return df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (none when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]

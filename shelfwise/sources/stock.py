@@ -10,16 +10,19 @@ from shelfwise.functions.dates import strict_date
 
 STOCK_COLUMNS = ["snapshot_date", "warehouse_id", "sku", "available_qty", "reserved_qty"]
 
-# CSV dialect shared by every CSV the lake writes or reads: quotes are
-# escaped by doubling and surrounding spaces are data.
+# CSV dialect of every CSV the lake writes: header row, quotes escaped by
+# doubling, surrounding spaces are data.  A null is written as an empty
+# unquoted field and an empty string as "".
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
 }
+# Reading: only an empty unquoted field is null (the marker never occurs in
+# the files), so "" comes back as the empty string; bad records fail.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\\N", "mode": "FAILFAST"}
 
 
 def stock_with_date(stock: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def read_stock_csv(spark: SparkSession, path: str) -> DataFrame:
     both in the folder name and in the file, the folder wins, as Spark's
     partition discovery decides.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
     missing = [c for c in STOCK_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"stock files at {path} lack columns {missing}")
