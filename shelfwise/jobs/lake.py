@@ -12,6 +12,12 @@ from pyspark.sql import types as T
 
 from shelfwise import schemas
 from shelfwise.jobs.demand import plan_inputs
+from shelfwise.jobs.exceptions import RECORDS
+from shelfwise.jobs.purchasing import SUPPLIER_TOTALS
+from shelfwise.jobs.sales import SALES_BY_SKU_SQL
+from shelfwise.jobs.sql_blocks import (
+    ORDER_LINES, PLAN_CTES, PURCHASE_LINES, SALES, STRICT_SNAPSHOT_DATE,
+)
 from shelfwise.operators import demand, exceptions, purchasing
 from shelfwise.operators import orders as order_ops
 from shelfwise.operators import sales as sales_ops
@@ -97,7 +103,8 @@ def write_purchase_order_files(spark: SparkSession, root: str) -> DataFrame:
     return lake.read_manifest(spark)
 
 
-MANIFEST_SQL_TAIL = """
+PURCHASE_MANIFEST_SQL = f"""
+WITH {PLAN_CTES}, {PURCHASE_LINES}, {SUPPLIER_TOTALS}
 SELECT business_date, supplier_id,
        'ORDER_' || supplier_id || '_' || replace(replace(supplier_name, ' ', '_'), '/', '_')
          || '_' || strftime(business_date, '%Y-%m-%d') || '.csv' AS file_name,
@@ -151,6 +158,9 @@ SELECT CASE WHEN regexp_full_match(snapshot_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
 FROM stock_snapshots"""
 
 
+WRITE_ORDER_LINES_SQL = f"WITH {ORDER_LINES} SELECT * FROM order_lines"
+
+
 # Catalog -------------------------------------------------------------------
 
 def _sales_lake(spark: SparkSession, root: str) -> tuple[Lake, list]:
@@ -223,6 +233,11 @@ def register_history_tables(spark: SparkSession, root: str,
             .select(*[f.name for f in schemas.SALES.fields]))
 
 
+HISTORY_RANGE_SQL = f"""
+SELECT * FROM ({SALES_BY_SKU_SQL})
+WHERE business_date BETWEEN DATE '2026-02-09' AND DATE '2026-02-15'"""
+
+
 def init_lake_catalog(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """Create the lake namespace and its four dated history tables over a
     lake written by the backfill, discovering existing partitions."""
@@ -331,3 +346,32 @@ def resume_replenishment(spark: SparkSession, root: str, step: str = "plan") ->
             elif done == "purchase_orders":
                 daily.step_purchase_orders(spark, inputs, lake, dates, daily.DEFAULT_POLICY)
     return daily.run_replenishment(spark, inputs_of(t), folder, dates, start_at=step).summary
+
+
+# Per date with order lines and stock: the figures of the whole daily job.
+DAILY_SUMMARY_SQL = f"""
+WITH {PLAN_CTES}, {PURCHASE_LINES}, {RECORDS},
+runnable AS (
+  SELECT DISTINCT business_date FROM order_lines
+  WHERE business_date IN (SELECT {STRICT_SNAPSHOT_DATE} FROM stock_snapshots)
+),
+s AS (SELECT business_date, count(*) AS n FROM sales GROUP BY 1),
+p AS (SELECT business_date, count(*) AS n, sum(final_order_qty) AS q, sum(order_value) AS v
+      FROM plan GROUP BY 1),
+o AS (SELECT business_date, count(DISTINCT supplier_id) AS n, count(*) AS l, sum(line_total) AS v
+      FROM purchase_lines GROUP BY 1),
+e AS (SELECT business_date, count(*) AS n FROM records GROUP BY 1)
+SELECT r.business_date,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS sales_skus,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS plan_rows,
+       CAST(coalesce(p.q, 0) AS BIGINT) AS plan_quantity,
+       CAST(coalesce(p.v, 0) AS DECIMAL(38,2)) AS plan_value,
+       CAST(coalesce(o.n, 0) AS BIGINT) AS purchase_orders,
+       CAST(coalesce(o.l, 0) AS BIGINT) AS purchase_lines,
+       CAST(coalesce(o.v, 0) AS DECIMAL(38,2)) AS purchase_value,
+       CAST(coalesce(e.n, 0) AS BIGINT) AS exceptions
+FROM runnable r
+LEFT JOIN s ON s.business_date = r.business_date
+LEFT JOIN p ON p.business_date = r.business_date
+LEFT JOIN o ON o.business_date = r.business_date
+LEFT JOIN e ON e.business_date = r.business_date"""
