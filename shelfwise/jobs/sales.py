@@ -141,6 +141,25 @@ def check_inputs(spark: SparkSession, root: str, start=None, end=None) -> DataFr
     return ops.check_inputs(date_range(spark, start, end), orders, t.stock_snapshots)
 
 
+CHECK_INPUTS_SQL = f"""
+WITH o AS (SELECT {STRICT_ORDER_DATE} AS d, coalesce(len(items), 0) AS n FROM pos_orders),
+bounds AS (SELECT min(d) AS lo, max(d) + 7 AS hi FROM o),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS business_date
+         FROM bounds),
+oc AS (SELECT d, count(*) AS orders, sum(n) AS lines FROM o WHERE d IS NOT NULL GROUP BY d),
+sc AS (SELECT {STRICT_SNAPSHOT_DATE} AS d, count(*) AS stock_rows FROM stock_snapshots GROUP BY 1),
+j AS (
+  SELECT days.business_date, CAST(coalesce(oc.orders, 0) AS BIGINT) AS orders,
+         CAST(coalesce(oc.lines, 0) AS BIGINT) AS lines,
+         CAST(coalesce(sc.stock_rows, 0) AS BIGINT) AS stock_rows
+  FROM days LEFT JOIN oc ON oc.d = days.business_date LEFT JOIN sc ON sc.d = days.business_date
+)
+SELECT *, orders > 0 AND lines > 0 AND stock_rows > 0 AS ok,
+       CASE WHEN orders = 0 THEN 'no orders' WHEN lines = 0 THEN 'no order lines'
+            WHEN stock_rows = 0 THEN 'no stock' END AS reason
+FROM j"""
+
+
 def late_order_dates(spark: SparkSession, root: str) -> DataFrame:
     """Business dates that received orders after their day ended."""
     return ops.late_order_dates(Tables(spark, root).pos_orders)

@@ -120,3 +120,20 @@ def table_stats(spark: SparkSession, names: list[str]) -> DataFrame:
                                                F.lit(0).cast("long").alias("row_count"),
                                                F.lit(False).alias("exists")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def register_views(spark: SparkSession, frames: dict[str, DataFrame]) -> list[str]:
+    """Expose DataFrames to SQL as temporary views under the given names."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return list(frames)
+
+
+def run_sql(spark: SparkSession, query: str, args: dict | None = None) -> DataFrame:
+    """Run analyst SQL with bound parameters (``:name`` markers).
+
+    Values travel as typed literals, never pasted into the text, so a date
+    or a SKU cannot change the statement, and Catalyst folds them like any
+    constant (partition pruning included).
+    """
+    return spark.sql(query, args=args or {})

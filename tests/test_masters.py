@@ -27,3 +27,14 @@ CASES = [
 def test_master_job_matches_sql(spark, job, sql, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(job(spark, root), root, sql)
+
+
+def test_adhoc_sql_binds_parameters(spark, root):
+    import datetime as dt
+
+    from shelfwise.jobs import adhoc
+
+    assert_same(adhoc.adhoc_sql(spark, root), root, adhoc.CATEGORY_SALES_SQL)
+    one_day = adhoc.adhoc_sql(spark, root, args={"start": dt.date(2026, 2, 3),
+                                                 "end": dt.date(2026, 2, 3)})
+    assert {r.business_date for r in one_day.collect()} == {dt.date(2026, 2, 3)}

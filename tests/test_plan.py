@@ -15,6 +15,7 @@ CASES = [
     (sales.nest_orders, sales.NEST_ORDERS_SQL),
     (sales.intake_stats, sales.INTAKE_STATS_SQL),
     (sales.late_order_dates, sales.LATE_ORDER_DATES_SQL),
+    (sales.check_inputs, sales.CHECK_INPUTS_SQL),
     (sales.duplicate_order_audit, sales.DUPLICATE_ORDER_AUDIT_SQL),
     (demand.calculate_reorder_plan, demand.REORDER_PLAN_SQL),
     (demand.net_demand_all_skus, demand.NET_DEMAND_ALL_SKUS_SQL),
@@ -61,3 +62,19 @@ def test_job_matches_sql_on_odd_rows(spark, job, sql):
     """The small copy with nulls, repeated rows and repeated keys."""
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_approximate_counts_stay_close(spark, root):
+    exact = {(r.business_date, r.sku): r for r in sales.aggregate_daily_sales(spark, root).collect()}
+    approx = {(r.business_date, r.sku): r for r in sales.sales_by_sku_approx(spark, root).collect()}
+    assert exact.keys() == approx.keys()
+    within = 0
+    for k, e in exact.items():
+        a = approx[k]
+        assert (a.total_quantity, a.total_value is None) == (e.total_quantity, e.total_value is None)
+        for got, want in ((a.num_orders, e.num_orders), (a.num_stores, e.num_stores)):
+            if want == 1:
+                assert got == 1
+            assert abs(got - want) <= 0.10 * want
+            within += abs(got - want) <= 0.05 * want
+    assert within >= 0.95 * 2 * len(exact)
