@@ -32,13 +32,14 @@ def sales_by_sku(lines: DataFrame) -> DataFrame:
                  F.sum(_line_value()).alias("total_value")))
 
 
-def sales_by_sku_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def sales_by_sku_approx(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     """``sales_by_sku`` with HyperLogLog++ distinct counts.
 
     Every aggregate is then an ordinary mergeable partial aggregate: no
     ``Expand`` and no shuffle of distinct values, which matters for long
-    histories.  With ``rsd=0.01`` the counts stay within a few percent, and
-    small counts are exact.
+    histories.  ``rsd=0.02`` (4,096 registers per group) keeps 95% of the
+    counts within about 3% and small counts exact; a smaller ``rsd`` costs
+    memory per group, since each group carries its own sketch.
     """
     return (lines.groupBy(*SALES_KEYS)
             .agg(F.sum("quantity").cast("long").alias("total_quantity"),

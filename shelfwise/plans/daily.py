@@ -17,6 +17,7 @@ cuts the lineage between steps and lets a stopped run resume at any step.
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 from functools import reduce
 
@@ -93,7 +94,8 @@ def step_aggregate(spark, inputs: Inputs, lake: Lake, dates) -> None:
     lines = order_ops.flatten_orders(inputs.orders).where(F.col("business_date").isin(dates))
     replace_dates(lines, lake.order_lines, "parquet", dates)
     sales = sales_ops.sales_by_sku(lake.read_lines(spark, dates))
-    replace_dates(sales, lake.sales, "parquet", dates)
+    # The aggregate holds at most one row per SKU and date: one file per date.
+    replace_dates(sales, lake.sales, "parquet", dates, one_file_per_date=True)
     written = lake.read_sales(spark, dates)
     out = written.repartition("business_date").sortWithinPartitions(
         "business_date", F.col("total_quantity").desc_nulls_last(), "sku")
@@ -136,7 +138,7 @@ def step_publish(spark, inputs: Inputs, lake: Lake, dates,
     except Exception as exc:  # a Parquet failure stops the run
         raise StepFailed("publish", exc) from exc
     try:
-        replace_dates(sales, lake.sales_json, "json", dates)
+        replace_dates(sales, lake.sales_json, "json", dates, one_file_per_date=True)
         if namespace:
             catalog.register_table(spark, names["json"], lake.sales_json, "json",
                                    schemas.SALES, replace=True, partition_by=["business_date"])
@@ -180,7 +182,7 @@ def write_purchase_order_files(lines: DataFrame, lake: Lake, dates) -> DataFrame
     replace_dates_nested(lines, lake.purchase_orders, "csv", dates, "supplier_id",
                          sort=[F.col("line_total").desc(), "sku"], options=CSV_OPTIONS)
     manifest = purchase_manifest(lines)
-    replace_dates(manifest, lake.purchase_manifest, "parquet", dates)
+    replace_dates(manifest, lake.purchase_manifest, "parquet", dates, one_file_per_date=True)
     return manifest
 
 
@@ -284,6 +286,7 @@ def run_replenishment(spark: SparkSession, inputs: Inputs, lake_root: str, dates
 
     status = None
     for step in STEPS[first:]:
+        started = time.perf_counter()
         try:
             if step == "aggregate":
                 step_aggregate(spark, inputs, lake, dates)
@@ -299,6 +302,8 @@ def run_replenishment(spark: SparkSession, inputs: Inputs, lake_root: str, dates
             raise
         except Exception as exc:
             raise StepFailed(step, exc) from exc
+        log.info("step %s done in %.1f s for %d date(s)", step, time.perf_counter() - started,
+                 len(dates))
     summary = summarise(spark, lake, runnable) if runnable else None
     if summary is None:
         summary = spark.createDataFrame([], summarise_schema())
