@@ -46,3 +46,13 @@ def date_range(spark, start, end, name: str = "business_date"):
     return spark.range(1).select(
         F.explode(F.sequence(F.lit(s), F.lit(e), F.expr("INTERVAL 1 DAY"))).alias(name)
     )
+
+
+def on_dates(col: str, dates) -> Column:
+    """Rows whose raw date text is one of ``dates`` exactly.
+
+    For text in the strict form this is the same as comparing the parsed
+    date, but it is a plain ``IN`` on the stored column, so the Parquet
+    reader can skip row groups and files by their statistics.
+    """
+    return F.col(col).isin([as_date(d).isoformat() for d in dates])

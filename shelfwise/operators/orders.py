@@ -16,6 +16,17 @@ def line_sku(item) -> F.Column:
     return F.coalesce(item["sku"], item["product_id"], F.lit(""))
 
 
+def line_items(items: str = "items") -> F.Column:
+    """The item fields a line needs, zipped back into structs.
+
+    Selecting ``items.sku`` and friends lets the Parquet reader skip the
+    other nested fields (the long product names), which pruning cannot do
+    through an ``explode`` of the whole struct.
+    """
+    return F.arrays_zip(*[F.col(f"{items}.{f}") for f in ("sku", "product_id", "quantity",
+                                                          "unit_price")])
+
+
 def flatten_orders(orders: DataFrame) -> DataFrame:
     """One row per item of every order with a valid business date.
 
@@ -25,7 +36,7 @@ def flatten_orders(orders: DataFrame) -> DataFrame:
     return (orders
             .select("order_id", "store_id",
                     strict_date("order_date").alias("business_date"),
-                    F.explode("items").alias("item"))
+                    F.explode(line_items()).alias("item"))
             .where(F.col("business_date").isNotNull())
             .select("order_id", "store_id", "business_date",
                     line_sku(F.col("item")).alias("sku"),
@@ -61,9 +72,10 @@ def flatten_nested(nested: DataFrame) -> DataFrame:
                          F.inline("items")).select(*LINE_COLUMNS)
 
 
-def order_value(items: F.Column) -> F.Column:
+def order_value(items: str = "items") -> F.Column:
     """Sum of quantity * unit_price over items where both are set; null if none."""
-    priced = F.filter(items, lambda i: i["quantity"].isNotNull() & i["unit_price"].isNotNull())
+    pairs = F.arrays_zip(F.col(f"{items}.quantity"), F.col(f"{items}.unit_price"))
+    priced = F.filter(pairs, lambda i: i["quantity"].isNotNull() & i["unit_price"].isNotNull())
     return F.when(F.size(priced) > 0, F.aggregate(
         priced, F.lit(0.0).cast("double"),
         lambda acc, i: acc + i["quantity"].cast("double") * i["unit_price"]))
@@ -75,7 +87,7 @@ def intake_stats(orders: DataFrame, stock: DataFrame) -> DataFrame:
     per_day = (orders
                .select(strict_date("order_date").alias("business_date"), "store_id",
                        F.coalesce(F.size("items"), F.lit(0)).alias("n_items"),
-                       order_value(F.col("items")).alias("value"))
+                       order_value("items").alias("value"))
                .where(F.col("business_date").isNotNull())
                .withColumn("n_items", F.greatest("n_items", F.lit(0)))
                .groupBy("business_date")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
-from shelfwise.functions.dates import as_date, strict_date
+from shelfwise.functions.dates import as_date, on_dates, strict_date
 from shelfwise.functions.text import order_file_name
 from shelfwise.operators import demand, exceptions, purchasing
 from shelfwise.operators import orders as order_ops
@@ -91,7 +91,8 @@ def _date_frame(spark: SparkSession, dates) -> DataFrame:
 
 def step_aggregate(spark, inputs: Inputs, lake: Lake, dates) -> None:
     """Order lines as Parquet by date, then the sales aggregate from them."""
-    lines = order_ops.flatten_orders(inputs.orders).where(F.col("business_date").isin(dates))
+    orders = inputs.orders.where(on_dates("order_date", dates))
+    lines = order_ops.flatten_orders(orders)
     replace_dates(lines, lake.order_lines, "parquet", dates)
     sales = sales_ops.sales_by_sku(lake.read_lines(spark, dates))
     # The aggregate holds at most one row per SKU and date: one file per date.
@@ -106,9 +107,8 @@ def land_raw_orders(orders: DataFrame, lake: Lake, dates=None) -> None:
     """Keep the raw nested orders as JSON Lines by business date, and rows
     without a valid date in the rejected folder."""
     dated = orders.withColumn("business_date", strict_date("order_date"))
-    valid = dated.where(F.col("business_date").isNotNull())
-    if dates:
-        valid = valid.where(F.col("business_date").isin(dates))
+    valid = (orders.where(on_dates("order_date", dates)) if dates else orders).withColumn(
+        "business_date", strict_date("order_date")).where(F.col("business_date").isNotNull())
     replace_dates(valid, lake.raw_orders, "json", dates)
     (dated.where(F.col("business_date").isNull()).drop("business_date")
      .write.mode("overwrite").json(lake.raw_orders_rejected))
@@ -154,7 +154,7 @@ def step_plan(spark, inputs: Inputs, lake: Lake, dates, policy: Policy) -> None:
     """The reorder plan from the written sales, as CSV per date ordered by
     value descending, then SKU."""
     sales = lake.read_sales(spark, dates).select("business_date", "sku", "total_quantity")
-    stock = stock_ops.stock_quantity_by_sku(inputs.stock).where(F.col("business_date").isin(dates))
+    stock = stock_ops.stock_quantity_by_sku(inputs.stock.where(on_dates("snapshot_date", dates)))
     products = checked_broadcast(inputs.products.select(*demand.PRODUCT_PLAN_COLUMNS))
     plan = demand.reorder_plan(demand.demand_inputs(sales, stock, products, policy), policy)
     out = plan.repartition("business_date").sortWithinPartitions(
@@ -260,7 +260,9 @@ def run_replenishment(spark: SparkSession, inputs: Inputs, lake_root: str, dates
         raise ValueError("on_missing must be 'fail' or 'report'")
     dates = validate_dates(dates)
     lake = Lake(lake_root)
-    report = order_ops.check_inputs(_date_frame(spark, dates), inputs.orders, inputs.stock)
+    report = order_ops.check_inputs(_date_frame(spark, dates),
+                                    inputs.orders.where(on_dates("order_date", dates)),
+                                    inputs.stock.where(on_dates("snapshot_date", dates)))
     missing = report.where(~F.col("ok"))
     if on_missing == "fail":
         order_ops.assert_inputs_ok(report)
