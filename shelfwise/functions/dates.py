@@ -56,3 +56,12 @@ def on_dates(col: str, dates) -> Column:
     reader can skip row groups and files by their statistics.
     """
     return F.col(col).isin([as_date(d).isoformat() for d in dates])
+
+
+def for_dates(df, start, end=None, col: str = "business_date"):
+    """Rows whose ``col`` date lies from ``start`` to ``end`` inclusive (one
+    day when ``end`` is omitted); on a date-partitioned table this prunes
+    partitions."""
+    s = as_date(start)
+    e = as_date(end) if end is not None else s
+    return df.where(F.col(col).between(F.lit(s), F.lit(e)))

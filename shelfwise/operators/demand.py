@@ -38,10 +38,12 @@ def demand_inputs(sales_qty: DataFrame, stock_qty: DataFrame, products: DataFram
     reuses that partitioning.  ``products`` is expected to be small (the
     caller decides whether to broadcast it).
     """
+    # Placeholder products are per date; the real master is not.
+    keys = ["business_date", "sku"] if "business_date" in products.columns else ["sku"]
     joined = (sales_qty.select("business_date", "sku", "total_quantity")
               .join(stock_qty.select("business_date", "sku", "current_stock"),
                     ["business_date", "sku"], "left")
-              .join(products.select(*PRODUCT_PLAN_COLUMNS), "sku", "left"))
+              .join(products.select(*dict.fromkeys(keys + PRODUCT_PLAN_COLUMNS)), keys, "left"))
     return joined.select(
         "business_date", "sku", "product_name", "category", "supplier_id",
         F.coalesce("total_quantity", F.lit(0)).cast("long").alias("daily_demand"),

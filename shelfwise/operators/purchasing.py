@@ -13,6 +13,12 @@ LINE_COLUMNS = [
 ]
 
 
+def _supplier_keys(suppliers: DataFrame) -> list[str]:
+    # Placeholder suppliers are per date; the real master is not.
+    return (["business_date", "supplier_id"] if "business_date" in suppliers.columns
+            else ["supplier_id"])
+
+
 def active(df: DataFrame) -> DataFrame:
     """Rows whose ``is_active`` is true (false and null are not active)."""
     return df.where(F.col("is_active") == F.lit(True))
@@ -34,8 +40,9 @@ def purchase_order_lines(plan: DataFrame, products: DataFrame, suppliers: DataFr
     plan's, not changed by pack or MOQ.  Both master sides are small and
     keyed, so the caller may broadcast them; the plan is never shuffled.
     """
-    sup = active(suppliers).select("supplier_id", "supplier_name")
-    return (plan.join(sup, "supplier_id", "inner")
+    keys = _supplier_keys(suppliers)
+    sup = active(suppliers).select(*keys, "supplier_name")
+    return (plan.join(sup, keys, "inner")
             .join(order_terms(products), "sku", "left")
             .select("business_date", "supplier_id", "supplier_name", "sku", "product_name",
                     "category",
@@ -54,12 +61,13 @@ def unroutable_plan_lines(plan: DataFrame, suppliers: DataFrame) -> DataFrame:
     (no such supplier) or ``inactive_supplier`` (``is_active`` false or null).
     Together with ``purchase_order_lines`` these are exactly the plan lines.
     """
-    sup = suppliers.select("supplier_id", F.col("is_active").alias("s_active"),
+    keys = _supplier_keys(suppliers)
+    sup = suppliers.select(*keys, F.col("is_active").alias("s_active"),
                            F.lit(True).alias("s_known"))
     reason = (F.when(F.col("supplier_id").isNull(), "no_supplier")
               .when(F.col("s_known").isNull(), "unknown_supplier")
               .otherwise("inactive_supplier"))
-    return (plan.join(sup, "supplier_id", "left")
+    return (plan.join(sup, keys, "left")
             .where(F.col("s_active").isNull() | (F.col("s_active") == F.lit(False)))
             .select("business_date", "sku", "supplier_id", "final_order_qty", "order_value",
                     reason.alias("reason")))

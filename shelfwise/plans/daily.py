@@ -87,6 +87,79 @@ def _date_frame(spark: SparkSession, dates) -> DataFrame:
     return spark.createDataFrame([(d,) for d in dates], "business_date date")
 
 
+@dataclass(frozen=True)
+class Replenishment:
+    """The lazily planned results of one run (nothing is computed yet)."""
+
+    lines: DataFrame
+    sales: DataFrame
+    plan: DataFrame
+    purchase_lines: DataFrame
+    unroutable: DataFrame
+    exceptions: DataFrame
+
+
+def replenish(inputs: Inputs, dates, policy: Policy = DEFAULT_POLICY,
+              fallback_masters: bool = False) -> Replenishment:
+    """The daily data flow as DataFrames, without writing anything.
+
+    Sales, reorder plan, purchase lines, unroutable lines and exception
+    records for ``dates``.  With ``fallback_masters`` a missing (None)
+    product or supplier master is replaced by placeholders built from the
+    sales and the plan; otherwise a missing master is an error.
+    """
+    dates = validate_dates(dates)
+    orders = inputs.orders.where(on_dates("order_date", dates))
+    lines = order_ops.flatten_orders(orders)
+    sales = sales_ops.sales_by_sku(lines)
+    stock = stock_ops.stock_quantity_by_sku(inputs.stock.where(on_dates("snapshot_date", dates)))
+    products = _products_or_placeholders(inputs.products, sales, fallback_masters)
+    plan = demand.reorder_plan(
+        demand.demand_inputs(sales.select("business_date", "sku", "total_quantity"), stock,
+                             products, policy), policy)
+    terms, suppliers = _terms_and_suppliers(inputs, plan, fallback_masters, policy)
+    return Replenishment(
+        lines=lines, sales=sales, plan=plan,
+        purchase_lines=purchasing.purchase_order_lines(plan, terms, suppliers, policy),
+        unroutable=purchasing.unroutable_plan_lines(plan, suppliers),
+        exceptions=exceptions.exception_records(plan, policy))
+
+
+class MissingMasterError(RuntimeError):
+    """A master table is unavailable and no fallback was asked for."""
+
+
+def _products_or_placeholders(products, sales, fallback: bool) -> DataFrame:
+    if products is not None:
+        return checked_broadcast(products.select(*demand.PRODUCT_PLAN_COLUMNS))
+    if not fallback:
+        raise MissingMasterError("the product master is unavailable")
+    log.warning("product master unavailable: using placeholder products")
+    placeholders = sales_ops.placeholder_products(
+        sales.select("business_date", "sku", "total_quantity"))
+    # Placeholders are per date, so the plan joins them on (date, sku).
+    return placeholders
+
+
+def _terms_and_suppliers(inputs: Inputs, plan: DataFrame, fallback: bool, policy: Policy):
+    if inputs.suppliers is not None:
+        suppliers = checked_broadcast(inputs.suppliers)
+    elif fallback:
+        log.warning("supplier master unavailable: using placeholder suppliers")
+        suppliers = (purchasing.placeholder_suppliers(plan, policy)
+                     .select("business_date", "supplier_id", "supplier_name", "lead_time_days",
+                             F.lit(True).alias("is_active")))
+    else:
+        raise MissingMasterError("the supplier master is unavailable")
+    if inputs.products is not None and inputs.suppliers is not None:
+        terms = inputs.products.select("sku", "pack_size", "moq", "unit_of_measure", "is_active")
+    else:
+        # Placeholder runs order with the default terms (pack 1, MOQ 1).
+        terms = plan.sparkSession.createDataFrame(
+            [], "sku string, pack_size int, moq int, unit_of_measure string, is_active boolean")
+    return checked_broadcast(terms), suppliers
+
+
 # Steps -------------------------------------------------------------------
 
 def step_aggregate(spark, inputs: Inputs, lake: Lake, dates) -> None:
@@ -150,24 +223,24 @@ def step_publish(spark, inputs: Inputs, lake: Lake, dates,
     return spark.createDataFrame(rows, "format string, table_name string, status string")
 
 
-def step_plan(spark, inputs: Inputs, lake: Lake, dates, policy: Policy) -> None:
+def step_plan(spark, inputs: Inputs, lake: Lake, dates, policy: Policy,
+              fallback_masters: bool = False) -> None:
     """The reorder plan from the written sales, as CSV per date ordered by
     value descending, then SKU."""
     sales = lake.read_sales(spark, dates).select("business_date", "sku", "total_quantity")
     stock = stock_ops.stock_quantity_by_sku(inputs.stock.where(on_dates("snapshot_date", dates)))
-    products = checked_broadcast(inputs.products.select(*demand.PRODUCT_PLAN_COLUMNS))
+    products = _products_or_placeholders(inputs.products, sales, fallback_masters)
     plan = demand.reorder_plan(demand.demand_inputs(sales, stock, products, policy), policy)
     out = plan.repartition("business_date").sortWithinPartitions(
         "business_date", F.col("order_value").desc(), "sku")
     replace_dates(out, lake.plan, "csv", dates, options=CSV_OPTIONS)
 
 
-def step_purchase_orders(spark, inputs: Inputs, lake: Lake, dates, policy: Policy) -> None:
+def step_purchase_orders(spark, inputs: Inputs, lake: Lake, dates, policy: Policy,
+                         fallback_masters: bool = False) -> None:
     """Purchase-order files per supplier and date, and their manifest."""
     plan = lake.read_plan(spark, dates)
-    products = checked_broadcast(inputs.products.select("sku", "pack_size", "moq",
-                                                        "unit_of_measure", "is_active"))
-    suppliers = checked_broadcast(inputs.suppliers)
+    products, suppliers = _terms_and_suppliers(inputs, plan, fallback_masters, policy)
     unroutable = purchasing.unroutable_plan_lines(plan, suppliers)
     for r in unroutable.groupBy("reason").count().collect():
         if r.reason != "no_supplier":
@@ -245,14 +318,17 @@ def summarise(spark: SparkSession, lake: Lake, dates) -> DataFrame:
 
 def run_replenishment(spark: SparkSession, inputs: Inputs, lake_root: str, dates,
                       policy: Policy = DEFAULT_POLICY, start_at: str = "aggregate",
-                      on_missing: str = "fail", namespace: str | None = None) -> RunResult:
+                      on_missing: str = "fail", namespace: str | None = None,
+                      fallback_masters: bool = False) -> RunResult:
     """Run the daily job for ``dates`` into the lake at ``lake_root``.
 
     ``start_at`` resumes a stopped run: earlier steps are not recomputed and
     their written outputs must exist.  ``on_missing='fail'`` fails when a
     date lacks orders, order lines or stock; ``'report'`` (backfills) runs
     the other dates, clears the outputs of the missing ones and returns
-    them in ``missing_inputs``.  Only per-date figures reach the driver.
+    them in ``missing_inputs``.  ``fallback_masters`` allows placeholder
+    masters when a master table is None.  Only per-date figures reach the
+    driver.
     """
     if start_at not in STEPS:
         raise ValueError(f"unknown step {start_at!r}; steps are {STEPS}")
@@ -295,9 +371,9 @@ def run_replenishment(spark: SparkSession, inputs: Inputs, lake_root: str, dates
             elif step == "publish":
                 status = step_publish(spark, inputs, lake, dates, namespace)
             elif step == "plan":
-                step_plan(spark, inputs, lake, dates, policy)
+                step_plan(spark, inputs, lake, dates, policy, fallback_masters)
             elif step == "purchase_orders":
-                step_purchase_orders(spark, inputs, lake, dates, policy)
+                step_purchase_orders(spark, inputs, lake, dates, policy, fallback_masters)
             else:
                 step_exceptions(spark, inputs, lake, dates, policy)
         except StepFailed:

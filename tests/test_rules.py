@@ -5,6 +5,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import demand, exceptions, masters
 from shelfwise.operators import orders as order_ops
@@ -165,3 +166,38 @@ def test_insert_if_absent_keeps_existing_and_first_arrival(spark):
     again = masters.insert_products_if_absent(
         masters.insert_products_if_absent(products, feed).drop("inserted"), feed)
     assert again.where("inserted").count() == 0
+
+
+def test_fallback_masters_only_when_asked(spark, root):
+    from shelfwise.plans import daily
+    from shelfwise.sources import Tables
+
+    t = Tables(spark, root)
+    no_masters = daily.Inputs(orders=t.pos_orders, stock=t.stock_snapshots, products=None,
+                              suppliers=None)
+    with pytest.raises(daily.MissingMasterError):
+        daily.replenish(no_masters, ["2026-02-03"])
+    run = daily.replenish(no_masters, ["2026-02-03"], fallback_masters=True)
+    plan = run.plan.collect()
+    assert plan and all(r.supplier_id == "SUP_001" and r.category == "Catégorie A" for r in plan)
+    lines = run.purchase_lines.collect()
+    assert len(lines) == len(plan)
+    assert {r.supplier_name for r in lines} == {"Fournisseur 0"}
+    assert all((r.pack_size, r.moq, r.unit_of_measure) == (1, 1, "pièce") for r in lines)
+
+
+def test_replenish_matches_the_written_run(spark, root):
+    from shelfwise.jobs import lake
+    from shelfwise.plans import daily
+    from shelfwise.sources import Tables
+
+    t = Tables(spark, root)
+    dates = ["2026-02-03", "2026-02-04"]
+    lazy = daily.replenish(lake.inputs_of(t), dates)
+    written = daily.run_replenishment(spark, lake.inputs_of(t), lake.new_run_dir(spark, "t"), dates)
+    per_date = {r.business_date: r for r in written.summary.collect()}
+    plan = {r.business_date: r for r in lazy.plan.groupBy("business_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("order_value").alias("v")).collect()}
+    for d, r in per_date.items():
+        assert (r.plan_rows, r.plan_value) == (plan[d].n, plan[d].v)
+    assert lazy.exceptions.count() == sum(r.exceptions for r in per_date.values())
