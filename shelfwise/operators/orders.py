@@ -198,3 +198,47 @@ def today_orders(orders: DataFrame, as_of) -> DataFrame:
                     F.greatest(F.coalesce(F.size("items"), F.lit(0)), F.lit(0))
                     .cast("int").alias("item_count"),
                     "received_at"))
+
+
+def price_deviation_audit(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per date and catalogue SKU sold: how many lines were priced at the
+    till differently from the master price (promotions or errors).
+
+    A line is off-price when its till price is set and differs from the
+    master price by more than half a cent.
+    """
+    master = products.select("sku", F.col("unit_price").alias("master_price"))
+    pos = F.col("unit_price")
+    off = pos.isNotNull() & (F.abs(pos - F.col("master_price").cast("double")) > 0.005)
+    return (lines.join(master, "sku", "inner")
+            .groupBy("business_date", "sku", "master_price")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count(pos).alias("priced_lines"),
+                 F.count_if(off).alias("off_price_lines"),
+                 F.min(pos).alias("min_pos_price"),
+                 F.max(pos).alias("max_pos_price")))
+
+
+def sku_key_audit(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Order-line keys that match no catalogue SKU exactly, per date.
+
+    ``reason``: ``empty`` (the line had no key at all), ``case_or_space``
+    (it matches a catalogue SKU once trimmed and upper-cased; that SKU is
+    given in ``catalogue_sku``) or ``unknown``.  Such lines are planned
+    under their raw key and never reach a supplier, so they are worth
+    correcting at the till.  Lines are counted per key before the joins.
+    """
+    per_key = (lines.groupBy("business_date", "sku")
+               .agg(F.count(F.lit(1)).alias("lines"),
+                    F.sum("quantity").cast("long").alias("quantity")))
+    exact = products.select("sku")
+    normalised = (products.select(F.upper(F.trim("sku")).alias("norm"), "sku")
+                  .groupBy("norm").agg(F.min("sku").alias("catalogue_sku")))
+    misses = per_key.join(exact, "sku", "left_anti")
+    return (misses.join(normalised, F.upper(F.trim(misses["sku"])) == normalised["norm"], "left")
+            .select("business_date", "sku",
+                    F.when(F.col("sku") == "", "empty")
+                    .when(F.col("catalogue_sku").isNotNull(), "case_or_space")
+                    .otherwise("unknown").alias("reason"),
+                    F.when(F.col("sku") != "", F.col("catalogue_sku")).alias("catalogue_sku"),
+                    "lines", "quantity"))

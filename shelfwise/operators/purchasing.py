@@ -169,3 +169,19 @@ def plan_vs_purchase_reconciliation(plan: DataFrame, lines: DataFrame,
         "balanced",
         (F.col("plan_rows") == F.col("purchase_lines") + F.col("unroutable_rows"))
         & (F.col("plan_value") == F.col("purchase_value") + F.col("unroutable_value")))
+
+
+def below_minimum_order_value(totals: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Purchase orders whose value is below the supplier's minimum order value.
+
+    ``totals`` is ``supplier_totals`` output.  Suppliers without a minimum
+    are never flagged; ``shortfall`` is what the order lacks.
+    """
+    mins = suppliers.select("supplier_id", "min_order_value").where(
+        F.col("min_order_value").isNotNull())
+    return (totals.join(mins, "supplier_id", "inner")
+            .where(F.col("total_value") < F.col("min_order_value"))
+            .select("business_date", "supplier_id", "supplier_name", "lines", "total_value",
+                    F.col("min_order_value").cast("decimal(10,2)").alias("min_order_value"),
+                    (F.col("min_order_value") - F.col("total_value")).cast("decimal(38,2)")
+                    .alias("shortfall")))

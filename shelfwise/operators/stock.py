@@ -71,3 +71,31 @@ def stock_grid(stock: DataFrame, warehouses: DataFrame, products: DataFrame,
             .select("snapshot_date", "warehouse_id", "sku",
                     F.coalesce("available_qty", F.lit(0)).cast("long").alias("available_qty"),
                     F.coalesce("reserved_qty", F.lit(0)).cast("long").alias("reserved_qty")))
+
+
+def warehouse_stock_alerts(stock: DataFrame, safety_stocks: DataFrame) -> DataFrame:
+    """Per date, warehouse and SKU with a stock policy: summed available stock
+    checked against the warehouse's safety stock, reorder point and maximum.
+
+    One row per alert: ``BELOW_SAFETY_STOCK`` (stock < safety stock),
+    ``BELOW_REORDER_POINT`` (stock < reorder point) and ``ABOVE_MAX_STOCK``
+    (stock > maximum), all strict; unset limits and all-null stock never
+    fire.  Policy copies are collapsed first; stock is aggregated before the
+    join, which then pairs one row per key on each side.
+    """
+    policy = (safety_stocks.select("sku", "warehouse_id", "safety_stock_qty", "reorder_point",
+                                   "max_stock_qty").dropDuplicates(["sku", "warehouse_id"]))
+    sums = (stock.select(strict_date("snapshot_date").alias("business_date"), "warehouse_id",
+                         "sku", "available_qty")
+            .where(F.col("business_date").isNotNull())
+            .groupBy("business_date", "warehouse_id", "sku")
+            .agg(F.sum("available_qty").cast("long").alias("available_qty")))
+    q = F.col("available_qty")
+    checks = F.array(
+        F.when(q < F.col("safety_stock_qty"), F.lit("BELOW_SAFETY_STOCK")),
+        F.when(q < F.col("reorder_point"), F.lit("BELOW_REORDER_POINT")),
+        F.when(q > F.col("max_stock_qty"), F.lit("ABOVE_MAX_STOCK")))
+    return (sums.join(policy, ["warehouse_id", "sku"], "inner")
+            .select("business_date", "warehouse_id", "sku", "available_qty", "safety_stock_qty",
+                    "reorder_point", "max_stock_qty",
+                    F.explode(F.filter(checks, lambda a: a.isNotNull())).alias("alert")))
