@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import date_range
+from shelfwise.functions.dates import date_range, strict_date
 from shelfwise.jobs.sql_blocks import ORDER_LINES, SALES, STRICT_ORDER_DATE, STRICT_SNAPSHOT_DATE
 from shelfwise.operators import orders as ops
 from shelfwise.operators import sales as sales_ops
@@ -134,7 +134,7 @@ def check_inputs(spark: SparkSession, root: str, start=None, end=None) -> DataFr
     t = Tables(spark, root)
     orders = t.pos_orders
     if start is None or end is None:
-        bounds = (orders.select(ops.strict_date("order_date").alias("d"))
+        bounds = (orders.select(strict_date("order_date").alias("d"))
                   .agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first())
         start = start or bounds.lo
         end = end or (bounds.hi + dt.timedelta(days=7))

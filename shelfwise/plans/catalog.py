@@ -30,6 +30,12 @@ def ensure_database(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)}")
 
 
+def _literal(value) -> str:
+    """A SQL string literal whose content reaches Spark unchanged."""
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -51,9 +57,10 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str,
     parts = f" PARTITIONED BY ({', '.join(quote(c) for c in partition_by)})" if partition_by else ""
     opts = ""
     if options:
-        opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
+        opts = " OPTIONS (" + ", ".join(f"{_literal(k)} {_literal(v)}"
+                                        for k, v in options.items()) + ")"
     spark.sql(f"CREATE TABLE {quote(name)} ({_ddl(schema)}) USING {fmt}{opts}{parts} "
-              f"LOCATION '{path}'")
+              f"LOCATION {_literal(path)}")
     return True
 
 

@@ -12,6 +12,7 @@ from shelfwise.plans import daily
 from shelfwise.plans.lake import Lake
 from shelfwise.sinks.files import replace_dates, replace_dates_nested
 from shelfwise.sources import Tables
+from shelfwise.jobs.sql_blocks import PLAN_CTES, STRICT_SNAPSHOT_DATE
 from tests.oracle import assert_same
 
 ROUND_TRIPS = [
@@ -125,3 +126,13 @@ def test_rerun_removes_stale_supplier_files_and_reports(spark, scratch):
     replace_dates(rows.where(F.col("business_date") != F.lit(day)), out.exceptions, "json", [day])
     assert _files(os.path.join(out.exceptions, "business_date=2026-02-03")) == []
     assert len(_files(os.path.join(out.exceptions, "business_date=2026-02-04"))) >= 1
+
+
+def test_history_tables_read_back_the_outputs(spark, root):
+    lake.init_lake_catalog(spark, root)
+    runnable = f"""
+        SELECT * FROM plan WHERE business_date IN (
+          SELECT {STRICT_SNAPSHOT_DATE} FROM stock_snapshots)"""
+    plan = spark.table(f"{lake.LAKE_NAMESPACE}.net_demand").select(
+        *[f.name for f in lake.schemas.PLAN.fields])
+    assert_same(plan, root, f"WITH {PLAN_CTES} {runnable}")
