@@ -162,9 +162,13 @@ def _terms_and_suppliers(inputs: Inputs, plan: DataFrame, fallback: bool, policy
 
 # Steps -------------------------------------------------------------------
 
-def step_aggregate(spark, inputs: Inputs, lake: Lake, dates) -> None:
-    """Order lines as Parquet by date, then the sales aggregate from them."""
-    orders = inputs.orders.where(on_dates("order_date", dates))
+def step_aggregate(spark, inputs: Inputs, lake: Lake, dates, runnable=None) -> None:
+    """Order lines as Parquet by date, then the sales aggregate from them.
+
+    Dates outside ``runnable`` (missing input in a backfill) get empty
+    outputs, so everything computed from them is cleared."""
+    orders = inputs.orders.where(on_dates("order_date", runnable if runnable is not None
+                                          else dates))
     lines = order_ops.flatten_orders(orders)
     replace_dates(lines, lake.order_lines, "parquet", dates)
     sales = sales_ops.sales_by_sku(lake.read_lines(spark, dates))
@@ -348,11 +352,6 @@ def run_replenishment(spark: SparkSession, inputs: Inputs, lake_root: str, dates
         for d in sorted(bad):
             log.warning("missing input for %s; its outputs are cleared", d)
         runnable = [d for d in dates if d not in bad]
-        if bad:
-            day = strict_date("order_date")
-            inputs = Inputs(orders=inputs.orders.where(day.isNull() | day.isin(runnable)),
-                            stock=inputs.stock, products=inputs.products,
-                            suppliers=inputs.suppliers)
 
     first = STEPS.index(start_at)
     earlier = {"aggregate": lake.sales, "publish": lake.sales_json, "plan": lake.plan,
@@ -367,7 +366,7 @@ def run_replenishment(spark: SparkSession, inputs: Inputs, lake_root: str, dates
         started = time.perf_counter()
         try:
             if step == "aggregate":
-                step_aggregate(spark, inputs, lake, dates)
+                step_aggregate(spark, inputs, lake, dates, runnable)
             elif step == "publish":
                 status = step_publish(spark, inputs, lake, dates, namespace)
             elif step == "plan":
