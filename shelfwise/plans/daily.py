@@ -318,7 +318,7 @@ def summarise(spark: SparkSession, lake: Lake, dates) -> DataFrame:
         F.coalesce("total_exceptions", F.lit(0)).cast("long").alias("exceptions"))
 
 
-# Driver of the steps --------------------------------------------------------
+# Running the steps ----------------------------------------------------------
 
 def run_replenishment(spark: SparkSession, inputs: Inputs, lake_root: str, dates,
                       policy: Policy = DEFAULT_POLICY, start_at: str = "aggregate",

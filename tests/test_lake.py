@@ -108,6 +108,7 @@ def _files(folder):
 def test_rerun_removes_stale_supplier_files_and_reports(spark, scratch):
     out = Lake(scratch)
     day = dt.date(2026, 2, 3)
+    # Made-up purchase lines: two suppliers on one day, one on the next.
     rows = spark.createDataFrame(
         [(day, "SUP-1", "a", 10), (day, "SUP-2", "b", 20), (dt.date(2026, 2, 4), "SUP-1", "c", 5)],
         "business_date date, supplier_id string, sku string, qty int")
