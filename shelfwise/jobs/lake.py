@@ -16,17 +16,17 @@ from shelfwise.jobs.exceptions import RECORDS
 from shelfwise.jobs.purchasing import SUPPLIER_TOTALS
 from shelfwise.jobs.sales import SALES_BY_SKU_SQL
 from shelfwise.jobs.sql_blocks import (
-    ORDER_LINES, PLAN_CTES, PURCHASE_LINES, SALES, STRICT_SNAPSHOT_DATE,
+    ORDER_LINES, PLAN_CTES, PURCHASE_LINES, STRICT_SNAPSHOT_DATE,
 )
 from shelfwise.operators import demand, exceptions, purchasing
 from shelfwise.operators import orders as order_ops
 from shelfwise.operators import sales as sales_ops
 from shelfwise.plans import catalog, daily
 from shelfwise.plans.lake import Lake
-from shelfwise.session import checked_broadcast, new_run_dir
-from shelfwise.sinks.files import CSV_READ_OPTIONS, replace_dates, replace_dates_nested
+from shelfwise.session import new_run_dir
+from shelfwise.sinks.files import replace_dates, replace_dates_nested
 from shelfwise.sources import Tables
-from shelfwise.sources.stock import CSV_OPTIONS, read_stock_csv
+from shelfwise.sources.stock import CSV_OPTIONS, CSV_READ_OPTIONS, read_stock_csv
 
 LAKE_NAMESPACE = "lake"
 

@@ -9,7 +9,6 @@ Every dated dataset is partitioned by ``business_date``.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,8 @@ from pyspark.sql import types as T
 
 from shelfwise import schemas
 from shelfwise.functions.dates import as_date
-from shelfwise.sinks.files import CSV_READ_OPTIONS, path_exists
+from shelfwise.sinks.files import path_exists
+from shelfwise.sources.stock import CSV_READ_OPTIONS
 
 
 @dataclass(frozen=True)
@@ -115,8 +115,3 @@ def _dated(df: DataFrame, schema, dates) -> DataFrame:
     if dates:
         df = df.where(F.col("business_date").isin([as_date(d) for d in dates]))
     return df.select(*[f.name for f in schema.fields])
-
-
-def inputs_namespace(**frames) -> SimpleNamespace:
-    """Group the input DataFrames of a run."""
-    return SimpleNamespace(**frames)
