@@ -137,3 +137,16 @@ def test_history_tables_read_back_the_outputs(spark, root):
     plan = spark.table(f"{lake.LAKE_NAMESPACE}.net_demand").select(
         *[f.name for f in lake.schemas.PLAN.fields])
     assert_same(plan, root, f"WITH {PLAN_CTES} {runnable}")
+
+
+def test_publish_json_failure_only_warns(spark, root, scratch):
+    t = Tables(spark, root)
+    out = Lake(scratch)
+    dates = ["2026-02-03"]
+    daily.step_aggregate(spark, lake.inputs_of(t), out, dates)
+    os.makedirs(os.path.dirname(out.sales_json), exist_ok=True)
+    with open(out.sales_json, "w") as blocker:
+        blocker.write("a file where the JSON folder should be")
+    status = {r.format: r.status for r in
+              daily.step_publish(spark, lake.inputs_of(t), out, dates).collect()}
+    assert status == {"parquet": "ok", "json": "failed"}
