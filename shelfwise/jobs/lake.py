@@ -23,7 +23,7 @@ from shelfwise.operators import orders as order_ops
 from shelfwise.operators import sales as sales_ops
 from shelfwise.plans import catalog, daily
 from shelfwise.plans.lake import Lake
-from shelfwise.session import new_run_dir
+from shelfwise.session import new_run_dir, work_root
 from shelfwise.sinks.files import replace_dates, replace_dates_nested
 from shelfwise.sources import Tables
 from shelfwise.sources.stock import CSV_OPTIONS, CSV_READ_OPTIONS, read_stock_csv
@@ -31,6 +31,12 @@ from shelfwise.sources.stock import CSV_OPTIONS, CSV_READ_OPTIONS, read_stock_cs
 LAKE_NAMESPACE = "lake"
 
 
+def ensure_lake_namespace(spark: SparkSession, name: str = LAKE_NAMESPACE) -> str:
+    """Create the lake namespace with its folder under the work root."""
+    catalog.ensure_database(spark, name, f"{work_root(spark)}/catalog/{name}.db")
+    return name
+
+
 def inputs_of(t: Tables) -> daily.Inputs:
     return daily.Inputs(orders=t.pos_orders, stock=t.stock_snapshots, products=t.products,
                         suppliers=t.suppliers)
@@ -177,7 +183,7 @@ def register_external_table(spark: SparkSession, root: str) -> DataFrame:
     """Register the sales aggregate's Parquet and JSON folders as tables,
     first replacing, then again without replace (a no-op)."""
     lake, _ = _sales_lake(spark, root)
-    catalog.ensure_database(spark, LAKE_NAMESPACE)
+    ensure_lake_namespace(spark)
     tables = {"parquet": (f"{LAKE_NAMESPACE}.sales_external_parquet", lake.sales),
               "json": (f"{LAKE_NAMESPACE}.sales_external_json", lake.sales_json)}
     rows = []
@@ -221,7 +227,7 @@ def register_history_tables(spark: SparkSession, root: str,
     """Register the dated sales history as a partitioned table, discover its
     partitions and read only the requested dates."""
     lake, _ = _sales_lake(spark, root)
-    catalog.ensure_database(spark, LAKE_NAMESPACE)
+    ensure_lake_namespace(spark)
     name = f"{LAKE_NAMESPACE}.aggregated_orders_history"
     catalog.register_table(spark, name, lake.sales, "parquet", schemas.SALES, replace=True,
                            partition_by=["business_date"])
@@ -271,7 +277,7 @@ HISTORY_TABLES = {
 
 def register_lake(spark: SparkSession, lake: Lake, namespace: str = LAKE_NAMESPACE) -> DataFrame:
     """Register the four dated history tables and report partitions and rows."""
-    catalog.ensure_database(spark, namespace)
+    ensure_lake_namespace(spark, namespace)
     rows = []
     for table, (attr, fmt, schema, options) in HISTORY_TABLES.items():
         name = f"{namespace}.{table}"

@@ -25,9 +25,15 @@ def quote(name: str) -> str:
     return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
 
 
-def ensure_database(spark: SparkSession, name: str) -> None:
-    """Create the namespace if it does not exist."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)}")
+def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create the namespace if it does not exist.
+
+    ``location`` places the namespace's folder explicitly; without it the
+    session's warehouse folder is used.  Tables registered by the lake are
+    external, so nothing but the namespace folder is written there.
+    """
+    where = f" LOCATION {_literal(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)}{where}")
 
 
 def _literal(value) -> str:

@@ -34,7 +34,7 @@ from shelfwise.operators import stock as stock_ops
 from shelfwise.plans import catalog
 from shelfwise.plans.lake import Lake
 from shelfwise.policy import DEFAULT_POLICY, Policy
-from shelfwise.session import checked_broadcast
+from shelfwise.session import checked_broadcast, work_root
 from shelfwise.sinks.files import CSV_OPTIONS, present_dates, replace_dates, replace_dates_nested
 
 log = logging.getLogger(__name__)
@@ -203,7 +203,7 @@ def step_publish(spark, inputs: Inputs, lake: Lake, dates,
     rows = []
     names = {"parquet": "aggregated_orders_parquet", "json": "aggregated_orders_json"}
     if namespace:
-        catalog.ensure_database(spark, namespace)
+        catalog.ensure_database(spark, namespace, f"{work_root(spark)}/catalog/{namespace}.db")
         names = {k: f"{namespace}.{v}" for k, v in names.items()}
     # The Parquet aggregate was written by the aggregate step.
     try:

@@ -20,6 +20,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "4g")
                .config("spark.checkpoint.dir", ckpt)
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="shelfwise-wh-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
