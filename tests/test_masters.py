@@ -38,3 +38,36 @@ def test_adhoc_sql_binds_parameters(spark, root):
     one_day = adhoc.adhoc_sql(spark, root, args={"start": dt.date(2026, 2, 3),
                                                  "end": dt.date(2026, 2, 3)})
     assert {r.business_date for r in one_day.collect()} == {dt.date(2026, 2, 3)}
+
+
+def test_conform_twice_changes_nothing(spark, root):
+    from shelfwise import schemas
+    from shelfwise.operators import masters as ops
+    from shelfwise.sources import Tables
+
+    feed = Tables(spark, root).product_feed
+    once = ops.conform_master(feed, schemas.PRODUCTS)
+    twice = ops.conform_master(once, schemas.PRODUCTS)
+    assert once.schema == twice.schema
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+    assert once.where("created_at IS NOT NULL").count() == 0
+
+
+def test_today_views_default_and_given_date(spark, root):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from shelfwise.plans import catalog
+    from shelfwise.sources import Tables
+
+    t = Tables(spark, root)
+    orders_view, stock_view = catalog.today_views(spark, t, "2026-02-14")
+    assert spark.table(orders_view).count() == t.pos_orders.where(
+        F.col("order_date") == "2026-02-14").count()
+    assert spark.table(stock_view).count() == t.stock_snapshots.where(
+        F.col("snapshot_date") == "2026-02-14").count()
+    catalog.today_views(spark, t)
+    today = dt.date.today().isoformat()
+    assert spark.table(stock_view).count() == t.stock_snapshots.where(
+        F.col("snapshot_date") == today).count()
