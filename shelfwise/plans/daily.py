@@ -173,7 +173,7 @@ def step_aggregate(spark, inputs: Inputs, lake: Lake, dates, runnable=None) -> N
     replace_dates(lines, lake.order_lines, "parquet", dates)
     sales = sales_ops.sales_by_sku(lake.read_lines(spark, dates))
     # The aggregate holds at most one row per SKU and date: one file per date.
-    replace_dates(sales, lake.sales, "parquet", dates, one_file_per_date=True)
+    replace_dates(sales, lake.sales, "parquet", dates, one_file_per_date=True, sort=["sku"])
     written = lake.read_sales(spark, dates)
     out = written.repartition("business_date").sortWithinPartitions(
         "business_date", F.col("total_quantity").desc_nulls_last(), "sku")

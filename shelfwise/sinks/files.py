@@ -32,18 +32,20 @@ def present_dates(df: DataFrame, date_col: str = "business_date") -> set[dt.date
 
 def replace_dates(df: DataFrame, path: str, fmt: str, dates=None,
                   date_col: str = "business_date", options: dict | None = None,
-                  one_file_per_date: bool = False) -> None:
+                  one_file_per_date: bool = False, sort=None) -> None:
     """Write ``df`` partitioned by ``date_col``, replacing the dates written.
 
     One distributed write with dynamic partition overwrite replaces every
     date that has rows.  The same write observes which dates had rows (a
     set bounded by the number of dates), so requested ``dates`` without
-    rows are then cleared without a second pass over ``df``.
+    rows are then cleared without a second pass over ``df``.  With
+    ``one_file_per_date`` (for outputs bounded per date) each date is one
+    file, sorted by ``sort`` so readers can skip by Parquet statistics.
     """
     options = options or {}
     seen = Observation(f"dates-{uuid.uuid4().hex}")
     observed = df.observe(seen, F.collect_set(F.col(date_col)).alias("dates"))
-    out = (observed.repartition(date_col).sortWithinPartitions(date_col)
+    out = (observed.repartition(date_col).sortWithinPartitions(date_col, *(sort or []))
            if one_file_per_date else observed)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**options).partitionBy(date_col).format(fmt).save(path))
