@@ -72,6 +72,15 @@ def flatten_nested(nested: DataFrame) -> DataFrame:
                          F.inline("items")).select(*LINE_COLUMNS)
 
 
+def item_count(items: str = "items") -> F.Column:
+    """Number of items of an order, 0 for null or empty ``items``.
+
+    Counted on one leaf field, so the Parquet reader decodes that field
+    only, not the whole nested array.
+    """
+    return F.greatest(F.coalesce(F.size(f"{items}.quantity"), F.lit(0)), F.lit(0))
+
+
 def order_value(items: str = "items") -> F.Column:
     """Sum of quantity * unit_price over items where both are set; null if none."""
     pairs = F.arrays_zip(F.col(f"{items}.quantity"), F.col(f"{items}.unit_price"))
@@ -86,10 +95,9 @@ def intake_stats(orders: DataFrame, stock: DataFrame) -> DataFrame:
     rows of that date (0 if none) and total value of priced items."""
     per_day = (orders
                .select(strict_date("order_date").alias("business_date"), "store_id",
-                       F.coalesce(F.size("items"), F.lit(0)).alias("n_items"),
+                       item_count().alias("n_items"),
                        order_value("items").alias("value"))
                .where(F.col("business_date").isNotNull())
-               .withColumn("n_items", F.greatest("n_items", F.lit(0)))
                .groupBy("business_date")
                .agg(F.count(F.lit(1)).alias("orders"),
                     F.countDistinct("store_id").alias("stores"),
@@ -113,7 +121,7 @@ def check_inputs(dates: DataFrame, orders: DataFrame, stock: DataFrame) -> DataF
     """
     order_counts = (orders
                     .select(strict_date("order_date").alias("business_date"),
-                            F.greatest(F.coalesce(F.size("items"), F.lit(0)), F.lit(0)).alias("n"))
+                            item_count().alias("n"))
                     .where(F.col("business_date").isNotNull())
                     .groupBy("business_date")
                     .agg(F.count(F.lit(1)).alias("orders"), F.sum("n").cast("long").alias("lines")))
@@ -156,7 +164,7 @@ def late_order_dates(orders: DataFrame) -> DataFrame:
     """
     late = (orders
             .select(strict_date("order_date").alias("business_date"), "received_at",
-                    F.greatest(F.coalesce(F.size("items"), F.lit(0)), F.lit(0)).alias("n"))
+                    item_count().alias("n"))
             .where(F.col("business_date").isNotNull()
                    & (F.to_date("received_at") > F.col("business_date"))))
     return (late.groupBy("business_date")
@@ -195,8 +203,7 @@ def today_orders(orders: DataFrame, as_of) -> DataFrame:
     """Orders whose ``order_date`` text equals the date exactly."""
     return (orders.where(F.col("order_date") == F.date_format(F.lit(as_of), "yyyy-MM-dd"))
             .select("order_id", "store_id",
-                    F.greatest(F.coalesce(F.size("items"), F.lit(0)), F.lit(0))
-                    .cast("int").alias("item_count"),
+                    item_count().cast("int").alias("item_count"),
                     "received_at"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.dates import as_date
+from shelfwise.operators.orders import item_count
 
 log = logging.getLogger(__name__)
 
@@ -91,9 +92,7 @@ def today_views(spark: SparkSession, tables, as_of=None,
     day = as_date(as_of) if as_of is not None else dt.date.today()
     text = day.isoformat()
     orders = (tables.pos_orders.where(F.col("order_date") == F.lit(text))
-              .select("order_id", "store_id",
-                      F.greatest(F.coalesce(F.size("items"), F.lit(0)), F.lit(0))
-                      .cast("int").alias("item_count"),
+              .select("order_id", "store_id", item_count().cast("int").alias("item_count"),
                       "received_at"))
     stock = tables.stock_snapshots.where(F.col("snapshot_date") == F.lit(text))
     orders.createOrReplaceTempView(names[0])

@@ -398,6 +398,6 @@ def order_line_dates(orders: DataFrame) -> list:
     """Business dates that have at least one order line (one row per date
     reaches the driver).  An order has lines exactly when its ``items`` is
     non-empty, so no line is materialised."""
-    with_lines = (orders.where(F.size("items") > 0)
+    with_lines = (orders.where(order_ops.item_count() > 0)
                   .select(strict_date("order_date").alias("business_date")))
     return sorted(present_dates(with_lines))
