@@ -46,9 +46,7 @@ def land_raw_orders(spark: SparkSession, root: str) -> DataFrame:
     """Land every order as JSON Lines by business date (rows without a
     valid date in the rejected folder) and read the landing back."""
     lake = Lake(new_run_dir(spark, "landing"))
-    orders = Tables(spark, root).pos_orders
-    dates = daily.order_line_dates(orders) or None
-    daily.land_raw_orders(orders, lake, dates)
+    daily.land_raw_orders(Tables(spark, root).pos_orders, lake)
     return read_landed(spark, lake)
 
 
