@@ -78,3 +78,17 @@ def test_approximate_counts_stay_close(spark, root):
             assert abs(got - want) <= 0.10 * want
             within += abs(got - want) <= 0.05 * want
     assert within >= 0.95 * 2 * len(exact)
+
+
+def test_every_planned_line_is_routed_or_explained(spark, root):
+    rows = purchasing.plan_vs_purchase_reconciliation(spark, root).collect()
+    assert rows and all(r.balanced for r in rows)
+
+
+def test_nesting_then_flattening_gives_the_lines_back(spark, root):
+    from shelfwise.operators import orders as ops
+    from shelfwise.sources import Tables
+
+    lines = ops.flatten_orders(Tables(spark, root).pos_orders)
+    back = ops.flatten_nested(ops.nest_orders(lines))
+    assert lines.exceptAll(back).count() == 0 and back.exceptAll(lines).count() == 0
