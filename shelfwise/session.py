@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 WORK_DIR_CONF = "shelfwise.work.dir"
 
 # Master tables are broadcast only when they hold at most this many rows;
-# beyond it the join falls back to a shuffle join planned by Spark.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# beyond it the join falls back to a shuffle join planned by Spark.  The
+# widest master row the jobs broadcast (a product with a long name) is a
+# few hundred bytes, so the bound keeps a broadcast under about 100 MB.
+DEFAULT_BROADCAST_ROWS = 250_000
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:

@@ -50,3 +50,18 @@ def test_plan_joins_reuse_the_aggregate_partitioning(spark, root):
     exchanges = [ln for ln in text.split("\n") if "Exchange hashpartitioning" in ln]
     assert all("business_date" in ln and "sku" in ln for ln in exchanges), exchanges
     assert "BroadcastHashJoin" in text
+
+
+def test_large_master_is_not_broadcast(spark, root):
+    from shelfwise.session import checked_broadcast
+
+    products = Tables(spark, root).products
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = plan_text(products.join(checked_broadcast(products.select("sku")), "sku"))
+        large = plan_text(products.join(checked_broadcast(products.select("sku"), max_rows=10),
+                                        "sku"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
