@@ -8,6 +8,7 @@ from shelfwise.jobs.purchasing import SUPPLIER_TOTALS, plan_and_lines
 from shelfwise.jobs.sql_blocks import ORDER_LINES, PLAN_CTES, PURCHASE_LINES, STRICT_SNAPSHOT_DATE
 from shelfwise.operators import orders as order_ops
 from shelfwise.operators import purchasing
+from shelfwise.operators import sales as sales_ops
 from shelfwise.operators import stock as stock_ops
 from shelfwise.session import checked_broadcast
 from shelfwise.sources import Tables
@@ -94,3 +95,46 @@ SELECT k.business_date, k.sku,
        CAST(k.lines AS BIGINT) AS lines, k.quantity
 FROM per_key k LEFT JOIN norm n ON n.norm = upper(trim(k.sku))
 WHERE k.sku NOT IN (SELECT sku FROM products)"""
+
+
+def store_sales_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per business date and store: orders, lines, units and till value."""
+    return sales_ops.store_sales(order_ops.flatten_orders(Tables(spark, root).pos_orders))
+
+
+STORE_SALES_SQL = f"""
+WITH {ORDER_LINES}
+SELECT business_date, store_id, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       sum(CAST(quantity AS DOUBLE) * unit_price) AS till_value
+FROM order_lines GROUP BY business_date, store_id"""
+
+
+def stock_days_of_cover(spark: SparkSession, root: str) -> DataFrame:
+    """Days the summed stock of each SKU lasts at its trailing 7-day sales."""
+    t = Tables(spark, root)
+    sales = sales_ops.sales_quantity_by_sku(order_ops.flatten_orders(t.pos_orders))
+    return sales_ops.days_of_cover(sales, stock_ops.stock_quantity_by_sku(t.stock_snapshots))
+
+
+DAYS_OF_COVER_SQL = f"""
+WITH {ORDER_LINES},
+sales AS (SELECT business_date, sku, CAST(sum(quantity) AS BIGINT) AS total_quantity
+          FROM order_lines GROUP BY ALL),
+stock AS (SELECT {STRICT_SNAPSHOT_DATE} AS business_date, sku,
+                 CAST(sum(available_qty) AS BIGINT) AS current_stock
+          FROM stock_snapshots GROUP BY ALL),
+daily AS (
+  SELECT coalesce(k.business_date, s.business_date) AS business_date,
+         coalesce(k.sku, s.sku) AS sku, k.current_stock, s.total_quantity
+  FROM stock k FULL OUTER JOIN sales s ON s.business_date = k.business_date AND s.sku = k.sku
+  WHERE coalesce(k.business_date, s.business_date) IS NOT NULL
+),
+windowed AS (
+  SELECT *, coalesce(sum(total_quantity) OVER (PARTITION BY sku ORDER BY business_date
+             RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW), 0) / 7.0 AS avg_daily_sales
+  FROM daily
+)
+SELECT business_date, sku, current_stock, avg_daily_sales,
+       CASE WHEN avg_daily_sales > 0 THEN current_stock / avg_daily_sales END AS days_of_cover
+FROM windowed WHERE current_stock IS NOT NULL"""

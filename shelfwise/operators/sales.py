@@ -94,3 +94,43 @@ def placeholder_products(sales: DataFrame,
         F.lit("SUP_001").alias("supplier_id"),
         F.lit(unit_price).cast("decimal(10,2)").alias("unit_price"),
         F.lit(safety_stock).cast("int").alias("safety_stock_qty"))
+
+
+def store_sales(lines: DataFrame) -> DataFrame:
+    """Per business date and store: orders, lines, units and till value.
+
+    A dominant store is summed by partial aggregates in every task before
+    the shuffle, so it costs one row per task, not its lines; the one
+    distinct count (orders) is keyed by order id as well.
+    """
+    return (lines.groupBy("business_date", "store_id")
+            .agg(F.countDistinct("order_id").alias("orders"),
+                 F.count(F.lit(1)).alias("lines"),
+                 F.sum("quantity").cast("long").alias("units"),
+                 F.sum(_line_value()).alias("till_value")))
+
+
+def days_of_cover(sales_qty: DataFrame, stock_qty: DataFrame, window_days: int = 7) -> DataFrame:
+    """Per date and SKU with stock: how many days the summed stock lasts at
+    the average daily quantity sold over the last ``window_days`` days.
+
+    ``avg_daily_sales`` divides the units of the trailing window (days
+    without sales count as zero) by its length; ``days_of_cover`` is null
+    when nothing was sold in the window.  The window is a range over the
+    date within each SKU: one SKU holds at most one row per day, so a
+    window partition is bounded by the calendar, however much it sells.
+    """
+    day = F.datediff(F.col("business_date"), F.lit("1970-01-01"))
+    trailing = (Window.partitionBy("sku").orderBy(day)
+                .rangeBetween(-(window_days - 1), 0))
+    daily = (stock_qty.select("business_date", "sku", "current_stock")
+             .join(sales_qty.select("business_date", "sku", "total_quantity"),
+                   ["business_date", "sku"], "full_outer"))
+    avg = (F.coalesce(F.sum("total_quantity").over(trailing), F.lit(0)).cast("double")
+           / F.lit(float(window_days)))
+    return (daily.withColumn("avg_daily_sales", avg)
+            .where(F.col("current_stock").isNotNull())
+            .select("business_date", "sku", "current_stock", "avg_daily_sales",
+                    F.when(F.col("avg_daily_sales") > 0,
+                           F.col("current_stock") / F.col("avg_daily_sales"))
+                    .alias("days_of_cover")))

@@ -10,6 +10,8 @@ CASES = [
     (audits.warehouse_stock_alerts, audits.WAREHOUSE_STOCK_ALERTS_SQL),
     (audits.price_deviation_audit, audits.PRICE_DEVIATION_SQL),
     (audits.sku_key_audit, audits.SKU_KEY_AUDIT_SQL),
+    (audits.store_sales_daily, audits.STORE_SALES_SQL),
+    (audits.stock_days_of_cover, audits.DAYS_OF_COVER_SQL),
 ]
 
 
