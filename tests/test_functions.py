@@ -49,3 +49,16 @@ def test_thousands_and_file_name(spark):
                   order_file_name(F.col("sid"), F.col("name"), F.col("d")).alias("f")).first()
     assert (r.q, r.s, r.v) == ("1,270", "-1,250", "82,550.00")
     assert r.f == "ORDER_SUP-1_Fruits_&_Légumes___Sud_2026-02-03.csv"
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.sets(st.text(alphabet="ABCabc-0123 é", min_size=0, max_size=6), min_size=1,
+               max_size=300),
+       st.integers(min_value=1, max_value=12))
+def test_sorted_position_equals_python_sort(spark, keys, partitions):
+    from shelfwise.functions.ranking import sorted_position
+
+    df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(5)
+    got = {r.k: r.rank for r in sorted_position(df, ["k"], partitions=partitions).collect()}
+    want = {k: i + 1 for i, k in enumerate(sorted(keys, key=lambda s: s.encode("utf-8")))}
+    assert got == want

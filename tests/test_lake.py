@@ -150,3 +150,12 @@ def test_publish_json_failure_only_warns(spark, root, scratch):
     status = {r.format: r.status for r in
               daily.step_publish(spark, lake.inputs_of(t), out, dates).collect()}
     assert status == {"parquet": "ok", "json": "failed"}
+
+
+def test_bounded_outputs_are_one_file_per_date(spark, scratch):
+    rows = spark.range(0, 3000).selectExpr(
+        "date_add(DATE'2026-02-01', CAST(id % 3 AS INT)) AS business_date",
+        "CAST(id AS STRING) AS sku").repartition(7)
+    replace_dates(rows, scratch, "parquet", one_file_per_date=True, sort=["sku"])
+    for day in ("2026-02-01", "2026-02-02", "2026-02-03"):
+        assert len(_files(os.path.join(scratch, f"business_date={day}"))) == 1
