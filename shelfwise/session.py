@@ -24,10 +24,9 @@ DEFAULT_BROADCAST_ROWS = 250_000
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     return conf or None
 
