@@ -186,15 +186,3 @@ SELECT order_id, CAST(count(*) AS BIGINT) AS copies,
        count(DISTINCT (store_id, order_date, items)) > 1 AS conflicting,
        min(received_at) AS first_received_at, max(received_at) AS last_received_at
 FROM pos_orders GROUP BY order_id HAVING count(*) > 1"""
-
-
-def today_views(spark: SparkSession, root: str, as_of="2026-02-14") -> DataFrame:
-    """The orders of one business date (see ``shelfwise.plans.catalog``)."""
-    from shelfwise.plans.catalog import today_views as views
-    orders_view, _ = views(spark, Tables(spark, root), as_of)
-    return spark.table(orders_view)
-
-
-TODAY_ORDERS_SQL = """
-SELECT order_id, store_id, CAST(coalesce(len(items), 0) AS INTEGER) AS item_count, received_at
-FROM pos_orders WHERE order_date = '2026-02-14'"""
