@@ -21,7 +21,7 @@ SELECT l.business_date, coalesce(p.category, 'UNKNOWN') AS category,
        count(DISTINCT l.store_id) AS stores,
        sum(l.quantity) AS units,
        sum(CAST(l.quantity AS DOUBLE) * l.unit_price) AS till_value,
-       avg(CASE WHEN p.sku IS NULL THEN 1.0 ELSE 0.0 END) AS unknown_share
+       avg(CAST(CASE WHEN p.sku IS NULL THEN 1 ELSE 0 END AS DOUBLE)) AS unknown_share
 FROM order_lines l LEFT JOIN products p ON p.sku = l.sku
 WHERE l.business_date BETWEEN :start AND :end
 GROUP BY l.business_date, coalesce(p.category, 'UNKNOWN')
@@ -49,8 +49,8 @@ def adhoc_sql(spark: SparkSession, root: str, query: str = CATEGORY_SALES_QUERY,
 CATEGORY_SALES_SQL = f"""
 WITH {ORDER_LINES}
 SELECT l.business_date, coalesce(p.category, 'UNKNOWN') AS category,
-       count(DISTINCT l.store_id) AS stores, sum(l.quantity) AS units,
+       count(DISTINCT l.store_id) AS stores, CAST(sum(l.quantity) AS BIGINT) AS units,
        sum(CAST(l.quantity AS DOUBLE) * l.unit_price) AS till_value,
-       avg(CASE WHEN p.sku IS NULL THEN 1.0 ELSE 0.0 END) AS unknown_share
+       avg(CAST(CASE WHEN p.sku IS NULL THEN 1 ELSE 0 END AS DOUBLE)) AS unknown_share
 FROM order_lines l LEFT JOIN products p ON p.sku = l.sku
 GROUP BY l.business_date, coalesce(p.category, 'UNKNOWN')"""

@@ -132,9 +132,11 @@ daily AS (
 ),
 windowed AS (
   SELECT *, coalesce(sum(total_quantity) OVER (PARTITION BY sku ORDER BY business_date
-             RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW), 0) / 7.0 AS avg_daily_sales
+             RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW), 0) / CAST(7 AS DOUBLE)
+           AS avg_daily_sales
   FROM daily
 )
 SELECT business_date, sku, current_stock, avg_daily_sales,
-       CASE WHEN avg_daily_sales > 0 THEN current_stock / avg_daily_sales END AS days_of_cover
+       CASE WHEN avg_daily_sales > 0 THEN CAST(current_stock AS DOUBLE) / avg_daily_sales END
+         AS days_of_cover
 FROM windowed WHERE current_stock IS NOT NULL"""

@@ -143,11 +143,14 @@ p AS (SELECT business_date, count(*) AS plan_rows, sum(final_order_qty) AS plan_
 q AS (SELECT business_date, count(*) AS n, sum(quantity_ordered) AS qty, sum(line_total) AS val
       FROM purchase_lines GROUP BY 1),
 u AS (SELECT business_date, count(*) AS n, sum(order_value) AS val FROM unroutable GROUP BY 1)
-SELECT p.business_date, CAST(plan_rows AS BIGINT), CAST(plan_quantity AS BIGINT),
-       CAST(plan_value AS DECIMAL(38,2)),
-       CAST(coalesce(q.n, 0) AS BIGINT), CAST(coalesce(q.qty, 0) AS BIGINT),
-       CAST(coalesce(q.val, 0) AS DECIMAL(38,2)),
-       CAST(coalesce(u.n, 0) AS BIGINT), CAST(coalesce(u.val, 0) AS DECIMAL(38,2)),
+SELECT p.business_date, CAST(plan_rows AS BIGINT) AS plan_rows,
+       CAST(plan_quantity AS BIGINT) AS plan_quantity,
+       CAST(plan_value AS DECIMAL(38,2)) AS plan_value,
+       CAST(coalesce(q.n, 0) AS BIGINT) AS purchase_lines,
+       CAST(coalesce(q.qty, 0) AS BIGINT) AS purchase_quantity,
+       CAST(coalesce(q.val, 0) AS DECIMAL(38,2)) AS purchase_value,
+       CAST(coalesce(u.n, 0) AS BIGINT) AS unroutable_rows,
+       CAST(coalesce(u.val, 0) AS DECIMAL(38,2)) AS unroutable_value,
        plan_rows = coalesce(q.n, 0) + coalesce(u.n, 0)
          AND plan_value = coalesce(q.val, 0) + coalesce(u.val, 0) AS balanced
 FROM p LEFT JOIN q ON q.business_date = p.business_date
