@@ -335,20 +335,9 @@ def resume_replenishment(spark: SparkSession, root: str, step: str = "plan") ->
     t = Tables(spark, root)
     dates = daily.order_line_dates(t.pos_orders)
     folder = new_run_dir(spark, "resume")
-    first = daily.STEPS[:daily.STEPS.index(step)]
-    if first:
-        # The interrupted run: only the steps before ``step`` completed.
-        lake = Lake(folder)
-        inputs = inputs_of(t)
-        for done in first:
-            if done == "aggregate":
-                daily.step_aggregate(spark, inputs, lake, dates)
-            elif done == "publish":
-                daily.step_publish(spark, inputs, lake, dates)
-            elif done == "plan":
-                daily.step_plan(spark, inputs, lake, dates, daily.DEFAULT_POLICY)
-            elif done == "purchase_orders":
-                daily.step_purchase_orders(spark, inputs, lake, dates, daily.DEFAULT_POLICY)
+    done = daily.STEPS[:daily.STEPS.index(step)]
+    # The interrupted run: only the steps before ``step`` completed.
+    daily.run_steps(spark, inputs_of(t), Lake(folder), daily.validate_dates(dates), done)
     return daily.run_replenishment(spark, inputs_of(t), folder, dates, start_at=step).summary
 
 

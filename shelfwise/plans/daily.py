@@ -361,8 +361,22 @@ def run_replenishment(spark: SparkSession, inputs: Inputs, lake_root: str, dates
             raise StepFailed(start_at, FileNotFoundError(
                 f"output of earlier step {step!r} is missing for some dates"))
 
+    status = run_steps(spark, inputs, lake, dates, STEPS[first:], runnable, policy, namespace,
+                       fallback_masters)
+    summary = summarise(spark, lake, runnable) if runnable else None
+    if summary is None:
+        summary = spark.createDataFrame([], summarise_schema())
+    return RunResult(summary=summary, missing_inputs=missing, dates=dates, lake=lake,
+                     publish_status=status)
+
+
+def run_steps(spark: SparkSession, inputs: Inputs, lake: Lake, dates, steps,
+              runnable=None, policy: Policy = DEFAULT_POLICY, namespace: str | None = None,
+              fallback_masters: bool = False) -> DataFrame | None:
+    """Run ``steps`` in order, stopping at the first failure (``StepFailed``
+    names it).  Returns the publication status when ``publish`` ran."""
     status = None
-    for step in STEPS[first:]:
+    for step in steps:
         started = time.perf_counter()
         try:
             if step == "aggregate":
@@ -373,19 +387,17 @@ def run_replenishment(spark: SparkSession, inputs: Inputs, lake_root: str, dates
                 step_plan(spark, inputs, lake, dates, policy, fallback_masters)
             elif step == "purchase_orders":
                 step_purchase_orders(spark, inputs, lake, dates, policy, fallback_masters)
-            else:
+            elif step == "exceptions":
                 step_exceptions(spark, inputs, lake, dates, policy)
+            else:
+                raise ValueError(f"unknown step {step!r}; steps are {STEPS}")
         except StepFailed:
             raise
         except Exception as exc:
             raise StepFailed(step, exc) from exc
         log.info("step %s done in %.1f s for %d date(s)", step, time.perf_counter() - started,
                  len(dates))
-    summary = summarise(spark, lake, runnable) if runnable else None
-    if summary is None:
-        summary = spark.createDataFrame([], summarise_schema())
-    return RunResult(summary=summary, missing_inputs=missing, dates=dates, lake=lake,
-                     publish_status=status)
+    return status
 
 
 def summarise_schema() -> str:
