@@ -243,14 +243,20 @@ def step_plan(spark, inputs: Inputs, lake: Lake, dates, policy: Policy,
 def step_purchase_orders(spark, inputs: Inputs, lake: Lake, dates, policy: Policy,
                          fallback_masters: bool = False) -> None:
     """Purchase-order files per supplier and date, and their manifest."""
-    plan = lake.read_plan(spark, dates)
-    products, suppliers = _terms_and_suppliers(inputs, plan, fallback_masters, policy)
-    unroutable = purchasing.unroutable_plan_lines(plan, suppliers)
-    for r in unroutable.groupBy("reason").count().collect():
-        if r.reason != "no_supplier":
-            log.warning("%d plan lines have no purchase order: %s", r["count"], r.reason)
-    lines = purchasing.purchase_order_lines(plan, products, suppliers, policy)
-    write_purchase_order_files(lines, lake, dates)
+    # The plan feeds three consumers here (unroutable report, files and
+    # manifest); it is at most one row per SKU and date, so it is kept
+    # for the step instead of parsing the CSV three times.
+    plan = lake.read_plan(spark, dates).persist()
+    try:
+        products, suppliers = _terms_and_suppliers(inputs, plan, fallback_masters, policy)
+        unroutable = purchasing.unroutable_plan_lines(plan, suppliers)
+        for r in unroutable.groupBy("reason").count().collect():
+            if r.reason != "no_supplier":
+                log.warning("%d plan lines have no purchase order: %s", r["count"], r.reason)
+        lines = purchasing.purchase_order_lines(plan, products, suppliers, policy)
+        write_purchase_order_files(lines, lake, dates)
+    finally:
+        plan.unpersist()
 
 
 def write_purchase_order_files(lines: DataFrame, lake: Lake, dates) -> DataFrame:
