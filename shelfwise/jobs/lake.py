@@ -24,7 +24,7 @@ from shelfwise.operators import sales as sales_ops
 from shelfwise.plans import catalog, daily
 from shelfwise.plans.lake import Lake
 from shelfwise.session import new_run_dir, work_root
-from shelfwise.sinks.files import replace_dates, replace_dates_nested
+from shelfwise.sinks.files import replace_dates, replace_dates_nested, write_csv_by_date
 from shelfwise.sources import Tables
 from shelfwise.sources.stock import CSV_OPTIONS, CSV_READ_OPTIONS, read_stock_csv
 
@@ -89,9 +89,7 @@ def write_reorder_plan_csv(spark: SparkSession, root: str) -> DataFrame:
     """The reorder plan written as CSV per date and read back."""
     lake = Lake(new_run_dir(spark, "plan-csv"))
     plan = demand.reorder_plan(plan_inputs(Tables(spark, root)))
-    out = plan.repartition("business_date").sortWithinPartitions(
-        "business_date", F.col("order_value").desc(), "sku")
-    replace_dates(out, lake.plan, "csv", None, options=CSV_OPTIONS)
+    write_csv_by_date(plan, lake.plan, sort=[F.col("order_value").desc(), "sku"])
     return lake.read_plan(spark)
 
 

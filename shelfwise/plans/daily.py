@@ -35,7 +35,9 @@ from shelfwise.plans import catalog
 from shelfwise.plans.lake import Lake
 from shelfwise.policy import DEFAULT_POLICY, Policy
 from shelfwise.session import checked_broadcast, work_root
-from shelfwise.sinks.files import CSV_OPTIONS, present_dates, replace_dates, replace_dates_nested
+from shelfwise.sinks.files import (
+    CSV_OPTIONS, present_dates, replace_dates, replace_dates_nested, write_csv_by_date,
+)
 
 log = logging.getLogger(__name__)
 
@@ -235,9 +237,7 @@ def step_plan(spark, inputs: Inputs, lake: Lake, dates, policy: Policy,
     stock = stock_ops.stock_quantity_by_sku(inputs.stock.where(on_dates("snapshot_date", dates)))
     products = _products_or_placeholders(inputs.products, sales, fallback_masters)
     plan = demand.reorder_plan(demand.demand_inputs(sales, stock, products, policy), policy)
-    out = plan.repartition("business_date").sortWithinPartitions(
-        "business_date", F.col("order_value").desc(), "sku")
-    replace_dates(out, lake.plan, "csv", dates, options=CSV_OPTIONS)
+    write_csv_by_date(plan, lake.plan, dates, sort=[F.col("order_value").desc(), "sku"])
 
 
 def step_purchase_orders(spark, inputs: Inputs, lake: Lake, dates, policy: Policy,

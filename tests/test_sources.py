@@ -52,3 +52,29 @@ def test_stock_csv_layouts_read_the_same_rows(spark, root, scratch):
         assert got == want, layout
     inside = read_stock_csv(spark, both)
     assert sorted(map(tuple, inside.collect()), key=repr) == want
+
+
+def test_csv_by_date_reads_back_per_date(spark, scratch):
+    import datetime as dt
+
+    from shelfwise import schemas
+    from shelfwise.sinks.files import read_dated, write_csv_by_date
+    from shelfwise.sources.stock import CSV_READ_OPTIONS
+
+    # Made-up plan lines with a comma, quotes, an accent, an empty key and a null name.
+    rows = [(dt.date(2026, 2, 3), "", None, "DAIRY", None, 5, 0, 50, 55, 60, 60, "1.00", "60.00"),
+            (dt.date(2026, 2, 3), "SKU-1", 'Thé "vert", 1kg & co', "DRINKS", "SUP-1", 9, 1, 50, 58,
+             60, 60, "2.50", "150.00"),
+            (dt.date(2026, 2, 4), "SKU-2", "  spaced  ", "SWEETS", "SUP-2", 1, 0, 50, 51, 50, 50,
+             "3.00", "150.00")]
+    df = spark.createDataFrame(rows, "business_date date, sku string, product_name string, "
+                               "category string, supplier_id string, daily_demand bigint, "
+                               "current_stock bigint, safety_stock_qty int, net_demand bigint, "
+                               "rounded_demand bigint, final_order_qty bigint, unit_price string, "
+                               "order_value string")
+    df = df.select(*[df[f.name].cast(f.dataType) for f in schemas.PLAN.fields])
+    write_csv_by_date(df, scratch, sort=["sku"])
+    back = read_dated(spark, scratch, "csv", schemas.PLAN, options=CSV_READ_OPTIONS,
+                      dates=[dt.date(2026, 2, 3)]).select(*df.columns)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(
+        map(tuple, df.where("business_date = DATE'2026-02-03'").collect()), key=repr)
