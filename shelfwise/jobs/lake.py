@@ -189,8 +189,7 @@ def register_external_table(spark: SparkSession, root: str) -> DataFrame:
                                    partition_by=["business_date"])
         catalog.discover_partitions(spark, name)
         n = spark.table(name).count()
-        table = name.split(".")[1]
-        for col in spark.catalog.listColumns(table, LAKE_NAMESPACE):
+        for col in spark.catalog.listColumns(name):
             rows.append((name, fmt, col.name, col.dataType, n))
     return spark.createDataFrame(
         rows, "table_name string, format string, column_name string, data_type string, "

@@ -111,7 +111,7 @@ def describe_catalog(spark: SparkSession, namespace: str) -> DataFrame:
     for table in spark.catalog.listTables(namespace):
         if table.isTemporary:
             continue
-        for col in spark.catalog.listColumns(table.name, namespace):
+        for col in spark.catalog.listColumns(f"{namespace}.{table.name}"):
             rows.append((namespace, table.name, col.name, col.dataType, bool(col.isPartition)))
     schema = ("namespace string, table_name string, column_name string, data_type string, "
               "is_partition boolean")
