@@ -5,6 +5,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfwise.operators import demand, exceptions, masters
@@ -201,3 +203,30 @@ def test_replenish_matches_the_written_run(spark, root):
     for d, r in per_date.items():
         assert (r.plan_rows, r.plan_value) == (plan[d].n, plan[d].v)
     assert lazy.exceptions.count() == sum(r.exceptions for r in per_date.values())
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=1, max_value=3000),
+                          st.integers(min_value=-2000, max_value=2000),
+                          st.integers(min_value=0, max_value=400),
+                          st.integers(min_value=1, max_value=10000)),
+                min_size=1, max_size=60))
+def test_rules_match_their_thresholds(spark, rows):
+    plan = spark.createDataFrame(
+        [(D, f"S{i}", None, qty, stock, safety, Decimal(cents) / 100 * qty)
+         for i, (qty, stock, safety, cents) in enumerate(rows)],
+        "business_date date, sku string, product_name string, final_order_qty bigint, "
+        "current_stock bigint, safety_stock_qty int, order_value decimal(38,2)")
+    got = {(r.sku, r.type): r.message for r in exceptions.exception_records(plan).collect()}
+    want = {}
+    for i, (qty, stock, safety, cents) in enumerate(rows):
+        value = Decimal(cents) / 100 * qty
+        if qty > 1000:
+            want[(f"S{i}", "LARGE_ORDER")] = f"Commande volumineuse: {qty:,} unités"
+        if value > 50000:
+            want[(f"S{i}", "HIGH_VALUE")] = f"Valeur élevée: {value:,.2f} MAD"
+        if stock < 0:
+            want[(f"S{i}", "STOCK_OUT")] = f"Rupture de stock: {stock:,} unités"
+        if 0 < stock and 2 * stock < safety:
+            want[(f"S{i}", "LOW_STOCK")] = f"Stock bas: {stock:,} unités (sécurité: {safety:,})"
+    assert got == want
