@@ -31,13 +31,15 @@ def flatten_orders(orders: DataFrame) -> DataFrame:
     """One row per item of every order with a valid business date.
 
     Repeated orders give their lines again; an order with null or empty
-    ``items`` gives no line.  A narrow transformation: no shuffle.
+    ``items`` gives no line.  A narrow transformation: no shuffle.  The
+    date is parsed once per order, before the items are exploded.
     """
-    return (orders
-            .select("order_id", "store_id",
-                    strict_date("order_date").alias("business_date"),
-                    F.explode(line_items()).alias("item"))
-            .where(F.col("business_date").isNotNull())
+    dated = (orders.select("order_id", "store_id",
+                           strict_date("order_date").alias("business_date"),
+                           line_items().alias("items"))
+             .where(F.col("business_date").isNotNull()))
+    return (dated.select("order_id", "store_id", "business_date",
+                         F.explode("items").alias("item"))
             .select("order_id", "store_id", "business_date",
                     line_sku(F.col("item")).alias("sku"),
                     F.col("item.quantity").alias("quantity"),
