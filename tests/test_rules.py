@@ -230,3 +230,19 @@ def test_rules_match_their_thresholds(spark, rows):
         if 0 < stock and 2 * stock < safety:
             want[(f"S{i}", "LOW_STOCK")] = f"Stock bas: {stock:,} unités (sécurité: {safety:,})"
     assert got == want
+
+
+def test_policy_overrides_reach_the_rules(inputs):
+    from dataclasses import replace
+
+    from shelfwise.policy import DEFAULT_POLICY
+
+    plan_inputs, _ = inputs
+    policy = replace(DEFAULT_POLICY, rounding_multiple=5, large_order_qty=100)
+    rows = {r.sku: r for r in demand.net_demand_all_skus(plan_inputs, policy).collect()}
+    assert rows["rounds_to_zero"].final_order_qty == 5
+    assert rows["odd_safety_stock"].final_order_qty == 60
+    plan = demand.reorder_plan(plan_inputs, policy)
+    large = {r.sku for r in exceptions.rule_records(plan, "LARGE_ORDER", policy).collect()}
+    assert large == {"no_stock_row", "negative_stock", "on_both_thresholds",
+                     "over_both_thresholds", "unknown"}
