@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +45,17 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component"))
                          .distinct()))
+
+
+def lowest_reached(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """The smallest node that links reach from each of some numbered nodes,
+    found in memory."""
+    low = np.arange(nodes)
+    while True:
+        now = low.copy()
+        np.minimum.at(now, left, low[right])
+        np.minimum.at(now, right, low[left])
+        now = now[now]
+        if (now == low).all():
+            return low
+        low = now

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import connected_components
+from shelfwise.llm.components import connected_components, lowest_reached
 from shelfwise.llm.vectors import matrix, unit, usable, usual_length
 
 BLOCK_ROWS = 4096
@@ -61,19 +61,6 @@ def near_pairs(a: np.ndarray, b: np.ndarray, least_cosine: float, lines: int = 3
     return left[near], right[near]
 
 
-def _spanning(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
-    """The smallest node that links reach from each node of a block pair."""
-    low = np.arange(nodes)
-    while True:
-        now = low.copy()
-        np.minimum.at(now, left, low[right])
-        np.minimum.at(now, right, low[left])
-        now = now[now]
-        if (now == low).all():
-            return low
-        low = now
-
-
 def _compare_blocks(least_cosine: float):
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("rep")
@@ -88,7 +75,7 @@ def _compare_blocks(least_cosine: float):
         copies = np.concatenate([one["copies"], two["copies"]]) if key[0] != key[1] else one["copies"].to_numpy()
         right = right + (len(one) if key[0] != key[1] else 0)
         links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-        low = _spanning(left, right, len(ids))
+        low = lowest_reached(left, right, len(ids))
         some = links > 0
         return pd.DataFrame({"rep": ids[some], "links": links[some].astype(np.int64), "low": ids[low][some]})
 

@@ -8,24 +8,35 @@ quote, would bring together too many documents; they are dealt to small
 classes, and a signature is a combination of two tokens of one class.  As one
 missing token spoils at most one further pair of a class, the prefix is extended
 until its signatures outnumber the tokens that a similar set may miss.
+
+Documents that share rare signatures must share several of them: the prefix is
+longer than needed for one, by the share ``EXTRA``.  That leaves out documents
+which have no more than a short passage in common.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import connected_components
+from shelfwise.llm.components import connected_components, lowest_reached
 from shelfwise.llm.set_links import (distinct_tokens, frequency_levels, members, node_bits,
-                                     set_nodes, token_buckets, verify)
+                                     set_nodes, token_buckets)
 from shelfwise.llm.text import mix, shingle_hashes, slices, word_hashes, word_spans
 from shelfwise.session import ensure_checkpoint_dir
 
 # Sets below this size use single tokens only, as do sets that may match one.
 LEAST_COMBINED = 32
 
+# Further rare tokens in a prefix, for each token that a similar set may miss.
+EXTRA = 0.5
+
+# Documents under one leader are compared in blocks of about this many.
+BLOCK_ROWS = 1024
+
 
 def _shingle_sets(batches, width):
     """(rows, tokens, offsets) of each slice: the distinct shingles of every text."""
@@ -68,21 +79,25 @@ def combined_signatures(frequent: np.ndarray, need: int, size: int, percent: int
 
 
 def _signatures(tokens, offsets, levels, percent):
-    """Rare and combined signatures of each set: two lists of arrays."""
+    """For each set: its rare signatures, its combined ones, and how many rare ones a match shares."""
     level = levels[token_buckets(tokens)]
-    rare, combined = [], []
+    rare, combined, least = [], [], []
     for first, last in zip(offsets[:-1], offsets[1:], strict=True):
         own, kind = tokens[first:last], level[first:last]
-        need = missable(last - first, percent)
-        single = own[kind == 0][:need + 1]
+        size = last - first
+        need = missable(size, percent)
+        single = own[kind == 0][:need + 1 + int(EXTRA * need)]
         rare.append(single)
-        if len(single) > need or not len(own):
+        if len(single) == need + 1 + int(EXTRA * need) or not size:
+            # The match may be smaller, with a shorter prefix.
             combined.append(own[:0])
+            least.append(1 + int(EXTRA * missable(-(-percent * size // 100), percent)))
             continue
+        least.append(0)
         frequent = own[kind > 0][np.argsort(kind[kind > 0], kind="stable")]
         with np.errstate(over="ignore"):
-            combined.append(combined_signatures(frequent, need - len(single), last - first, percent))
-    return rare, combined
+            combined.append(combined_signatures(frequent, need - min(len(single), need), size, percent))
+    return rare, combined, least
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -91,6 +106,37 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
 
+def link_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of similar sets, by counting common tokens with matrix products."""
+    size = np.array([len(tokens) for tokens in sets])
+    owner = np.repeat(np.arange(len(sets)), size)
+    _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.cumsum(times > 1) - 1
+    owner, place = owner[times[place] > 1], column[place[times[place] > 1]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    for start in range(0, int(place[-1]) + 1 if len(place) else 0, 4096):
+        part = slice(*np.searchsorted(place, (start, start + 4096)))
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[owner[part], place[part] - start] = 1
+        common += has @ has.T
+    return np.nonzero(np.triu(100 * common >= percent * (size[:, None] + size[None, :] - common), 1))
+
+
+def _link_leaders(percent: int):
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, family in rows.groupby(["leader", "one", "two"], sort=False):
+            nodes = family["node"].to_numpy()
+            low = lowest_reached(*link_sets(family["tokens"].tolist(), percent), len(nodes))
+            far = low != np.arange(len(nodes))
+            found.append(pd.DataFrame({"a": nodes[far], "b": nodes[low[far]]}))
+        return pd.concat(found)
+
+    return link
+
+
 def join_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -99,10 +145,10 @@ def join_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     without words, or null, has an empty set and is its own component; so is a
     row without an id.
 
-    Documents of one signature are first compared with the one of smallest hash
-    among them; only those that this leaves in different components are then
-    compared with each other, so a large group of near copies costs about one
-    comparison a member.
+    The documents of one signature gather under a leader, the one with the fewest
+    rare tokens, which is the least edited of a group of copies.  Those under one
+    leader are compared in blocks, a task at a time, and only a spanning forest of
+    their links leaves the task.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
@@ -115,15 +161,17 @@ def join_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
 
     def describe(batches):
         for rows, tokens, offsets in _shingle_sets(batches, width):
-            _, combined = _signatures(tokens, offsets, levels, percent)
+            _, combined, least = _signatures(tokens, offsets, levels, percent)
+            rare = np.diff(np.concatenate([[0], np.cumsum(levels[token_buckets(tokens)] == 0)])[offsets])
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(np.diff(offsets)), pa.array(set_nodes(tokens, offsets)),
-                 _lists(combined)], ["doc_id", "n_shingles", "node", "combined"])
+                 pa.array(rare), pa.array(least, pa.int64()), _lists(combined)],
+                ["doc_id", "n_shingles", "node", "rare", "least", "combined"])
 
     def sign(batches):
         seen: set[int] = set()  # copies within a task need no further rows
         for _, tokens, offsets in _shingle_sets(batches, width):
-            rare, _ = _signatures(tokens, offsets, levels, percent)
+            rare, *_ = _signatures(tokens, offsets, levels, percent)
             nodes = set_nodes(tokens, offsets)
             new = [i for i, node in enumerate(nodes.tolist()) if not (node in seen or seen.add(node))]
             sizes = [len(rare[i]) for i in new]
@@ -133,16 +181,21 @@ def join_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = docs.mapInArrow(
-        describe, f"doc_id {kind}, n_shingles long, node long, combined array<long>").checkpoint()
+        describe, f"doc_id {kind}, n_shingles long, node long, rare long, least long, combined array<long>").checkpoint()
     group = Window.partitionBy("signature")
     # A rare token has few documents, so its group may be held together.
     rare = (docs.mapInArrow(sign, "signature long, node long")
-            .withColumns({"leader": F.min("node").over(group), "_most": F.max("node").over(group)})
-            .filter("leader < _most").drop("_most"))
+            .withColumns({"_low": F.min("node").over(group), "_high": F.max("node").over(group)})
+            .filter("_low < _high").select("signature", "node").distinct().checkpoint())
+    facts = described.select("node", "rare", "least").distinct()
+    able = (facts.join(rare.groupBy("node").agg(F.count(F.lit(1)).alias("_shared")), "node", "left")
+            .filter(F.coalesce("_shared", F.lit(0)) >= F.col("least")).select("node", "rare"))
     combined = described.select("node", F.explode("combined").alias("signature")).distinct()
-    leaders = (combined.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("_most"))
-               .filter("leader < _most").drop("_most"))
-    shared = rare.unionByName(combined.join(leaders, "signature")).checkpoint()
+    signed = rare.unionByName(combined).join(able, "node").checkpoint()
+    leaders = (signed.groupBy("signature")
+               .agg(F.min(F.struct("rare", "node"))["node"].alias("leader"), F.count(F.lit(1)).alias("_n"))
+               .filter("_n > 1").drop("_n"))
+    shared = signed.join(leaders, "signature").select("leader", "node").distinct().checkpoint()
 
     wanted = members(shared)
 
@@ -155,23 +208,16 @@ def join_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes[new]), _lists([tokens[offsets[i]:offsets[i + 1]] for i in new])], ["node", "tokens"])
 
-    sets = (docs.select("text").mapInArrow(fetch, "node long, tokens array<long>")
-            .dropDuplicates(["node"]).checkpoint())
-    to_leader = shared.filter("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = verify(to_leader, sets, percent).checkpoint()
-
-    joined = connected_components(links)
-    placed = (shared.select("signature", "node").join(joined, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    open_groups = (placed.groupBy("signature").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-                   .filter("_low < _high").select("signature"))
-    left = placed.join(open_groups, "signature").distinct().checkpoint()
-    one, two = (left.select("signature", F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
-                for side in "ab")
-    rest = (one.join(two, "signature").filter("a < b and a_component <> b_component").select("a", "b").distinct()
-            .join(to_leader, ["a", "b"], "left_anti"))
-    links = links.unionByName(verify(rest, sets, percent))
-
+    sets = docs.select("text").mapInArrow(fetch, "node long, tokens array<long>").dropDuplicates(["node"])
+    blocks = shared.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("_blocks"))
+    block = F.pmod(F.hash("node"), "_blocks")
+    partners = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda other: F.struct(
+        F.least(block, other).alias("one"), F.greatest(block, other).alias("two")))
+    # Many small families share a call of the function.
+    calls = max(1, shared.count() // BLOCK_ROWS)
+    families = shared.join(blocks, "leader").select("leader", "node", F.inline(partners)).join(sets, "node")
+    links = (families.groupBy(F.pmod(F.hash("leader", "one", "two"), F.lit(calls)).alias("call"))
+             .applyInPandas(_link_leaders(percent), "a long, b long"))
     components = connected_components(links)
     smallest = (described.filter("n_shingles > 0").join(components, "node", "left")
                 .groupBy(F.coalesce("component", "node").alias("group")).agg(F.min("doc_id").alias("component_id")))

@@ -92,7 +92,14 @@ def similar(a: Column, b: Column, percent: int) -> Column:
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those ``a, b`` of ``pairs`` whose sets (``node, tokens``) are similar enough."""
+    """Those ``a, b`` of ``pairs`` whose sets (``node, tokens``) are similar enough.
+
+    Sizes are compared first, so that tokens travel for pairs of like size only.
+    """
+    sizes = sets.select("node", F.size("tokens").alias("size"))
     one, two = (sets.select(F.col("node").alias(side), F.col("tokens").alias(f"{side}_tokens")) for side in "ab")
-    return (pairs.join(one, "a").join(two, "b")
+    size_a, size_b = (sizes.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size")) for side in "ab")
+    alike = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
+    return (pairs.join(size_a, "a").join(size_b, "b").filter(alike).select("a", "b")
+            .join(one, "a").join(two, "b")
             .filter(similar(F.col("a_tokens"), F.col("b_tokens"), percent)).select("a", "b"))
