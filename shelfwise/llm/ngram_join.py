@@ -32,7 +32,7 @@ from shelfwise.session import ensure_checkpoint_dir
 LEAST_COMBINED = 32
 
 # Further rare tokens in a prefix, for each token that a similar set may miss.
-EXTRA = 0.5
+EXTRA = 1.0
 
 # Documents under one leader are compared in blocks of about this many.
 BLOCK_ROWS = 1024
