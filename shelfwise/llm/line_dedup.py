@@ -1,10 +1,10 @@
 """Remove lines that repeat earlier ones: an exact set-similarity join of lines.
 
-A line is the set of its words.  Words are ordered from rare to frequent, and a
-line is indexed under its first ones only (the prefix): a line that is similar
-enough must share one of them.  Of the lines under one word, those pairs remain
-whose sizes are near enough and whose words after the shared one could still
-suffice.  They are verified by their Jaccard similarity, and of two similar
+A line is the set of its five-word shingles, its tokens.  They are ordered from
+rare to frequent, and a line is indexed under its first ones only (the prefix):
+a line that is similar enough must share one of them.  Of the lines under one
+token, those pairs remain whose sizes are near enough and whose tokens after the
+shared one could still suffice.  They are verified by their Jaccard similarity, and of two similar
 lines the later one goes.
 """
 
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.set_links import (distinct_tokens, frequency_levels, members, node_bits,
                                      token_buckets, verify)
-from shelfwise.llm.text import mix, slices, word_hashes, word_spans
+from shelfwise.llm.text import mix, shingle_hashes, slices, word_hashes, word_spans
 from shelfwise.session import ensure_checkpoint_dir
 
 
-def _lines(batches, least_words):
-    """(rows, word hashes, word offsets, document, number) of all lines with enough words."""
+def _lines(batches, width):
+    """(rows, shingles, their offsets, document, number) of all lines of ``width`` words or more."""
     for rows, text, offsets in slices(batches):
         starts, ends, _ = word_spans(text, offsets)
         words = word_hashes(text, starts, ends)
@@ -33,24 +33,25 @@ def _lines(batches, least_words):
         bounds = np.searchsorted(starts, np.append(edges, len(text)))
         first = np.searchsorted(edges, offsets[:-1], "left")
         number = np.arange(len(edges)) - first[np.minimum(document, len(first) - 1)]
-        keep = np.diff(bounds) >= least_words
+        keep = np.diff(bounds) >= width
         take = np.repeat(keep, np.diff(bounds))
         size = np.diff(bounds)[keep]
-        yield rows, words[take], np.concatenate([[0], np.cumsum(size)]), document[keep], number[keep]
+        bounds = np.concatenate([[0], np.cumsum(size)])
+        yield rows, *shingle_hashes(words[take], bounds, width), document[keep], number[keep]
 
 
 def line_nodes(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A hash of the words of each line, whatever their order."""
+    """A hash of all shingles of each line."""
     if len(offsets) < 2:
         return np.zeros(0, np.int64)
     return mix(np.add.reduceat(mix(words ^ np.uint64(0x2545F4914F6CDD1D)), offsets[:-1])).view(np.int64)
 
 
 def could_match(one: str, two: str, percent: int) -> Column:
-    """Length and positional filter for two lines under a shared word.
+    """Length and positional filter for two lines under a shared token.
 
-    ``size`` counts a line's words and ``place`` those before the shared one.
-    The filter holds at the first shared word of any similar pair.
+    ``size`` counts a line's tokens and ``place`` those before the shared one.
+    The filter holds at the first shared token of any similar pair.
     """
     a, b = F.col(f"{one}.size"), F.col(f"{two}.size")
     most = 1 + F.least(a - F.col(f"{one}.place"), b - F.col(f"{two}.place")) - 1
@@ -58,26 +59,26 @@ def could_match(one: str, two: str, percent: int) -> Column:
             & ((100 + percent) * most >= percent * (a + b)))
 
 
-def repeated_lines(docs: DataFrame, percent: int = 75, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """Find the lines to remove: ``doc_id, text_hash, lines`` (numbers from 0).
 
     A line goes if an earlier line, in the order of doc_id, text hash and line
     number, has a Jaccard similarity of ``percent`` or more.  Lines of fewer
-    than ``least_words`` words are too common to tell anything and stay.
+    than ``width`` words are too common to tell anything and stay.
     Rows that repeat both id and text count as one document.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
     def tokens_of(batches):
-        for _, words, *_ in _lines(batches, least_words):
+        for _, words, *_ in _lines(batches, width):
             yield words
 
     levels = frequency_levels(docs.select("text"), tokens_of)
 
     def describe(batches):
         seen: set[int] = set()  # copies within a task are indexed once
-        for rows, words, offsets, document, number in _lines(batches, least_words):
+        for rows, words, offsets, document, number in _lines(batches, width):
             nodes = line_nodes(words, offsets)
             tokens, ends = distinct_tokens(words, offsets)
             level = levels[token_buckets(tokens)].astype(np.int64)
@@ -110,7 +111,7 @@ def repeated_lines(docs: DataFrame, percent: int = 75, least_words: int = 5) ->
 
     def fetch(batches):
         seen: set[int] = set()
-        for _, words, offsets, *_ in _lines(batches, least_words):
+        for _, words, offsets, *_ in _lines(batches, width):
             nodes = line_nodes(words, offsets)
             new = np.array([bool(hit) and not (n in seen or seen.add(n))
                             for n, hit in zip(nodes.tolist(), wanted[node_bits(nodes)], strict=True)], bool)
@@ -129,7 +130,7 @@ def repeated_lines(docs: DataFrame, percent: int = 75, least_words: int = 5) ->
                  .select(F.col("earlier.node").alias("a"), F.col("later.node").alias("b")).distinct())
         return verify(pairs, sets, percent).select(F.col("b").alias("node")).distinct()
 
-    # Most copies are like the first line under a word; only the others are
+    # Most copies are like the first line under a token; only the others are
     # compared with all earlier lines there.
     leaders = shared.groupBy("token").agg(F.min("line").alias("earlier"))
     gone = later(shared.withColumnRenamed("line", "later").join(leaders, "token")
@@ -144,13 +145,13 @@ def repeated_lines(docs: DataFrame, percent: int = 75, least_words: int = 5) ->
             .groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines")))
 
 
-def remove_repeated_lines(docs: DataFrame, percent: int = 75, least_words: int = 5) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """Drop repeated lines from the texts; add ``removed_lines``, their numbers from 0.
 
     All rows and columns stay; a column named ``removed_lines`` is replaced.  A
     text whose lines all go becomes empty, a null text stays null.
     """
-    found = repeated_lines(docs, percent, least_words).select(
+    found = repeated_lines(docs, percent, width).select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.array_sort("lines").alias("_lines"))
     match = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", i))
