@@ -73,7 +73,8 @@ SELECT l.business_date, l.sku, p.unit_price AS master_price, CAST(count(*) AS BI
          AS off_price_lines,
        min(l.unit_price) AS min_pos_price, max(l.unit_price) AS max_pos_price
 FROM order_lines l JOIN products p ON p.sku = l.sku
-GROUP BY l.business_date, l.sku, p.unit_price"""
+GROUP BY l.business_date, l.sku, p.unit_price
+HAVING off_price_lines > 0"""
 
 
 def sku_key_audit(spark: SparkSession, root: str) -> DataFrame:

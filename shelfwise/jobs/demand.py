@@ -136,15 +136,10 @@ SELECT {STRICT_SNAPSHOT_DATE} AS snapshot_date, sku,
 FROM stock_snapshots GROUP BY ALL"""
 
 
-def stock_grid(spark: SparkSession, root: str) -> DataFrame:
-    """Dense grid of active warehouses and products over the stock dates."""
-    from pyspark.sql import functions as F
-
+def stock_grid(spark: SparkSession, root: str, start="2026-02-02", end="2026-03-01") -> DataFrame:
+    """Dense grid of active warehouses and products from ``start`` to ``end``."""
     t = Tables(spark, root)
-    stock = t.stock_snapshots
-    bounds = (stock.select(stock_ops.strict_date("snapshot_date").alias("d"))
-              .agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first())
-    return stock_ops.stock_grid(stock, t.warehouses, t.products, bounds.lo, bounds.hi)
+    return stock_ops.stock_grid(t.stock_snapshots, t.warehouses, t.products, start, end)
 
 
 STOCK_GRID_SQL = f"""

@@ -50,14 +50,17 @@ def land_raw_orders(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, lake)
 
 
-def read_landed(spark: SparkSession, lake: Lake) -> DataFrame:
+def read_landed(spark: SparkSession, lake: Lake, streamed: bool = False) -> DataFrame:
     """The landed orders read back, with ``rejected`` for the quarantine."""
+    valid_folder, rejected_folder = (
+        (lake.streamed_orders, lake.streamed_orders_rejected) if streamed
+        else (lake.raw_orders, lake.raw_orders_rejected))
     cols = ["business_date", "order_id", "store_id", "items", "received_at"]
-    dated = (spark.read.schema(schemas.LANDED_ORDERS).json(lake.raw_orders)
+    dated = (spark.read.schema(schemas.LANDED_ORDERS).json(valid_folder)
              .select(*cols).withColumn("rejected", F.lit(False)))
     rejected_schema = T.StructType([f for f in schemas.LANDED_ORDERS.fields
                                     if f.name != "business_date"])
-    rejected = (spark.read.schema(rejected_schema).json(lake.raw_orders_rejected)
+    rejected = (spark.read.schema(rejected_schema).json(rejected_folder)
                 .select(F.lit(None).cast("date").alias("business_date"), *cols[1:])
                 .withColumn("rejected", F.lit(True)))
     return dated.unionByName(rejected)
@@ -123,7 +126,10 @@ def write_order_documents(spark: SparkSession, root: str) -> DataFrame:
     _, lines, suppliers = plan_and_lines(t)
     docs = purchasing.order_documents(lines, suppliers)
     dates = daily.order_line_dates(t.pos_orders)
-    replace_dates_nested(docs, lake.order_documents, "json", dates, "supplier_id")
+    # Folders take the partition columns out of a document, which must name its
+    # supplier and date itself.
+    docs = docs.withColumns({"supplier": F.col("supplier_id"), "order_date": F.col("business_date")})
+    replace_dates_nested(docs, lake.order_documents, "json", dates, "supplier")
     return read_order_documents(spark, lake)
 
 

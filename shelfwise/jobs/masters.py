@@ -60,6 +60,17 @@ FROM products p JOIN suppliers s ON s.supplier_id = p.supplier_id
 WHERE p.is_active"""
 
 
+def active_warehouses(spark: SparkSession, root: str) -> DataFrame:
+    """Active warehouses of the network in key order."""
+    return ops.active_warehouses(Tables(spark, root).read("network_warehouses"))
+
+
+ACTIVE_WAREHOUSES_SQL = """
+SELECT warehouse_id, warehouse_name, city, address, capacity_m3,
+       CAST(row_number() OVER (ORDER BY warehouse_id) AS INTEGER) AS rank
+FROM network_warehouses WHERE is_active"""
+
+
 def list_master(spark: SparkSession, root: str) -> DataFrame:
     """Every warehouse in key order, inactive ones included."""
     return ops.list_master(Tables(spark, root).warehouses, ["warehouse_id"],
@@ -89,7 +100,8 @@ UNION ALL SELECT 'products_with_safety_stock', count(safety_stock_qty) FROM prod
 
 def conform_master(spark: SparkSession, root: str) -> DataFrame:
     """The catalogue feed cast to the declared product schema."""
-    return ops.conform_master(Tables(spark, root).product_feed, schemas.PRODUCTS)
+    return ops.conform_master(Tables(spark, root).read_incoming("product_feed"), schemas.PRODUCTS,
+                              schemas.MASTER_DEFAULTS["products"])
 
 
 CONFORM_MASTER_SQL = """
@@ -200,7 +212,7 @@ def load_master_data(spark: SparkSession, root: str, store: MasterStore | None =
                 "warehouses": schemas.WAREHOUSES, "safety_stocks": schemas.SAFETY_STOCKS}
     counts = []
     for name in MASTER_TABLES:
-        source = t.read(name)
+        source = t.read_incoming(name)
         store.write(ops.conform_master(source, declared[name], schemas.MASTER_DEFAULTS[name]),
                     name, "overwrite")
         back = store.read(spark, name, declared[name]).count()

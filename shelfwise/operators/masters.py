@@ -34,7 +34,7 @@ def active_suppliers(suppliers: DataFrame) -> DataFrame:
 
 def active_warehouses(warehouses: DataFrame) -> DataFrame:
     """Active warehouses in key order."""
-    cols = ["warehouse_id", "warehouse_name", "city", "region", "address", "capacity_m3"]
+    cols = ["warehouse_id", "warehouse_name", "city", "address", "capacity_m3"]
     return sorted_position(_active(warehouses).select(*cols), ["warehouse_id"])
 
 

@@ -184,9 +184,12 @@ def duplicate_order_audit(orders: DataFrame) -> DataFrame:
     First collapses identical rows (one partial aggregate, so a hot order id
     with many exact copies shuffles a handful of rows), then counts copies,
     versions and distinct contents per order id.  ``conflicting`` ignores
-    ``received_at``: a re-send at another time is not a conflict.
+    ``received_at``: a re-send at another time is not a conflict.  Items are
+    replaced by a digest before anything is shuffled.
     """
-    versions = (orders.groupBy("order_id", "store_id", "order_date", "items", "received_at")
+    items = F.sha2(F.to_json("items", {"ignoreNullFields": "false"}), 256)
+    versions = (orders.withColumn("items", items)
+                .groupBy("order_id", "store_id", "order_date", "items", "received_at")
                 .agg(F.count(F.lit(1)).alias("copies")))
     per_content = (versions.groupBy("order_id", "store_id", "order_date", "items")
                    .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("versions"),
@@ -210,8 +213,8 @@ def today_orders(orders: DataFrame, as_of) -> DataFrame:
 
 
 def price_deviation_audit(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per date and catalogue SKU sold: how many lines were priced at the
-    till differently from the master price (promotions or errors).
+    """Dates and catalogue SKUs with lines priced at the till differently
+    from the master price (promotions or errors), and how many there were.
 
     A line is off-price when its till price is set and differs from the
     master price by more than half a cent.
@@ -225,7 +228,8 @@ def price_deviation_audit(lines: DataFrame, products: DataFrame) -> DataFrame:
                  F.count(pos).alias("priced_lines"),
                  F.count_if(off).alias("off_price_lines"),
                  F.min(pos).alias("min_pos_price"),
-                 F.max(pos).alias("max_pos_price")))
+                 F.max(pos).alias("max_pos_price"))
+            .where(F.col("off_price_lines") > 0))
 
 
 def sku_key_audit(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -32,19 +32,19 @@ def sales_by_sku(lines: DataFrame) -> DataFrame:
                  F.sum(_line_value()).alias("total_value")))
 
 
-def sales_by_sku_approx(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """``sales_by_sku`` with HyperLogLog++ distinct counts.
+def sales_by_sku_approx(lines: DataFrame, precision: int = 12) -> DataFrame:
+    """``sales_by_sku`` with distinct counts from HyperLogLog sketches.
 
     Every aggregate is then an ordinary mergeable partial aggregate: no
     ``Expand`` and no shuffle of distinct values, which matters for long
-    histories.  ``rsd=0.02`` (4,096 registers per group) keeps 95% of the
-    counts within about 3% and small counts exact; a smaller ``rsd`` costs
-    memory per group, since each group carries its own sketch.
+    histories.  A sketch holds few bytes for a small count, which it gives
+    exactly, and at most 2 to the power ``precision`` registers; 12 keeps
+    large counts within about 3%.
     """
     return (lines.groupBy(*SALES_KEYS)
             .agg(F.sum("quantity").cast("long").alias("total_quantity"),
-                 F.approx_count_distinct("order_id", rsd).cast("long").alias("num_orders"),
-                 F.approx_count_distinct("store_id", rsd).cast("long").alias("num_stores"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("order_id", F.lit(precision))).alias("num_orders"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("store_id", F.lit(precision))).alias("num_stores"),
                  F.avg("quantity").alias("avg_quantity_per_order"),
                  F.sum(_line_value()).alias("total_value")))
 

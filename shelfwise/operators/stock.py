@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_date, strict_date
+from shelfwise.session import checked_broadcast
 
 
 def stock_by_sku(stock: DataFrame, date_name: str = "snapshot_date") -> DataFrame:
@@ -34,7 +35,7 @@ def stock_quantity_by_sku(stock: DataFrame) -> DataFrame:
 
 
 def stock_grid(stock: DataFrame, warehouses: DataFrame, products: DataFrame,
-               start, end, max_warehouses: int = 10_000) -> DataFrame:
+               start, end) -> DataFrame:
     """Every active warehouse with every active product for each date from
     ``start`` to ``end``.
 
@@ -43,24 +44,19 @@ def stock_grid(stock: DataFrame, warehouses: DataFrame, products: DataFrame,
     there are none.  Stock rows of unknown SKUs or inactive warehouses do
     not appear.  Active means ``is_active`` true; null is not active.
 
-    The grid is grown from the product side with ``explode``: each active
-    product gets the day sequence and the active warehouse ids, so no join
-    builds pairs.  Only the warehouse ids reach the driver, after checking
-    that there are at most ``max_warehouses`` of them.  Stock is aggregated
-    per (date, warehouse, SKU) before the one shuffle join with the grid.
+    The grid is the product of its three sides by definition.  Warehouses and
+    dates are paired first and spread over all tasks, so that the products,
+    the side that is sent to every task when it is small enough, multiply
+    there.  Stock is aggregated before the one join on the grid's keys.
     """
-    active_wh = (warehouses.where(F.col("is_active") == F.lit(True))
-                 .select("warehouse_id").distinct())
-    n = active_wh.count()
-    if n > max_warehouses:
-        raise ValueError(f"{n} active warehouses exceed the grid limit of {max_warehouses}")
-    wh_ids = sorted(r.warehouse_id for r in active_wh.collect())
     s, e = as_date(start), as_date(end)
-    grid = (products.where(F.col("is_active") == F.lit(True)).select("sku").distinct()
-            .select("sku", F.explode(F.array(*[F.lit(w) for w in wh_ids]) if wh_ids
-                                     else F.array().cast("array<string>")).alias("warehouse_id"))
-            .select(F.explode(F.sequence(F.lit(s), F.lit(e), F.expr("INTERVAL 1 DAY")))
-                    .alias("snapshot_date"), "warehouse_id", "sku"))
+    days = F.explode(F.sequence(F.lit(s), F.lit(e), F.expr("INTERVAL 1 DAY")))
+    tasks = warehouses.sparkSession.sparkContext.defaultParallelism
+    places = (warehouses.where(F.col("is_active") == F.lit(True)).select("warehouse_id").distinct()
+              .select("warehouse_id", days.alias("snapshot_date"))
+              .repartition(tasks, "warehouse_id", "snapshot_date"))
+    skus = checked_broadcast(products.where(F.col("is_active") == F.lit(True)).select("sku").distinct())
+    grid = places.crossJoin(skus)
     sums = (stock.select(strict_date("snapshot_date").alias("snapshot_date"),
                          "warehouse_id", "sku", "available_qty", "reserved_qty")
             .where(F.col("snapshot_date").between(F.lit(s), F.lit(e)))

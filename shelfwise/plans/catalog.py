@@ -7,7 +7,6 @@ analysts query them by name and Spark prunes the date partitions.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 from functools import reduce
 
@@ -89,12 +88,12 @@ def today_views(spark: SparkSession, tables, as_of=None,
     exactly, with their item count; the stock view holds the stock rows of
     that date.  Returns the two view names.
     """
-    day = as_date(as_of) if as_of is not None else dt.date.today()
-    text = day.isoformat()
-    orders = (tables.pos_orders.where(F.col("order_date") == F.lit(text))
+    # Without a date the view itself asks for the current one on each use.
+    text = F.date_format(F.lit(as_date(as_of)) if as_of is not None else F.current_date(), "yyyy-MM-dd")
+    orders = (tables.pos_orders.where(F.col("order_date") == text)
               .select("order_id", "store_id", item_count().cast("int").alias("item_count"),
                       "received_at"))
-    stock = tables.stock_snapshots.where(F.col("snapshot_date") == F.lit(text))
+    stock = tables.stock_snapshots.where(F.col("snapshot_date") == text)
     orders.createOrReplaceTempView(names[0])
     stock.createOrReplaceTempView(names[1])
     return names

@@ -32,7 +32,7 @@ from shelfwise.operators import orders as order_ops
 from shelfwise.operators import sales as sales_ops
 from shelfwise.operators import stock as stock_ops
 from shelfwise.plans import catalog
-from shelfwise.plans.lake import Lake
+from shelfwise.plans.lake import Lake, RAW_JSON_OPTIONS
 from shelfwise.policy import DEFAULT_POLICY, Policy
 from shelfwise.session import checked_broadcast, work_root
 from shelfwise.sinks.files import (
@@ -184,13 +184,18 @@ def step_aggregate(spark, inputs: Inputs, lake: Lake, dates, runnable=None) -> N
 
 def land_raw_orders(orders: DataFrame, lake: Lake, dates=None) -> None:
     """Keep the raw nested orders as JSON Lines by business date, and rows
-    without a valid date in the rejected folder."""
+    without a valid date in the rejected folder by arrival date.
+
+    A run replaces only the arrival dates that it brings, so the orders
+    rejected on other days stay."""
     dated = orders.withColumn("business_date", strict_date("order_date"))
     valid = (orders.where(on_dates("order_date", dates)) if dates else orders).withColumn(
         "business_date", strict_date("order_date")).where(F.col("business_date").isNotNull())
-    replace_dates(valid, lake.raw_orders, "json", dates)
-    (dated.where(F.col("business_date").isNull()).drop("business_date")
-     .write.mode("overwrite").json(lake.raw_orders_rejected))
+    replace_dates(valid, lake.raw_orders, "json", dates, options=RAW_JSON_OPTIONS)
+    rejected = (dated.where(F.col("business_date").isNull()).drop("business_date")
+                .withColumn("arrival_date", F.to_date("received_at")))
+    replace_dates(rejected, lake.raw_orders_rejected, "json", date_col="arrival_date",
+                  options=RAW_JSON_OPTIONS)
 
 
 def step_publish(spark, inputs: Inputs, lake: Lake, dates,

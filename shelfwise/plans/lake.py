@@ -20,6 +20,11 @@ from shelfwise.sinks.files import path_exists
 from shelfwise.sources.stock import CSV_READ_OPTIONS
 
 
+# Raw orders keep the microseconds of their arrival.
+RAW_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+                    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 @dataclass(frozen=True)
 class Lake:
     root: str
@@ -35,6 +40,16 @@ class Lake:
     def raw_orders_rejected(self) -> str:
         return self.path("raw/orders_rejected")
 
+    # A stream's file log must describe its whole folder, so streams and batch
+    # runs land in folders of their own.
+    @property
+    def streamed_orders(self) -> str:
+        return self.path("raw/streamed_orders")
+
+    @property
+    def streamed_orders_rejected(self) -> str:
+        return self.path("raw/streamed_orders_rejected")
+
     @property
     def raw_stock(self) -> str:
         return self.path("raw/stock")
@@ -85,7 +100,8 @@ class Lake:
                       schemas.ORDER_LINES, dates)
 
     def read_plan(self, spark: SparkSession, dates=None) -> DataFrame:
-        df = spark.read.options(**CSV_READ_OPTIONS).schema(schemas.PLAN).csv(self.plan)
+        df = (spark.read.options(**CSV_READ_OPTIONS, multiLine=True).schema(schemas.PLAN)
+              .csv(self.plan))
         return _dated(df, schemas.PLAN, dates)
 
     def read_manifest(self, spark: SparkSession, dates=None) -> DataFrame:
@@ -93,7 +109,7 @@ class Lake:
         return _dated(df, schemas.MANIFEST, dates)
 
     def read_purchase_lines(self, spark: SparkSession, dates=None) -> DataFrame:
-        df = (spark.read.options(**CSV_READ_OPTIONS).schema(schemas.PURCHASE_LINES)
+        df = (spark.read.options(**CSV_READ_OPTIONS, multiLine=True).schema(schemas.PURCHASE_LINES)
               .csv(self.purchase_orders))
         return _dated(df, schemas.PURCHASE_LINES, dates)
 

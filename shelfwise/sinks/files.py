@@ -64,7 +64,8 @@ def clear_date(template: DataFrame, folder: str, fmt: str, options: dict | None
     """
     atomic = [f.name for f in template.schema.fields
               if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
-    writer = template.limit(0).write.mode("overwrite").options(**(options or {}))
+    writer = (template.limit(0).write.mode("overwrite").options(**(options or {}))
+              .option("partitionOverwriteMode", "static"))
     if atomic:
         writer = writer.partitionBy(atomic[0])
     writer.format(fmt).save(folder)

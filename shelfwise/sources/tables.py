@@ -29,6 +29,11 @@ class Tables:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
+    def read_incoming(self, name: str) -> DataFrame:
+        """A table as its file has it, for a master batch that may lack columns
+        or hold other types; ``conform_master`` brings it into shape."""
+        return self.spark.read.parquet(self.path(name))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
             return self.read(name)

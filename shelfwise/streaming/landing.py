@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.functions.dates import strict_date
-from shelfwise.plans.lake import Lake
+from shelfwise.plans.lake import RAW_JSON_OPTIONS, Lake
 
 
 def land_orders_stream(spark: SparkSession, source: str, lake: Lake, checkpoint: str,
@@ -26,13 +26,13 @@ def land_orders_stream(spark: SparkSession, source: str, lake: Lake, checkpoint:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     orders = reader.parquet(source).withColumn("business_date", strict_date("order_date"))
     valid = (orders.where(F.col("business_date").isNotNull())
-             .writeStream.format("json").partitionBy("business_date")
+             .writeStream.format("json").options(**RAW_JSON_OPTIONS).partitionBy("business_date")
              .option("checkpointLocation", f"{checkpoint}/valid")
-             .trigger(availableNow=True).start(lake.raw_orders))
+             .trigger(availableNow=True).start(lake.streamed_orders))
     rejected = (orders.where(F.col("business_date").isNull()).drop("business_date")
-                .writeStream.format("json")
+                .writeStream.format("json").options(**RAW_JSON_OPTIONS)
                 .option("checkpointLocation", f"{checkpoint}/rejected")
-                .trigger(availableNow=True).start(lake.raw_orders_rejected))
+                .trigger(availableNow=True).start(lake.streamed_orders_rejected))
     for query in (valid, rejected):
         query.awaitTermination()
         if query.exception() is not None:

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["pos_orders", "stock_snapshots", "products", "suppliers", "warehouses",
-          "safety_stocks", "open_orders", "product_feed"]
+          "safety_stocks", "open_orders", "product_feed", "network_warehouses"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -10,6 +10,7 @@ CASES = [
     (masters.active_suppliers, masters.ACTIVE_SUPPLIERS_SQL),
     (masters.safety_stock_policy, masters.SAFETY_STOCK_POLICY_SQL),
     (masters.product_details, masters.PRODUCT_DETAILS_SQL),
+    (masters.active_warehouses, masters.ACTIVE_WAREHOUSES_SQL),
     (masters.list_master, masters.LIST_MASTER_SQL),
     (masters.master_counts, masters.MASTER_COUNTS_SQL),
     (masters.conform_master, masters.CONFORM_MASTER_SQL),

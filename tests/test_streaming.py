@@ -76,7 +76,7 @@ def test_streamed_landing_keeps_every_row_once(spark, scratch):
     _write_wave(orders.where(~first), source)
     land_orders_stream(spark, source, lake, ckpt)
     land_orders_stream(spark, source, lake, ckpt)  # nothing new
-    valid = spark.read.schema(schemas.LANDED_ORDERS).json(lake.raw_orders)
-    rejected = spark.read.schema(schemas.POS_ORDERS).json(lake.raw_orders_rejected)
+    valid = spark.read.schema(schemas.LANDED_ORDERS).json(lake.streamed_orders)
+    rejected = spark.read.schema(schemas.POS_ORDERS).json(lake.streamed_orders_rejected)
     assert [r.order_id for r in rejected.collect()] == ["O5"]
     assert sorted(r.order_id for r in valid.collect()) == ["O1", "O1", "O2", "O3", "O4", "O6"]
