@@ -19,9 +19,11 @@ from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfwise.llm.text import slices
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -29,7 +31,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 FIRST_LETTER = 0x4E00
 
 # A task remembers the ids of this many different matches before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 _LETTERS = "".join(chr(FIRST_LETTER + b) for b in range(256))
 _TO_LETTERS = dict(enumerate(_LETTERS))
@@ -123,17 +125,20 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
                  text: str = "text") -> DataFrame:
     """Add ``token_ids``: the ids of each whole text as an array; null texts count as empty.
 
-    Columns of ``docs`` named ``token_ids`` are replaced.  ``ranks_path`` must
+    A column of ``docs`` named ``token_ids`` is replaced.  ``ranks_path`` must
     exist on every executor.
     """
-    @F.pandas_udf("array<int>")
-    def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = codec(ranks_path, pattern).encode
-        for batch in texts:
-            yield pd.Series([np.frombuffer(ids, "<i4") for ids in encode(batch.fillna(""))],
-                            dtype=object)
+    docs = docs.drop("token_ids")
+
+    def encode(batches):
+        coder = codec(ranks_path, pattern)
+        for rows, *_ in slices(batches, text):
+            ids = list(coder.encode(t or "" for t in rows.column(text).to_pylist()))
+            ends = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, "token_ids"])
 
-    return docs.withColumn("token_ids", ids(F.col(text)))
+    return docs.mapInArrow(encode, StructType([*docs.schema.fields]).add("token_ids", "array<int>"))
 
 
 def round_trip_digests(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -143,13 +148,15 @@ def round_trip_digests(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PA
     little-endian unsigned 32-bit integers.  Each row gives one row; a null
     text counts as empty.
     """
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def digest(batches):
         coder = codec(ranks_path, pattern)
-        for batch in texts:
-            rows = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(),
-                     hashlib.sha256(coder.decode(ids)).hexdigest())
-                    for ids in coder.encode(batch.fillna(""))]
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return docs.select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
+        for rows, *_ in slices(batches):
+            found = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest())
+                     for ids in coder.encode(t or "" for t in rows.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), *map(pa.array, zip(*found, strict=True))],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
