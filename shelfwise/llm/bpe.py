@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from shelfwise.llm.text import slices
 
@@ -138,7 +138,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
             yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, "token_ids"])
 
-    return docs.mapInArrow(encode, StructType([*docs.schema.fields]).add("token_ids", "array<int>"))
+    return docs.mapInArrow(encode, StructType([*docs.schema.fields]).add("token_ids", ArrayType(IntegerType())))
 
 
 def round_trip_digests(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
