@@ -4,7 +4,7 @@ Writers hide abuse as ``1d10t``, ``i d i o t`` or ``idiooot``.  Such a
 spelling is taken as a noisy copy of a plain word: every symbol may stand for
 a few letters, every long repetition for one or two, and the Viterbi algorithm
 picks the reading that a character model of the corpus finds likeliest.  Then
-the plain text and the restored words are scored together: each 5-byte gram
+the plain text and the restored words are scored together: each short gram
 has a chance of being in a toxic text, learnt from labels, and the most telling
 grams decide.
 """
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.text import marked, slices, summed
 
+# Buckets for each of the two kinds of grams, and of both with one that stays empty.
 BUCKETS = 1 << 20
+GRAMS = 2 * BUCKETS + 1
 
 # At most this many labelled rows are used, those with the smallest hash of their id.
 LABELLED_ROWS = 40_000
@@ -123,18 +125,22 @@ def disguised_words(text: np.ndarray, offsets: np.ndarray) -> list[tuple[int, st
     return found
 
 
-def _grams(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the 5-byte grams from each byte, and which of them lie in one text."""
-    plain = np.frombuffer(text.tobytes().translate(_PLAIN) + bytes(4), np.uint8).astype(np.uint64)
+def _grams(text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Two buckets for each byte: of the 5 bytes from it on, and of a word's first 8 from a space on.
+
+    Grams that reach into the next text, and bytes at which no word begins, get
+    the last bucket, which stands for nothing.
+    """
+    plain = np.frombuffer(text.tobytes().translate(_PLAIN) + bytes(8), np.uint8)
     n = len(text)
-    codes = plain[:n].copy()
-    for k in range(1, 5):
-        codes = codes << np.uint64(8) | plain[k:n + k]
-    whole = np.ones(n, bool)
-    for back in range(1, 5):
-        ends = offsets[1:] - back
-        whole[ends[ends >= offsets[:-1]]] = False
-    return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44), whole
+    eights = np.ndarray((n,), "<u8", plain, 0, (1,))
+    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(n)
+    found = np.full((n, 2), GRAMS - 1, np.int64)
+    for column, width, use in ((0, 5, left >= 5), (1, 8, (left >= 8) & (plain[:n] == 32) & (plain[1:n + 1] != 32))):
+        codes = eights[use] << np.uint64(64 - 8 * width)
+        codes = (codes ^ codes >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
+        found[use, column] = (codes >> np.uint64(44)).astype(np.int64) + column * BUCKETS
+    return found
 
 
 @dataclass
@@ -189,34 +195,37 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS,
     marked_texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
     def count(batches):
-        counts, remembered = np.zeros(2 * BUCKETS + 2, np.int64), {}
+        counts, remembered = np.zeros(2 * GRAMS + 2, np.int64), {}
         for part, data, offsets in slices(batches):
             toxic = part.column("toxic").to_numpy().astype(np.int64)
             data, offsets = _with_restored(data, offsets, characters, remembered)
-            buckets, whole = _grams(data, offsets)
-            text = np.repeat(np.arange(len(toxic), dtype=np.int64), np.diff(offsets))
-            once = np.unique((text * BUCKETS + buckets.astype(np.int64))[whole])
-            counts[:-2] += np.bincount(toxic[once // BUCKETS] * BUCKETS + once % BUCKETS,
-                                       minlength=2 * BUCKETS)
+            grams = _grams(data, offsets)
+            text = np.repeat(np.arange(len(toxic)), np.diff(offsets))[:, None]
+            once = np.unique((text * GRAMS + grams)[grams < GRAMS - 1])
+            counts[:-2] += np.bincount(toxic[once // GRAMS] * GRAMS + once % GRAMS,
+                                       minlength=2 * GRAMS)
             counts[-2:] += np.bincount(toxic, minlength=2)
         return counts
 
-    counts = summed(marked_texts, count, 2 * BUCKETS + 2)
-    clean, toxic, texts = counts[:BUCKETS], counts[BUCKETS:-2], counts[-2:]
+    counts = summed(marked_texts, count, 2 * GRAMS + 2)
+    clean, toxic, texts = counts[:GRAMS], counts[GRAMS:-2], counts[-2:]
     rate = (texts[1] + 1) / (texts.sum() + 2)
     chances = ((toxic + prior * rate) / (toxic + clean + prior)).astype(np.float32)
+    chances[-1] = 0
     # A marked text is judged by what the other texts say: its own count is taken out.
     without = {0: ((toxic + prior * rate) / np.maximum(toxic + clean - 1 + prior, prior)).astype(np.float32),
                1: ((np.maximum(toxic - 1, 0) + prior * rate)
                    / np.maximum(toxic + clean - 1 + prior, prior)).astype(np.float32)}
 
+    without[0][-1] = without[1][-1] = 0
+
     def judge(batches):
         remembered = {}
         for part, data, offsets in slices(batches):
             label = part.column("toxic").to_numpy().astype(np.int64)
             data, offsets = _with_restored(data, offsets, characters, remembered)
-            buckets, whole = _grams(data, offsets)
-            found = np.where(label == 1, *(_strongest(without[k][buckets] * whole, offsets) for k in (1, 0)))
+            grams = _grams(data, offsets)
+            found = np.where(label == 1, *(_strongest(without[k][grams].max(1), offsets) for k in (1, 0)))
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(label)], ["evidence", "toxic"])
 
     judged = marked_texts.mapInArrow(judge, "evidence double, toxic long").toPandas()
@@ -252,8 +261,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         remembered = {}
         for part, data, offsets in slices(batches):
             data, offsets = _with_restored(data, offsets, characters, remembered)
-            buckets, whole = _grams(data, offsets)
-            found = _strongest(chances[buckets] * whole, offsets)
+            grams = _grams(data, offsets)
+            found = _strongest(chances[grams].max(1), offsets)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(1 / (1 + np.exp(-slope * _logit(found) - shift)))],
                 ["doc_id", "score"])
