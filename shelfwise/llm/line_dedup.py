@@ -11,18 +11,19 @@ lines the later one goes.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.set_links import (distinct_tokens, frequency_levels, members, node_bits,
-                                     token_buckets, verify)
-from shelfwise.llm.text import mix, shingle_hashes, slices, word_hashes, word_spans
-from shelfwise.session import ensure_checkpoint_dir
+from shelfwise.llm.set_links import (distinct_tokens, frequency_levels, may_be_member, members, similar_sets,
+                                     token_buckets)
+from shelfwise.llm.text import mix, shingle_hashes, slices, string_bytes, word_hashes, word_spans
+from shelfwise.session import ensure_checkpoint_dir, new_run_dir
 
 
 def _lines(batches, width):
-    """(rows, shingles, their offsets, document, number) of all lines of ``width`` words or more."""
+    """(rows, shingles, their offsets, document, number, text) of all lines of ``width`` words or more."""
     for rows, text, offsets in slices(batches):
         starts, ends, _ = word_spans(text, offsets)
         words = word_hashes(text, starts, ends)
@@ -37,7 +38,10 @@ def _lines(batches, width):
         take = np.repeat(keep, np.diff(bounds))
         size = np.diff(bounds)[keep]
         bounds = np.concatenate([[0], np.cumsum(size)])
-        yield rows, *shingle_hashes(words[take], bounds, width), document[keep], number[keep]
+        lines = pa.StringArray.from_buffers(
+            len(edges), pa.py_buffer(np.append(edges, len(text)).astype(np.int32)), pa.py_buffer(text))
+        yield (rows, *shingle_hashes(words[take], bounds, width), document[keep], number[keep],
+               lines.filter(pa.array(keep)))
 
 
 def line_nodes(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -47,6 +51,20 @@ def line_nodes(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(mix(words ^ np.uint64(0x2545F4914F6CDD1D)), offsets[:-1])).view(np.int64)
 
 
+def _similar_lines(percent: int, width: int):
+    """Of rows with ``a_text`` and ``b_text``, the ``b`` of those whose lines are similar."""
+    def sets(text, offsets):
+        starts, ends, bounds = word_spans(text, offsets)
+        return distinct_tokens(*shingle_hashes(word_hashes(text, starts, ends), bounds, width))
+
+    def compare(batches):
+        for pairs, *one in slices(batches, "a_text"):
+            alike = similar_sets(sets(*one), sets(*string_bytes(pairs.column("b_text"))), percent)
+            yield pa.RecordBatch.from_arrays([pairs.column("b").filter(pa.array(alike))], ["node"])
+
+    return compare
+
+
 def could_match(one: str, two: str, percent: int) -> Column:
     """Length and positional filter for two lines under a shared token.
 
@@ -67,7 +85,8 @@ def repeated_lines(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFr
     than ``width`` words are too common to tell anything and stay.
     Rows that repeat both id and text count as one document.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
     def tokens_of(batches):
@@ -78,7 +97,7 @@ def repeated_lines(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFr
 
     def describe(batches):
         seen: set[int] = set()  # copies within a task are indexed once
-        for rows, words, offsets, document, number in _lines(batches, width):
+        for rows, words, offsets, document, number, _ in _lines(batches, width):
             nodes = line_nodes(words, offsets)
             tokens, ends = distinct_tokens(words, offsets)
             level = levels[token_buckets(tokens)].astype(np.int64)
@@ -97,8 +116,10 @@ def repeated_lines(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFr
                 ["doc_id", "text_hash", "line", "node", "size", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = docs.mapInArrow(
-        describe, f"doc_id {kind}, text_hash long, line int, node long, size int, prefix array<long>").checkpoint()
+    schema = f"doc_id {kind}, text_hash long, line int, node long, size int, prefix array<long>"
+    folder = new_run_dir(spark, "lines")
+    docs.mapInArrow(describe, schema).write.parquet(folder)
+    lines = spark.read.schema(schema).parquet(folder)
     firsts = lines.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("first")).checkpoint()
 
     group = Window.partitionBy("token")
@@ -107,28 +128,26 @@ def repeated_lines(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFr
               .filter("_low < _high").drop("_low", "_high").distinct().join(firsts, "node")
               .select("token", F.struct("first", "node", "size", "place").alias("line"))).checkpoint()
 
-    wanted = members(shared.select("line.node"))
+    wanted = members(shared.select("line.node"), "node")
 
     def fetch(batches):
         seen: set[int] = set()
-        for _, words, offsets, *_ in _lines(batches, width):
+        for _, words, offsets, *_, lines in _lines(batches, width):
             nodes = line_nodes(words, offsets)
             new = np.array([bool(hit) and not (n in seen or seen.add(n))
-                            for n, hit in zip(nodes.tolist(), wanted[node_bits(nodes)], strict=True)], bool)
-            size = np.diff(offsets)
-            tokens, ends = distinct_tokens(words[np.repeat(new, size)], np.concatenate([[0], np.cumsum(size[new])]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes[new]), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
-                                                               pa.array(tokens.view(np.int64)))], ["node", "tokens"])
+                            for n, hit in zip(nodes.tolist(), may_be_member(wanted, nodes), strict=True)], bool)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[new]), lines.filter(pa.array(new))], ["node", "text"])
 
-    sets = (docs.select("text").mapInArrow(fetch, "node long, tokens array<long>")
-            .dropDuplicates(["node"]).checkpoint())
+    # Texts take less room than their tokens, which are soon made again.
+    texts = docs.select("text").mapInArrow(fetch, "node long, text string").dropDuplicates(["node"]).checkpoint()
 
     def later(pairs: DataFrame) -> DataFrame:
-        """Nodes ``b`` of (earlier, later) pairs that are similar."""
+        """Nodes of the later lines of similar (earlier, later) pairs."""
         pairs = (pairs.filter(could_match("earlier", "later", percent))
                  .select(F.col("earlier.node").alias("a"), F.col("later.node").alias("b")).distinct())
-        return verify(pairs, sets, percent).select(F.col("b").alias("node")).distinct()
+        one, two = (texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text")) for side in "ab")
+        return (pairs.join(one, "a").join(two, "b").select("b", "a_text", "b_text")
+                .mapInArrow(_similar_lines(percent, width), "node long").distinct())
 
     # Most copies are like the first line under a token; only the others are
     # compared with all earlier lines there.
@@ -151,11 +170,27 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 75, width: int = 5) ->
     All rows and columns stay; a column named ``removed_lines`` is replaced.  A
     text whose lines all go becomes empty, a null text stays null.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     found = repeated_lines(docs, percent, width).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.array_sort("lines").alias("_lines"))
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.array_sort("lines").alias("_lines")).checkpoint()
+    changed = members(found, "_hash")
+
+    @F.pandas_udf("boolean")
+    def may_change(text_hash: pd.Series) -> pd.Series:
+        return pd.Series(may_be_member(changed, text_hash.to_numpy(np.int64)))
+
+    order = [name for name in docs.columns if name != "removed_lines"]
+    docs = docs.select(*order, may_change(F.xxhash64("text")).alias("_may_change"))
+
+    def result(rows: DataFrame, text: Column, removed: Column) -> DataFrame:
+        return rows.select(*(text.alias("text") if name == "text" else F.col(name) for name in order),
+                           removed.alias("removed_lines"))
+
     match = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", i))
-    columns = [F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-               if name == "text" else F.col(name) for name in docs.columns if name != "removed_lines"]
-    return docs.join(found, match, "left").select(
-        *columns, F.coalesce("_lines", F.array().cast("array<int>")).alias("removed_lines"))
+    none = F.array().cast("array<int>")
+    # Texts that surely stay as they are need not be shuffled.
+    return result(docs.filter("not _may_change"), F.col("text"), none).unionByName(
+        result(docs.filter("_may_change").join(found, match, "left"),
+               F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+               F.coalesce("_lines", none)))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components, lowest_reached
-from shelfwise.llm.set_links import (distinct_tokens, frequency_levels, members, node_bits,
+from shelfwise.llm.set_links import (distinct_tokens, frequency_levels, may_be_member, members,
                                      set_nodes, token_buckets)
 from shelfwise.llm.text import mix, shingle_hashes, slices, word_hashes, word_spans
 from shelfwise.session import ensure_checkpoint_dir
@@ -197,13 +197,13 @@ def join_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
                .filter("_n > 1").drop("_n"))
     shared = signed.join(leaders, "signature").select("leader", "node").distinct().checkpoint()
 
-    wanted = members(shared)
+    wanted = members(shared, "node")
 
     def fetch(batches):
         seen: set[int] = set()
         for _, tokens, offsets in _shingle_sets(batches, width):
             nodes = set_nodes(tokens, offsets)
-            new = [i for i in np.flatnonzero(wanted[node_bits(nodes)])
+            new = [i for i in np.flatnonzero(may_be_member(wanted, nodes))
                    if not (int(nodes[i]) in seen or seen.add(int(nodes[i])))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes[new]), _lists([tokens[offsets[i]:offsets[i + 1]] for i in new])], ["node", "tokens"])

@@ -1,4 +1,4 @@
-"""Steps that the exact set-similarity joins share: token frequencies and verification.
+"""Steps that the exact set-similarity joins share: token frequencies, bit tables and verification.
 
 A set is an array of distinct 64-bit token hashes and has a node, a 64-bit hash
 of the whole set, so equal sets are one node.
@@ -7,8 +7,7 @@ of the whole set, so equal sets are one node.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.text import mix, summed
@@ -17,7 +16,8 @@ from shelfwise.llm.text import mix, summed
 # size for any corpus.  A bucket's count is never below that of a token in it.
 BUCKET_BITS = 20
 
-NODE_BITS = 23
+# A table of set members has this power of two of bits: 8 MB for any corpus.
+MEMBER_BITS = 26
 
 
 def token_buckets(tokens: np.ndarray) -> np.ndarray:
@@ -43,28 +43,23 @@ def distinct_tokens(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     return tokens[new], np.searchsorted(owner[new], np.arange(len(offsets)))
 
 
-def members(nodes: DataFrame) -> np.ndarray:
-    """A bit table of fixed size that marks the hashes in column ``node``.
+def members(hashes: DataFrame, column: str) -> np.ndarray:
+    """A bit table of fixed size that marks the well-spread 64-bit hashes of a column.
 
-    It tells a task which sets cannot take part in a join; others may pass too.
+    It tells a task which rows cannot take part in a join; others may pass too.
     """
-    def count(batches):
-        bits = np.zeros(1 << NODE_BITS, np.int64)
-        for batch in batches:
-            bits[node_bits(batch.column(0).to_numpy())] = 1
-        return np.packbits(bits.astype(bool)).view(np.int64)
-
-    def one(batches):
-        yield pa.RecordBatch.from_arrays([pa.array([count(batches).tobytes()], pa.binary())], ["bits"])
+    place = F.shiftrightunsigned(column, 64 - MEMBER_BITS)
+    words = (hashes.select((place / 64).cast("int").alias("word"), (place % 64).cast("int").alias("bit"))
+             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))).toArrow()
+    table = np.zeros(1 << MEMBER_BITS - 6, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table
 
-    packed = (nodes.select("node").mapInArrow(one, "bits binary").rdd
-              .map(lambda row: np.frombuffer(bytes(row.bits), np.int64))
-              .treeAggregate(np.zeros(1 << NODE_BITS - 6, np.int64), np.bitwise_or, np.bitwise_or))
-    return np.unpackbits(packed.view(np.uint8)).view(bool)
 
-
-def node_bits(nodes: np.ndarray) -> np.ndarray:
-    return (mix(nodes.view(np.uint64)) >> np.uint64(64 - NODE_BITS)).astype(np.int64)
+def may_be_member(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is marked."""
+    place = hashes.view(np.uint64) >> np.uint64(64 - MEMBER_BITS)
+    return (table.view(np.uint64)[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)) > 0
 
 
 def frequency_levels(df: DataFrame, tokens_of, floor: int = 32) -> np.ndarray:
@@ -85,21 +80,16 @@ def frequency_levels(df: DataFrame, tokens_of, floor: int = 32) -> np.ndarray:
     return np.where(counts < limit, 0, 1 + np.log2(np.maximum(counts, 1) / limit)).astype(np.uint8)
 
 
-def similar(a: Column, b: Column, percent: int) -> Column:
-    """Whether two token arrays reach this Jaccard similarity, in whole numbers."""
-    common = F.size(F.array_intersect(a, b))
-    return 100 * common >= percent * (F.size(a) + F.size(b) - common)
-
+def similar_sets(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """Whether the sets at each place of two lists reach this Jaccard similarity, in whole numbers.
 
-def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those ``a, b`` of ``pairs`` whose sets (``node, tokens``) are similar enough.
-
-    Sizes are compared first, so that tokens travel for pairs of like size only.
+    A list is all its distinct tokens and their offsets.
     """
-    sizes = sets.select("node", F.size("tokens").alias("size"))
-    one, two = (sets.select(F.col("node").alias(side), F.col("tokens").alias(f"{side}_tokens")) for side in "ab")
-    size_a, size_b = (sizes.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size")) for side in "ab")
-    alike = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
-    return (pairs.join(size_a, "a").join(size_b, "b").filter(alike).select("a", "b")
-            .join(one, "a").join(two, "b")
-            .filter(similar(F.col("a_tokens"), F.col("b_tokens"), percent)).select("a", "b"))
+    sizes = [np.diff(offsets) for _, offsets in (one, two)]
+    owner = np.concatenate([np.repeat(np.arange(len(size)), size) for size in sizes])
+    tokens = np.concatenate([one[0], two[0]])
+    order = np.lexsort((tokens, owner))
+    tokens, owner = tokens[order], owner[order]
+    again = (tokens[1:] == tokens[:-1]) & (owner[1:] == owner[:-1])
+    common = np.bincount(owner[1:][again], minlength=len(sizes[0]))
+    return 100 * common >= percent * (sizes[0] + sizes[1] - common)
