@@ -34,6 +34,9 @@ LEAST_COMBINED = 32
 # Further rare tokens in a prefix, for each token that a similar set may miss.
 EXTRA = 1.0
 
+# Bytes of a token's hash that travel with a set to be compared.
+TOKEN_BYTES = 5
+
 # Documents under one leader are compared in blocks of about this many.
 BLOCK_ROWS = 1024
 
@@ -106,6 +109,18 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
 
+def pack_tokens(arrays: list[np.ndarray]) -> pa.Array:
+    """The first five bytes of each token, for comparing sets: enough to tell the tokens of two sets apart."""
+    packed = [a.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes() for a in arrays]
+    return pa.array(packed, pa.binary())
+
+
+def unpack_tokens(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // TOKEN_BYTES, 8), np.uint8)
+    wide[:, 8 - TOKEN_BYTES:] = np.frombuffer(packed, np.uint8).reshape(-1, TOKEN_BYTES)
+    return wide.view(">u8")[:, 0].astype(np.uint64)
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of similar sets, by counting common tokens with matrix products."""
     size = np.array([len(tokens) for tokens in sets])
@@ -129,7 +144,7 @@ def _link_leaders(percent: int):
         found = []
         for _, family in rows.groupby(["leader", "one", "two"], sort=False):
             nodes = family["node"].to_numpy()
-            low = lowest_reached(*link_sets(family["tokens"].tolist(), percent), len(nodes))
+            low = lowest_reached(*link_sets([unpack_tokens(tokens) for tokens in family["tokens"]], percent), len(nodes))
             far = low != np.arange(len(nodes))
             found.append(pd.DataFrame({"a": nodes[far], "b": nodes[low[far]]}))
         return pd.concat(found)
@@ -206,9 +221,9 @@ def join_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
             new = [i for i in np.flatnonzero(may_be_member(wanted, nodes))
                    if not (int(nodes[i]) in seen or seen.add(int(nodes[i])))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes[new]), _lists([tokens[offsets[i]:offsets[i + 1]] for i in new])], ["node", "tokens"])
+                [pa.array(nodes[new]), pack_tokens([tokens[offsets[i]:offsets[i + 1]] for i in new])], ["node", "tokens"])
 
-    sets = docs.select("text").mapInArrow(fetch, "node long, tokens array<long>").dropDuplicates(["node"])
+    sets = docs.select("text").mapInArrow(fetch, "node long, tokens binary").dropDuplicates(["node"])
     blocks = shared.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("_blocks"))
     block = F.pmod(F.hash("node"), "_blocks")
     partners = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda other: F.struct(
