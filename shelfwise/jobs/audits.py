@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.jobs.purchasing import SUPPLIER_TOTALS, plan_and_lines
-from shelfwise.jobs.sql_blocks import ORDER_LINES, PLAN_CTES, PURCHASE_LINES, STRICT_SNAPSHOT_DATE
+from shelfwise.jobs.sql_blocks import (ORDER_LINES, PLAN_CTES, PURCHASE_LINES, STRICT_AS_OF_DATE,
+                                       STRICT_SNAPSHOT_DATE)
+from shelfwise.operators import demand
 from shelfwise.operators import orders as order_ops
 from shelfwise.operators import purchasing
 from shelfwise.operators import sales as sales_ops
@@ -141,3 +143,59 @@ SELECT business_date, sku, current_stock, avg_daily_sales,
        CASE WHEN avg_daily_sales > 0 THEN CAST(current_stock AS DOUBLE) / avg_daily_sales END
          AS days_of_cover
 FROM windowed WHERE current_stock IS NOT NULL"""
+
+
+
+def safety_stock_by_warehouse_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The reorder plan of the warehouse network under two safety-stock policies."""
+    t = Tables(spark, root)
+    inputs = demand.demand_inputs(
+        sales_ops.sales_quantity_by_sku(order_ops.flatten_orders(t.pos_orders)),
+        stock_ops.stock_quantity_by_sku(t.network_stock),
+        checked_broadcast(t.products.select(*demand.PRODUCT_PLAN_COLUMNS)))
+    return demand.compare_safety_policies(inputs, t.network_safety_stocks)
+
+
+SAFETY_POLICIES_SQL = f"""
+WITH {PLAN_CTES.replace("FROM stock_snapshots", "FROM network_stock")},
+summed AS (SELECT sku, sum(safety_stock_qty) AS qty FROM network_safety_stocks GROUP BY sku),
+both_policies AS (
+  SELECT i.*, CAST(coalesce(w.qty, 50) AS BIGINT) AS warehouse_safety_stock,
+         greatest(daily_demand - current_stock + safety_stock_qty, 0) AS master_net,
+         greatest(daily_demand - current_stock + coalesce(w.qty, 50), 0) AS warehouse_net
+  FROM plan_inputs i LEFT JOIN summed w ON w.sku = i.sku
+),
+quantities AS (
+  SELECT *, CAST((master_net + 5) // 10 * 10 AS BIGINT) AS master_qty,
+         CAST((warehouse_net + 5) // 10 * 10 AS BIGINT) AS warehouse_qty
+  FROM both_policies
+)
+SELECT business_date, sku, daily_demand, current_stock, CAST(safety_stock_qty AS BIGINT) AS master_safety_stock,
+       warehouse_safety_stock, master_qty AS master_order_qty, warehouse_qty AS warehouse_order_qty,
+       CAST(master_qty * unit_price AS DECIMAL(38,2)) AS master_order_value,
+       CAST(warehouse_qty * unit_price AS DECIMAL(38,2)) AS warehouse_order_value
+FROM quantities WHERE master_qty > 0 OR warehouse_qty > 0"""
+
+
+def delivery_delay_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase-order lines still open after their supplier's lead time."""
+    t = Tables(spark, root)
+    return purchasing.delivery_delay_alerts(t.open_orders, checked_broadcast(t.suppliers))
+
+
+DELIVERY_DELAYS_SQL = f"""
+WITH days AS (
+  SELECT {STRICT_AS_OF_DATE} AS as_of_date, po_line_id, sku, supplier_id, max(open_qty) AS open_qty
+  FROM open_orders GROUP BY ALL
+),
+first_days AS (
+  SELECT po_line_id, sku, supplier_id, min(as_of_date) AS ordered_on FROM days GROUP BY ALL
+),
+due AS (
+  SELECT f.*, CAST(ordered_on + coalesce(s.lead_time_days, 2) AS DATE) AS due_date
+  FROM first_days f LEFT JOIN suppliers s ON s.supplier_id = f.supplier_id
+)
+SELECT d.as_of_date, d.po_line_id, d.sku, d.supplier_id, d.open_qty, u.ordered_on, u.due_date,
+       CAST(d.as_of_date - u.due_date AS INTEGER) AS days_late
+FROM days d JOIN due u ON u.po_line_id = d.po_line_id AND u.sku = d.sku AND u.supplier_id = d.supplier_id
+WHERE d.as_of_date > u.due_date AND (d.open_qty IS NULL OR d.open_qty > 0)"""

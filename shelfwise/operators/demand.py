@@ -172,3 +172,32 @@ def plan_summary(plan: DataFrame) -> DataFrame:
                  F.sum("final_order_qty").cast("long").alias("total_quantity"),
                  F.sum("order_value").cast("decimal(38,2)").alias("total_value"),
                  F.countDistinct("supplier_id").alias("suppliers")))
+
+
+def compare_safety_policies(inputs: DataFrame, safety_stocks: DataFrame,
+                            policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """What the plan orders with the product master's safety stock and with
+    the warehouses' own safety stocks, summed per SKU.
+
+    Rows that neither policy orders are left out.  A SKU without any
+    warehouse policy takes the default; a sum of 0 stays 0.
+    """
+    summed = (safety_stocks.groupBy("sku")
+              .agg(F.sum("safety_stock_qty").alias("warehouse_safety_stock")))
+
+    def order_qty(safety: str) -> F.Column:
+        need = F.greatest(F.col("daily_demand") - F.col("current_stock") + F.col(safety), F.lit(0))
+        return F.greatest(round_half_up_to(need, policy.rounding_multiple), F.lit(0)).cast("long")
+
+    return (inputs.withColumn("master_safety_stock", F.col("safety_stock_qty").cast("long"))
+            .join(summed, "sku", "left")
+            .withColumn("warehouse_safety_stock", F.coalesce(
+                "warehouse_safety_stock", F.lit(policy.default_safety_stock)).cast("long"))
+            .withColumn("master_order_qty", order_qty("master_safety_stock"))
+            .withColumn("warehouse_order_qty", order_qty("warehouse_safety_stock"))
+            .where((F.col("master_order_qty") > 0) | (F.col("warehouse_order_qty") > 0))
+            .select("business_date", "sku", "daily_demand", "current_stock",
+                    "master_safety_stock", "warehouse_safety_stock",
+                    "master_order_qty", "warehouse_order_qty",
+                    _value("master_order_qty").alias("master_order_value"),
+                    _value("warehouse_order_qty").alias("warehouse_order_value")))

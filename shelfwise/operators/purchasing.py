@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.dates import strict_date
 from shelfwise.policy import DEFAULT_POLICY, Policy
 
 LINE_COLUMNS = [
@@ -185,3 +186,26 @@ def below_minimum_order_value(totals: DataFrame, suppliers: DataFrame) -> DataFr
                     F.col("min_order_value").cast("decimal(10,2)").alias("min_order_value"),
                     (F.col("min_order_value") - F.col("total_value")).cast("decimal(38,2)")
                     .alias("shortfall")))
+
+
+def delivery_delay_alerts(open_orders: DataFrame, suppliers: DataFrame,
+                          default_lead_days: int = 2) -> DataFrame:
+    """Purchase-order lines still open after their supplier's lead time.
+
+    A line counts as ordered on the first day it appears.  Each later day on
+    which it is still open past the due date gives one row; repeated input
+    rows change nothing.  Suppliers missing from the master take
+    ``default_lead_days``.
+    """
+    line = ["po_line_id", "sku", "supplier_id"]
+    days = (open_orders.select(strict_date("as_of_date").alias("as_of_date"), *line, "open_qty")
+            .where(F.col("as_of_date").isNotNull())
+            .groupBy("as_of_date", *line).agg(F.max("open_qty").alias("open_qty"))
+            .withColumn("ordered_on", F.min("as_of_date").over(Window.partitionBy(*line))))
+    due = F.date_add("ordered_on", F.coalesce("lead_time_days", F.lit(default_lead_days)))
+    return (days.join(suppliers.select("supplier_id", "lead_time_days"), "supplier_id", "left")
+            .withColumn("due_date", due)
+            .where((F.col("as_of_date") > F.col("due_date"))
+                   & (F.col("open_qty").isNull() | (F.col("open_qty") > 0)))
+            .select("as_of_date", *line, "open_qty", "ordered_on", "due_date",
+                    F.datediff("as_of_date", "due_date").alias("days_late")))

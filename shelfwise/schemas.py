@@ -99,6 +99,8 @@ TABLES = {
     "safety_stocks": SAFETY_STOCKS,
     "open_orders": OPEN_ORDERS,
     "product_feed": PRODUCT_FEED,
+    "network_stock": STOCK_SNAPSHOTS,
+    "network_safety_stocks": SAFETY_STOCKS,
 }
 
 # Declared column defaults of the master store (absent columns get these).

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["pos_orders", "stock_snapshots", "products", "suppliers", "warehouses",
-          "safety_stocks", "open_orders", "product_feed", "network_warehouses"]
+          "safety_stocks", "open_orders", "product_feed", "network_warehouses",
+          "network_stock", "network_safety_stocks"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -12,6 +12,8 @@ CASES = [
     (audits.sku_key_audit, audits.SKU_KEY_AUDIT_SQL),
     (audits.store_sales_daily, audits.STORE_SALES_SQL),
     (audits.stock_days_of_cover, audits.DAYS_OF_COVER_SQL),
+    (audits.safety_stock_by_warehouse_plan, audits.SAFETY_POLICIES_SQL),
+    (audits.delivery_delay_alerts, audits.DELIVERY_DELAYS_SQL),
 ]
 
 
