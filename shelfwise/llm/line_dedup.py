@@ -28,12 +28,13 @@ def _lines(batches, width):
         starts, ends, _ = word_spans(text, offsets)
         words = word_hashes(text, starts, ends)
         breaks = np.flatnonzero(text == 10)
-        edges = np.sort(np.concatenate([offsets[:-1], breaks + 1]), kind="stable")
-        document = np.searchsorted(offsets, edges, "right") - 1
-        # A break that ends a text begins an empty line, which has no words.
+        # One line begins with each text, one after each break, also at the end of a text.
+        edges = np.concatenate([offsets[:-1], breaks + 1])
+        document = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, "right") - 1])
+        order = np.lexsort((edges, document))
+        edges, document = edges[order], document[order]
+        number = np.arange(len(edges)) - np.searchsorted(document, document, "left")
         bounds = np.searchsorted(starts, np.append(edges, len(text)))
-        first = np.searchsorted(edges, offsets[:-1], "left")
-        number = np.arange(len(edges)) - first[np.minimum(document, len(first) - 1)]
         keep = np.diff(bounds) >= width
         take = np.repeat(keep, np.diff(bounds))
         size = np.diff(bounds)[keep]

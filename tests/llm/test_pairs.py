@@ -94,6 +94,15 @@ def test_later_lines_go_as_by_comparing_all_pairs(spark):
         assert got[i].text == (text and "\n".join(x for n, x in enumerate(text.split("\n")) if n not in gone))
 
 
+def test_lines_are_numbered_within_their_own_text(spark):
+    line = "one two three four five six"
+    texts = [line, "", f"{line}\nseven eight nine ten eleven", None, f"{line}\nkept one two three four\n",
+             f"{line}\nkept five six seven eight", "\n\n", f"kept nine ten eleven twelve\n{line}"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.removed_lines for r in line_dedup.remove_repeated_lines(frame).collect()}
+    assert got == {0: [], 1: [], 2: [0], 3: [], 4: [0], 5: [0], 6: [], 7: [1]}
+
+
 def test_joins_of_empty_tables_are_empty(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.join_documents(empty).count() == 0
