@@ -5,7 +5,8 @@ rare to frequent, and a line is indexed under its first ones only (the prefix):
 a line that is similar enough must share one of them.  Of the lines under one
 token, those pairs remain whose sizes are near enough and whose tokens after the
 shared one could still suffice.  They are verified by their Jaccard similarity, and of two similar
-lines the later one goes.
+lines the later one goes.  A line of fewer words is similar only to lines of the same words, which
+are found by the hash of the whole line.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from shelfwise.session import ensure_checkpoint_dir, new_run_dir
 
 
 def _lines(batches, width):
-    """(rows, shingles, their offsets, document, number, text) of all lines of ``width`` words or more."""
+    """(rows, shingles, their offsets, document, number, words, text) of all lines with words."""
     for rows, text, offsets in slices(batches):
         starts, ends, _ = word_spans(text, offsets)
         words = word_hashes(text, starts, ends)
@@ -35,13 +36,12 @@ def _lines(batches, width):
         edges, document = edges[order], document[order]
         number = np.arange(len(edges)) - np.searchsorted(document, document, "left")
         bounds = np.searchsorted(starts, np.append(edges, len(text)))
-        keep = np.diff(bounds) >= width
-        take = np.repeat(keep, np.diff(bounds))
-        size = np.diff(bounds)[keep]
-        bounds = np.concatenate([[0], np.cumsum(size)])
+        count = np.diff(bounds)
+        keep = count > 0
         lines = pa.StringArray.from_buffers(
             len(edges), pa.py_buffer(np.append(edges, len(text)).astype(np.int32)), pa.py_buffer(text))
-        yield (rows, *shingle_hashes(words[take], bounds, width), document[keep], number[keep],
+        shingles, bounds = shingle_hashes(words, bounds, width)
+        yield (rows, shingles, np.append(bounds[:-1][keep], len(shingles)), document[keep], number[keep], count[keep],
                lines.filter(pa.array(keep)))
 
 
@@ -82,8 +82,9 @@ def repeated_lines(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFr
     """Find the lines to remove: ``doc_id, text_hash, lines`` (numbers from 0).
 
     A line goes if an earlier line, in the order of doc_id, text hash and line
-    number, has a Jaccard similarity of ``percent`` or more.  Lines of fewer
-    than ``width`` words are too common to tell anything and stay.
+    number, has a Jaccard similarity of ``percent`` or more.  A line of fewer
+    than ``width`` words goes if an earlier one has the same words.  Lines
+    without words stay.
     Rows that repeat both id and text count as one document.
     """
     spark = docs.sparkSession
@@ -98,14 +99,15 @@ def repeated_lines(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFr
 
     def describe(batches):
         seen: set[int] = set()  # copies within a task are indexed once
-        for rows, words, offsets, document, number, _ in _lines(batches, width):
+        for rows, words, offsets, document, number, count, _ in _lines(batches, width):
             nodes = line_nodes(words, offsets)
             tokens, ends = distinct_tokens(words, offsets)
             level = levels[token_buckets(tokens)].astype(np.int64)
             line = np.repeat(np.arange(len(nodes)), np.diff(ends))
             tokens = tokens[np.argsort(line << 8 | level, kind="stable")]
             size = np.diff(ends)
-            new = np.array([not (n in seen or seen.add(n)) for n in nodes.tolist()], bool)
+            new = count >= width  # equal nodes are all that shorter lines can match
+            new[new] = [not (n in seen or seen.add(n)) for n in nodes[new].tolist()]
             prefix = np.where(new, size - -(-percent * size // 100) + 1, 0)
             inside = np.arange(len(tokens)) - ends[:-1][line] < prefix[line]
             lists = pa.ListArray.from_arrays(

@@ -114,11 +114,12 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int = 5,
         total = total * _ODD + padded[k:k + len(words)]
     place = np.arange(len(words)) - np.repeat(bounds[:-1], counts)
     total = total[place < np.repeat(grams, counts)]
-    for i in np.flatnonzero((counts > 0) & (counts < width)):
-        whole = counts[i:i + 1].astype(np.uint64)
-        for word in words[bounds[i]:bounds[i + 1]]:
-            whole = whole * _ODD + word
-        total[out[i]] = whole[0]
+    short = np.flatnonzero((counts > 0) & (counts < width))
+    whole = counts[short].astype(np.uint64)
+    for k in range(width - 1):
+        more = counts[short] > k
+        whole[more] = whole[more] * _ODD + words[bounds[short[more]] + k]
+    total[out[short]] = whole
     return mix(total), out
 
 

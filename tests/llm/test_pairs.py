@@ -79,7 +79,7 @@ def test_combined_signatures_meet_for_every_similar_pair(size):
 def test_later_lines_go_as_by_comparing_all_pairs(spark):
     docs = made_up_documents()
     lines = [(i, n, shingles(line)) for i, text in docs for n, line in enumerate((text or "").split("\n"))
-             if len(line.split()) >= 5]
+             if line.split()]
     want = {}
     for k, (i, n, tokens) in enumerate(lines):
         if any(similar(tokens, other) for *_, other in lines[:k]):
@@ -103,6 +103,13 @@ def test_lines_are_numbered_within_their_own_text(spark):
     assert got == {0: [], 1: [], 2: [0], 3: [], 4: [0], 5: [0], 6: [], 7: [1]}
 
 
+def test_repeats_of_short_lines_go(spark):
+    texts = ["one\n\ntwo words\none two three four", "ONE\n\nwords two\none two three", "two  words\none two three four five\none"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.removed_lines for r in line_dedup.remove_repeated_lines(frame).collect()}
+    assert got == {0: [], 1: [0], 2: [0, 2]}
+
+
 def test_joins_of_empty_tables_are_empty(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.join_documents(empty).count() == 0
