@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.text import marked, slices, summed
+from shelfwise.llm.text import marked, slices, summed, word_spans
 
 # Buckets for each of the two kinds of grams, and of both with one that stays empty.
 BUCKETS = 1 << 19
@@ -33,6 +33,7 @@ READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b
             "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
 
 _LETTERS = b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_APART = bytes(b for b in range(256) if b not in _LETTERS + "".join(READINGS).encode())
 _PLAIN = bytes(b + 32 if ord("A") <= b <= ord("Z") else
                b if b >= 128 or ord("a") <= b <= ord("z") else 32 for b in range(256))
 _CLASS = bytes(_PLAIN[b] - 96 if _PLAIN[b] in _LETTERS else 0 for b in range(256))
@@ -91,37 +92,30 @@ def restore(word: str, model: np.ndarray) -> str:
 def disguised_words(text: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str]]:
     """Spellings that may hide a word: (number of the text, word in small letters).
 
-    Those are words in which a symbol of READINGS stands before a letter, words
-    with three equal letters in a row, and three or more single letters with
-    single separators between them.
+    Those are words with both a letter and a symbol of READINGS, words with
+    three equal letters in a row, and three or more single letters with single
+    separators between them.
     """
-    n = len(text)
     letter = marked(text, _LETTERS)
-    symbol = marked(text, "".join(READINGS).encode())
     lower = np.frombuffer(text.tobytes().translate(_PLAIN), np.uint8)
-    hints = np.zeros(n, bool)
-    hints[:-1] |= symbol[:-1] & letter[1:]
-    hints[:-2] |= letter[:-2] & (lower[:-2] == lower[1:-1]) & (lower[1:-1] == lower[2:])
-    part = letter | symbol
-    found = []
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], part, [False]]).astype(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate([[0], np.cumsum(hints)])
-    some = (sums[ends] > sums[starts]) & (ends - starts <= 40) & (ends - starts >= 3)
-    letters = np.concatenate([[0], np.cumsum(letter)])
-    some &= 2 * (letters[ends] - letters[starts]) >= ends - starts
-    text_of = np.searchsorted(offsets, starts[some], "right") - 1
-    found += [(t, text[a:b].tobytes().decode("ascii").lower())
-              for t, a, b in zip(text_of, starts[some], ends[some], strict=True) if b <= offsets[t + 1]]
+    thrice = np.zeros(len(text), bool)
+    thrice[:-2] = letter[:-2] & (lower[:-2] == lower[1:-1]) & (lower[1:-1] == lower[2:])
+    starts, ends, bounds = word_spans(text, offsets, _APART)
+    text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
+    letters, repeats = (np.concatenate([[0], np.cumsum(kind)]) for kind in (letter, thrice))
+    own = letters[ends] - letters[starts]
+    some = (own > 0) & (own < ends - starts) | (repeats[np.maximum(ends - 2, starts)] > repeats[starts])
+    some &= ends - starts <= 40
+    found = [(t, text[a:b].tobytes().decode("ascii").lower())
+             for t, a, b in zip(text_of[some], starts[some], ends[some], strict=True)]
     single = (ends - starts == 1)
     near = np.zeros(len(starts), bool)
-    near[1:] = single[1:] & single[:-1] & (starts[1:] - ends[:-1] == 1)
+    near[1:] = single[1:] & single[:-1] & (starts[1:] - ends[:-1] == 1) & (text_of[1:] == text_of[:-1])
     runs = np.flatnonzero(np.diff(np.concatenate([[False], near, [False]]).astype(np.int8)))
     for first, last in zip(runs[::2] - 1, runs[1::2], strict=True):
-        t = int(np.searchsorted(offsets, starts[first], "right")) - 1
         places = starts[first:last]
-        if 3 <= len(places) <= 40 and places[-1] < offsets[t + 1]:
-            found.append((t, text[places].tobytes().decode("ascii").lower()))
+        if 3 <= len(places) <= 40:
+            found.append((text_of[first], text[places].tobytes().decode("ascii").lower()))
     return found
 
 

@@ -96,18 +96,19 @@ def test_poor_documents_score_below_good_ones(spark):
 
 
 def test_disguised_words_are_restored_and_scored(spark):
-    # Made up: "florpo" and "grumble" stand for abusive words.
+    # Made up: "florpo", "grumble" and "zibs" stand for abusive words.
     rng = random.Random(6)
     rows = []
     for i in range(600):
         text = words(rng, ["ka", "lo", "mir", "ten", "su"], 30)
-        rows.append((i, f"{text} {rng.choice(['florpo', 'grumble'])} {text[:20]}" if i % 3 == 0 else text, int(i % 3 == 0)))
+        rows.append((i, f"{text} {rng.choice(['florpo', 'grumble', 'zibs'])} {text[:20]}" if i % 3 == 0 else text, int(i % 3 == 0)))
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit(frame, frame.select("doc_id", "toxic"))
     clean = words(rng, ["ka", "lo", "mir", "ten", "su"], 30)
-    hidden = ["florpo", "fl0rp0", "f l o r p o", "flooorpo", "grumb1e", ""]
+    hidden = ["florpo", "fl0rp0", "f l o r p o", "flooorpo", "grumb1e", "9rum813", "- zib5 -", ""]
     tests = spark.createDataFrame([(i, f"{clean} {word} {clean}") for i, word in enumerate(hidden)] + [(50, None), (51, "")],
                                   "doc_id long, text string")
     got = {r.doc_id: r.score for r in toxicity.score(tests, model).collect()}
-    assert all(got[i] >= 0.3 for i in range(5)), got
-    assert all(got[i] < 0.3 for i in (5, 50, 51)), got
+    last = len(hidden) - 1
+    assert all(got[i] >= 0.3 for i in range(last)), got
+    assert all(got[i] < 0.3 for i in (last, 50, 51)), got
