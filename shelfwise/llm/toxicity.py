@@ -56,10 +56,11 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(2, keepdims=True))
 
 
-def restore(word: str, model: np.ndarray) -> str:
+def restore(word: str, model: list[list[list[float]]]) -> str:
     """The likeliest plain word behind a disguised one (letters and keys of READINGS only).
 
-    A run of three or more equal characters stands for one or two letters.
+    A run of three or more equal characters stands for one or two letters.  Each
+    path points back to the one it continues, so the work grows with the length.
     """
     steps: list[list[str]] = []
     at = 0
@@ -73,20 +74,25 @@ def restore(word: str, model: np.ndarray) -> str:
         else:
             steps += [list(letters)] * (run - at)
         at = run
-    paths = {(0, 0): (0.0, "")}
+    paths: dict = {(0, 0): (0.0, None)}
     for options in [*steps, ["`"]]:  # the character before a: place 0, the end of the word
         found: dict = {}
-        for (first, second), (chance, text) in paths.items():
+        for (first, second), (chance, before) in paths.items():
             for option in options:
                 a, b, total = first, second, chance
                 for letter in option:
                     c = ord(letter) - 96
-                    total += model[a, b, c]
+                    total += model[a][b][c]
                     a, b = b, c
                 if (a, b) not in found or total > found[a, b][0]:
-                    found[a, b] = (total, text + option)
+                    found[a, b] = (total, (before, option))
         paths = found
-    return max(paths.values())[1][:-1]
+    _, (path, _) = max(paths.values(), key=lambda found: found[0])
+    plain = []
+    while path:
+        path, option = path
+        plain.append(option)
+    return "".join(reversed(plain))
 
 
 def disguised_words(text: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str]]:
@@ -105,7 +111,6 @@ def disguised_words(text: np.ndarray, offsets: np.ndarray) -> list[tuple[int, st
     letters, repeats = (np.concatenate([[0], np.cumsum(kind)]) for kind in (letter, thrice))
     own = letters[ends] - letters[starts]
     some = (own > 0) & (own < ends - starts) | (repeats[np.maximum(ends - 2, starts)] > repeats[starts])
-    some &= ends - starts <= 40
     found = [(t, text[a:b].tobytes().decode("ascii").lower())
              for t, a, b in zip(text_of[some], starts[some], ends[some], strict=True)]
     single = (ends - starts == 1)
@@ -114,7 +119,7 @@ def disguised_words(text: np.ndarray, offsets: np.ndarray) -> list[tuple[int, st
     runs = np.flatnonzero(np.diff(np.concatenate([[False], near, [False]]).astype(np.int8)))
     for first, last in zip(runs[::2] - 1, runs[1::2], strict=True):
         places = starts[first:last]
-        if 3 <= len(places) <= 40:
+        if len(places) >= 3:
             found.append((text_of[first], text[places].tobytes().decode("ascii").lower()))
     return found
 
@@ -152,13 +157,17 @@ def _with_restored(data, offsets, characters, remembered):
     found = disguised_words(data, offsets)
     if not found:
         return data, offsets
+    model = characters.tolist()
     extra: dict[int, list[str]] = {}
     for text, word in found:
-        if word not in remembered:
+        plain = remembered.get(word)
+        if plain is None:
+            plain = restore(word, model)
             if len(remembered) > 100_000:
                 remembered.clear()
-            remembered[word] = restore(word, characters)
-        extra.setdefault(int(text), []).append(remembered[word])
+            if len(word) <= 40:  # longer ones seldom come again
+                remembered[word] = plain
+        extra.setdefault(int(text), []).append(plain)
     parts = []
     for i in range(len(offsets) - 1):
         parts.append(data[offsets[i]:offsets[i + 1]].tobytes()

@@ -105,7 +105,8 @@ def test_disguised_words_are_restored_and_scored(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit(frame, frame.select("doc_id", "toxic"))
     clean = words(rng, ["ka", "lo", "mir", "ten", "su"], 30)
-    hidden = ["florpo", "fl0rp0", "f l o r p o", "flooorpo", "grumb1e", "9rum813", "- zib5 -", ""]
+    hidden = ["florpo", "fl0rp0", "f l o r p o", "flooorpo", "grumb1e", "9rum813", "- zib5 -",
+              f"- z{'i' * 60}bs -", " ".join("katensulomir" * 3 + "grumble" + "sumirkaten"), ""]
     tests = spark.createDataFrame([(i, f"{clean} {word} {clean}") for i, word in enumerate(hidden)] + [(50, None), (51, "")],
                                   "doc_id long, text string")
     got = {r.doc_id: r.score for r in toxicity.score(tests, model).collect()}
