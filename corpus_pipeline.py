@@ -38,10 +38,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share most of their shingles keep the one with the smallest id."""
-    groups = ngram_join.join_documents(docs)
-    later = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """Of documents that share most of their shingles keep the one with the smallest id, then text hash.
+
+    A missing id comes last.  Rows that repeat both id and text are one
+    document.  Texts without words all stay.
+    """
+    rows = (ngram_join.document_groups(docs).filter(F.col("group").isNotNull())
+            .groupBy("group", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+            .withColumn("key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")))
+    firsts = rows.groupBy("group").agg(F.min("key").alias("first"))
+    # Rows not listed here are the only ones to keep of their group.
+    listed = (rows.join(firsts, "group")
+              .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "copies",
+                      F.col("key").eqNullSafe(F.col("first")).alias("_first"))
+              .filter("not _first or copies > 1").checkpoint())
+    match = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    kept = docs.join(listed, match, "left_anti")
+    repeated = listed.filter("_first")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(docs.join(repeated, match, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

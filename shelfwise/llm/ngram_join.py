@@ -152,13 +152,12 @@ def _link_leaders(percent: int):
     return link
 
 
-def join_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+def document_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
-    Returns ``doc_id, n_shingles, component_id`` for each row of ``docs``: the
-    size of its set and the smallest ``doc_id`` that links reach.  A text
-    without words, or null, has an empty set and is its own component; so is a
-    row without an id.
+    Returns ``doc_id, text_hash, n_shingles, group`` for each row of ``docs``,
+    whether its id is unique or not: the size of its set and a number that all
+    rows reached by links share.  A text without words, or null, has no group.
 
     The documents of one signature gather under a leader, the one with the fewest
     rare tokens, which is the least edited of a group of copies.  Those under one
@@ -166,7 +165,7 @@ def join_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     their links leaves the task.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
     def tokens_of(batches):
         for _, tokens, _ in _shingle_sets(batches, width):
@@ -179,9 +178,9 @@ def join_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
             _, combined, least = _signatures(tokens, offsets, levels, percent)
             rare = np.diff(np.concatenate([[0], np.cumsum(levels[token_buckets(tokens)] == 0)])[offsets])
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(np.diff(offsets)), pa.array(set_nodes(tokens, offsets)),
+                [rows.column("doc_id"), rows.column("text_hash"), pa.array(np.diff(offsets)), pa.array(set_nodes(tokens, offsets)),
                  pa.array(rare), pa.array(least, pa.int64()), _lists(combined)],
-                ["doc_id", "n_shingles", "node", "rare", "least", "combined"])
+                ["doc_id", "text_hash", "n_shingles", "node", "rare", "least", "combined"])
 
     def sign(batches):
         seen: set[int] = set()  # copies within a task need no further rows
@@ -196,10 +195,11 @@ def join_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = docs.mapInArrow(
-        describe, f"doc_id {kind}, n_shingles long, node long, rare long, least long, combined array<long>").checkpoint()
+        describe, f"doc_id {kind}, text_hash long, n_shingles long, node long, rare long, least long, "
+                  "combined array<long>").checkpoint()
     group = Window.partitionBy("signature")
     # A rare token has few documents, so its group may be held together.
-    rare = (docs.mapInArrow(sign, "signature long, node long")
+    rare = (docs.select("text").mapInArrow(sign, "signature long, node long")
             .withColumns({"_low": F.min("node").over(group), "_high": F.max("node").over(group)})
             .filter("_low < _high").select("signature", "node").distinct().checkpoint())
     facts = described.select("node", "rare", "least").distinct()
@@ -234,10 +234,18 @@ def join_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     links = (families.groupBy(F.pmod(F.hash("leader", "one", "two"), F.lit(calls)).alias("call"))
              .applyInPandas(_link_leaders(percent), "a long, b long"))
     components = connected_components(links)
-    smallest = (described.filter("n_shingles > 0").join(components, "node", "left")
-                .groupBy(F.coalesce("component", "node").alias("group")).agg(F.min("doc_id").alias("component_id")))
-    return (described.select("doc_id", "n_shingles", "node").join(components, "node", "left")
-            .withColumn("group", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(),
-                                        F.coalesce("component", "node")))
+    return described.join(components, "node", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("group"))
+
+
+def join_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """Name each group of ``document_groups`` by its smallest id.
+
+    Returns ``doc_id, n_shingles, component_id`` for each row of ``docs``.  A
+    text without words is its own component; so is a row without an id.
+    """
+    rows = document_groups(docs, width, percent)
+    smallest = rows.filter(F.col("group").isNotNull()).groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return (rows.withColumn("group", F.when(F.col("doc_id").isNotNull(), F.col("group")))
             .join(smallest, "group", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

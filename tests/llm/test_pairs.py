@@ -3,10 +3,12 @@
 import functools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shelfwise.llm import line_dedup, near_vectors, neighbours, ngram_join
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.set_links import frequency_levels
@@ -61,6 +63,16 @@ def test_documents_are_grouped_as_by_comparing_all_pairs(spark, monkeypatch, fre
     assert len(links) > 20 and got == {i: (len(s), low[i]) for i, s in sets.items()}
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(8)
+    copied, *others = (" ".join(rng.choice(VOCABULARY) for _ in range(60)) for _ in range(5))
+    kept = [(1, copied), (1, others[0]), (5, others[1]), (None, others[2]), (None, others[3]), (7, ""), (7, ""), (None, None)]
+    gone = [(1, copied), (5, copied), (None, f"{copied} more"), (None, copied), (None, others[2])]
+    frame = spark.createDataFrame(gone + kept, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_each_group(spark, frame, "").collect()
+    assert Counter(map(tuple, got)) == Counter(kept)
+
+
 @pytest.mark.parametrize("size", [33, 50, 64, 100, 250])
 def test_combined_signatures_meet_for_every_similar_pair(size):
     rng = np.random.default_rng(size)
