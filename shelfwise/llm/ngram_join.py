@@ -224,13 +224,14 @@ def document_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
                 [pa.array(nodes[new]), pack_tokens([tokens[offsets[i]:offsets[i + 1]] for i in new])], ["node", "tokens"])
 
     sets = docs.select("text").mapInArrow(fetch, "node long, tokens binary").dropDuplicates(["node"])
-    blocks = shared.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("_blocks"))
+    blocks = (shared.groupBy("leader").agg(F.count(F.lit(1)).alias("_rows"))
+              .withColumn("_blocks", F.ceil(F.col("_rows") / BLOCK_ROWS).cast("int")))
     block = F.pmod(F.hash("node"), "_blocks")
     partners = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda other: F.struct(
         F.least(block, other).alias("one"), F.greatest(block, other).alias("two")))
-    # Many small families share a call of the function.
-    calls = max(1, shared.count() // BLOCK_ROWS)
-    families = shared.join(blocks, "leader").select("leader", "node", F.inline(partners)).join(sets, "node")
+    # Many small families share a call of the function; of a large one, a call holds a few pairs of blocks.
+    calls = max(1, (blocks.agg(F.sum(F.col("_rows") * F.col("_blocks"))).first()[0] or 0) // BLOCK_ROWS)
+    families = shared.join(blocks.drop("_rows"), "leader").select("leader", "node", F.inline(partners)).join(sets, "node")
     links = (families.groupBy(F.pmod(F.hash("leader", "one", "two"), F.lit(calls)).alias("call"))
              .applyInPandas(_link_leaders(percent), "a long, b long"))
     components = connected_components(links)

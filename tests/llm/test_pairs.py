@@ -63,6 +63,25 @@ def test_documents_are_grouped_as_by_comparing_all_pairs(spark, monkeypatch, fre
     assert len(links) > 20 and got == {i: (len(s), low[i]) for i, s in sets.items()}
 
 
+def test_a_large_group_of_copies_is_compared_in_small_calls(spark, monkeypatch):
+    link_leaders = ngram_join._link_leaders
+
+    def bounded(percent):
+        link = link_leaders(percent)
+
+        def checked(rows):
+            assert len(rows) < 100
+            return link(rows)
+
+        return checked
+
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(ngram_join, "_link_leaders", bounded)
+    copies = [(i, " ".join([*VOCABULARY[:100], f"copy{i}"])) for i in range(160)]
+    found = ngram_join.join_documents(spark.createDataFrame(copies, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+
+
 def test_one_document_of_each_group_stays_whatever_its_id(spark):
     rng = random.Random(8)
     copied, *others = (" ".join(rng.choice(VOCABULARY) for _ in range(60)) for _ in range(5))
