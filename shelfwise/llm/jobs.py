@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (bpe, language, line_dedup, mixing, near_vectors, neighbours, ngram_join, quality,
-                           toxicity)
+from shelfwise.llm import (alignment, bpe, language, line_dedup, mixing, near_vectors, neighbours, ngram_join,
+                           quality, toxicity)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,8 +49,8 @@ def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3)
         "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+def tokenizer_file(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +58,12 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.round_trip_digests(_read(spark, folder, "documents"), tokenizer_file())
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align a byte-level and a sentencepiece vocabulary over every document."""
+    return alignment.align_tokenizers(_read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                      tokenizer_file("piece_bpe_32k.model"))
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the sources 5 : 2 : 1 in turn, no document more than three times."""
     return mixing.mix(_read(spark, folder, "documents")).drop("text_hash")
