@@ -124,12 +124,34 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int = 5,
 
 
 def summed(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
-           length: int) -> np.ndarray:
-    """Add up one int64 array of fixed ``length`` per task, as a tree over the executors."""
-    def one(batches):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([count(batches).astype(np.int64).tobytes()], pa.binary())], ["counts"])
-
-    return (df.mapInArrow(one, "counts binary").rdd
-            .map(lambda row: np.frombuffer(bytes(row.counts), np.int64))
-            .treeAggregate(np.zeros(length, np.int64), np.add, np.add))
+           length: int, kind: type = np.int64) -> np.ndarray:
+    """Add up one array of fixed ``length`` per task.
+
+    The arrays are cut in short slices, which are added up on the executors, so
+    one array reaches the driver however many tasks there are.
+    """
+    schema, width = "slice int, numbers binary", 512
+
+    def rows(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(parts), pa.int32()), pa.array([part.tobytes() for part in parts.values()], pa.binary())],
+            ["slice", "numbers"])
+
+    def cut(batches):
+        numbers = count(batches).astype(kind)
+        parts = {i: numbers[i * width:(i + 1) * width] for i in range(-(-length // width))}
+        yield rows({i: part for i, part in parts.items() if part.any()})
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, part in zip(batch.column("slice").to_pylist(), batch.column("numbers"), strict=True):
+                part = np.frombuffer(part.as_buffer(), kind)
+                sums[i] = sums[i] + part if i in sums else part.copy()
+        yield rows(sums)
+
+    total = np.zeros(length, kind)
+    found = df.mapInArrow(cut, schema).repartition("slice").mapInArrow(add, schema).toArrow()
+    for i, part in zip(found["slice"].to_pylist(), found["numbers"], strict=True):
+        total[i * width:(i + 1) * width] = np.frombuffer(part.as_buffer(), kind)
+    return total
