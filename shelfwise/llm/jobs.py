@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (alignment, bpe, language, line_dedup, mixing, near_vectors, neighbours, ngram_join,
-                           quality, toxicity)
+from shelfwise.llm import (alignment, bpe, language, likelihood, line_dedup, mixing, near_vectors, neighbours,
+                           ngram_join, quality, toxicity)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -64,6 +64,13 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
                                       tokenizer_file("piece_bpe_32k.model"))
 
 
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a language model; learnt from nine tenths of them."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text", (fold(10) != 0).alias("learn"))
+    return likelihood.score_documents(docs).withColumn("held_out", ~F.col("learn")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the sources 5 : 2 : 1 in turn, no document more than three times."""
     return mixing.mix(_read(spark, folder, "documents")).drop("text_hash")
