@@ -35,8 +35,8 @@ CLASSES = SINGLE + ENDINGS
 # Passes over the network's weights: each takes its own part of the documents, and then the tasks' weights are averaged.
 ROUNDS = 3
 
-# Tokens of documents that a task reads side by side.
-READ_TOKENS = 2_000_000
+# Tokens of documents that a task reads side by side: many, as the longest document is read to its end alone.
+READ_TOKENS = 8_000_000
 
 END = 0  # the hash of no word
 
@@ -207,7 +207,7 @@ def score_documents(docs: DataFrame, learn: str = "learn") -> DataFrame:
      .cogroup(words.select("asking", "place", "n", "kind").groupBy("asking")).applyInArrow(_classed(sizes), classed)
      .write.parquet(f"{folder}/classes"))
     sequences = spark.read.schema(classed).parquet(f"{folder}/classes")
-    tasks = int(sizes["tokens"].sum()) // (4 * READ_TOKENS)
+    tasks = int(sizes["tokens"].sum()) // (2 * READ_TOKENS)
     if sequences.rdd.getNumPartitions() < tasks:
         sequences = sequences.repartition(tasks)
 

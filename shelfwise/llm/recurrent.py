@@ -76,52 +76,72 @@ class Network:
         self.classes = len(followers)
         self.followers = followers.astype(np.float32)
         self.parts = [part.astype(np.float32) for part in unpack(weights, self.classes)]
+        self.ones = np.ones(self.classes, np.float32)
+        self._rooms: dict[str, np.ndarray] = {}
+
+    def _room(self, name: str, *shape: int) -> np.ndarray:
+        """An array to write to, the same memory in each window: fetching new memory takes longer than the sums."""
+        size = int(np.prod(shape))
+        if name not in self._rooms or len(self._rooms[name]) < size:
+            self._rooms[name] = np.empty(size, np.float32)
+        return self._rooms[name][:size].reshape(shape)
 
     def forward(self, before: np.ndarray, new: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
         """States after each step, from the classes ``before`` each token; ``new`` marks where documents start."""
         gates, recurrent, *_ = self.parts
-        inputs, states, saved = gates[before], np.empty((*before.shape, HIDDEN), np.float32), []
+        inputs = gates.take(before, 0, out=self._room("inputs", *before.shape, 3 * HIDDEN), mode="clip")
+        states, saved = self._room("states", *before.shape, HIDDEN), []
+        state = state[:before.shape[1]].copy()
         for t in range(len(before)):
-            state = state[:before.shape[1]] * ~new[t][:, None]
+            state[new[t]] = 0
             past = state @ recurrent
             both = _sigmoid(inputs[t, :, :2 * HIDDEN] + past[:, :2 * HIDDEN])
             keep, reset = both[:, :HIDDEN], both[:, HIDDEN:]
             fresh = np.tanh(inputs[t, :, 2 * HIDDEN:] + reset * past[:, 2 * HIDDEN:])
             saved.append((state, past[:, 2 * HIDDEN:], keep, reset, fresh))
-            state = fresh + keep * (state - fresh)
+            state = state - fresh
+            state *= keep
+            state += fresh
             states[t] = state
         return states, saved
 
     def chances(self, before: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Softmax over the classes: unnormalised chances and their sums, one row for each token."""
         _, _, out, bias = self.parts
-        scores = (self.followers + bias).take(before.ravel(), 0)
-        scores += states.reshape(-1, HIDDEN) @ out
-        np.exp(np.minimum(scores, 60, out=scores), out=scores)
-        return scores, scores @ np.ones(self.classes, np.float32)
+        shape = before.size, self.classes
+        scores = np.matmul(states.reshape(-1, HIDDEN), out, out=self._room("scores", *shape))
+        scores += (self.followers + bias).take(before.ravel(), 0, out=self._room("known", *shape), mode="clip")
+        if np.abs(out).sum(0).max() + bias.max() > 80:  # else no score can overflow, as states are below 1
+            np.minimum(scores, 80, out=scores)
+        np.exp(scores, out=scores)
+        return scores, scores @ self.ones
 
     def backward(self, before, new, states, saved, wrong) -> list[np.ndarray]:
         """Gradients of all weights from the errors ``wrong`` of the outputs, cut off at the start of the window."""
         gates, recurrent, out, _ = self.parts
         flat = states.reshape(-1, HIDDEN)
-        to_states = (wrong @ out.T).reshape(states.shape)
-        inputs = np.empty((*before.shape, 3 * HIDDEN), np.float32)
+        to_states = np.matmul(wrong, out.T, out=self._room("errors", *flat.shape)).reshape(states.shape)
+        inputs = self._room("gates", *before.shape, 3 * HIDDEN)
         by_recurrent, later = np.zeros_like(recurrent), np.zeros_like(states[0])
         for t in reversed(range(len(before))):
             state, past, keep, reset, fresh = saved[t]
-            total = to_states[t] + later
-            to_fresh = total * (1 - keep) * (1 - fresh * fresh)
-            inputs[t, :, :HIDDEN] = total * (state - fresh) * keep * (1 - keep)
-            inputs[t, :, HIDDEN:2 * HIDDEN] = to_fresh * past * reset * (1 - reset)
-            inputs[t, :, 2 * HIDDEN:] = to_fresh
-            to_past = inputs[t].copy()
-            to_past[:, 2 * HIDDEN:] *= reset
+            later += to_states[t]
+            rest = later * (1 - keep)
+            to_fresh = rest * (1 - fresh * fresh)
+            to_past = inputs[t]
+            np.multiply(rest * keep, state - fresh, out=to_past[:, :HIDDEN])
+            np.multiply(to_fresh * reset, past * (1 - reset), out=to_past[:, HIDDEN:2 * HIDDEN])
+            np.multiply(to_fresh, reset, out=to_past[:, 2 * HIDDEN:])
             by_recurrent += state.T @ to_past
-            later = (total * keep + to_past @ recurrent.T) * ~new[t][:, None]
+            later *= keep
+            later += to_past @ recurrent.T
+            later[new[t]] = 0
+            to_past[:, 2 * HIDDEN:] = to_fresh
         order = np.argsort(before.ravel(), kind="stable")
         kinds, first = np.unique(before.ravel()[order], return_index=True)
         by_class = np.zeros_like(gates)
-        by_class[kinds] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first)
+        by_class[kinds] = np.add.reduceat(
+            inputs.reshape(-1, 3 * HIDDEN).take(order, 0, out=self._room("inputs", before.size, 3 * HIDDEN), mode="clip"), first)
         return [by_class, by_recurrent, flat.T @ wrong, wrong.sum(0, keepdims=True)]
 
 
@@ -129,11 +149,12 @@ def _laid_out(sequences: list[np.ndarray], first: int, most: int):
     """Tokens in the order of their lanes, the class before each, where documents start, and the lanes."""
     lengths = np.array([len(s) for s in sequences], np.int64)
     order, start, size = lanes(lengths, most)
-    tokens = np.concatenate([sequences[i] for i in order]).astype(np.int64)
+    tokens = np.concatenate([sequences[i] for i in order])
     begins = np.cumsum(lengths[order]) - lengths[order]
     new = np.zeros(len(tokens), bool)
     new[begins] = True
-    before = np.where(new, first, np.roll(tokens, 1))
+    before = np.roll(tokens, 1)
+    before[new] = first
     return tokens, before, new, order, begins, start, size
 
 
@@ -145,12 +166,12 @@ def train(weights: np.ndarray, followers: np.ndarray, sequences: list[np.ndarray
     means, squares = ([np.zeros_like(part) for part in network.parts] for _ in range(2))
     state, step = np.zeros((len(start), HIDDEN), np.float32), 0
     for places, inside in windows(start, size):
-        past, begins = before[places], new[places]
+        past, begins = before[places].astype(np.int64), new[places]
         states, saved = network.forward(past, begins, state)
         wrong, total = network.chances(past, states)
-        wrong /= total[:, None]
-        wrong[np.arange(len(wrong)), tokens[places].ravel()] -= 1
-        wrong *= (inside.ravel() / inside.sum())[:, None].astype(np.float32)
+        weight = (inside.ravel() / inside.sum()).astype(np.float32)
+        wrong *= (weight / total)[:, None]
+        wrong[np.arange(len(wrong)), tokens[places].ravel()] -= weight
         state, step = states[-1], step + 1
         for part, slope, mean, square in zip(
                 network.parts, network.backward(past, begins, states, saved, wrong), means, squares, strict=True):
@@ -167,7 +188,7 @@ def log_likelihoods(weights: np.ndarray, followers: np.ndarray, sequences: list[
     tokens, before, new, order, begins, start, size = _laid_out(sequences, first, most)
     found, state = np.zeros(len(tokens)), np.zeros((len(start), HIDDEN), np.float32)
     for places, inside in windows(start, size):
-        past = before[places]
+        past = before[places].astype(np.int64)
         states, _ = network.forward(past, new[places], state)
         chance, total = network.chances(past, states)
         own = np.log(chance[np.arange(len(chance)), tokens[places].ravel()]) - np.log(total)
