@@ -272,7 +272,8 @@ HISTORY_TABLES = {
         [f for f in schemas.STOCK_SNAPSHOTS.fields if f.name != "snapshot_date"]
         + [T.StructField("business_date", T.DateType())]), CSV_READ_OPTIONS),
     "aggregated_orders": ("sales", "parquet", schemas.SALES, None),
-    "net_demand": ("plan", "csv", schemas.PLAN, CSV_READ_OPTIONS),
+    # Product names may hold line breaks.
+    "net_demand": ("plan", "csv", schemas.PLAN, {**CSV_READ_OPTIONS, "multiLine": "true"}),
 }
 
 
@@ -310,17 +311,17 @@ FROM pos_orders WHERE order_date = '2026-02-14'"""
 # The whole job -------------------------------------------------------------
 
 def daily_replenishment(spark: SparkSession, root: str) -> DataFrame:
-    """The daily job for every date that has order lines; one summary row
-    per date."""
-    t = Tables(spark, root)
-    dates = daily.order_line_dates(t.pos_orders)
-    result = daily.run_replenishment(spark, inputs_of(t), new_run_dir(spark, "daily"), dates)
+    """The daily job for every date that has order lines and stock; one
+    summary row per date."""
+    inputs = inputs_of(Tables(spark, root))
+    result = daily.run_replenishment(spark, inputs, new_run_dir(spark, "daily"),
+                                     daily.complete_dates(inputs))
     return result.summary
 
 
 def backfill_replenishment(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """The daily job over a whole date range in one pass (default: the span
-    of the order dates); dates without input are reported and cleared."""
+    of the order dates); dates without input are reported and get no plan."""
     t = Tables(spark, root)
     if start is None or end is None:
         known = daily.order_line_dates(t.pos_orders)
@@ -335,13 +336,13 @@ def backfill_replenishment(spark: SparkSession, root: str, start=None, end=None)
 def resume_replenishment(spark: SparkSession, root: str, step: str = "plan") -> DataFrame:
     """A run stopped after its earlier steps, restarted at ``step``: the
     earlier outputs are read back, the rest is recomputed."""
-    t = Tables(spark, root)
-    dates = daily.order_line_dates(t.pos_orders)
+    inputs = inputs_of(Tables(spark, root))
+    dates = daily.complete_dates(inputs)
     folder = new_run_dir(spark, "resume")
     done = daily.STEPS[:daily.STEPS.index(step)]
     # The interrupted run: only the steps before ``step`` completed.
-    daily.run_steps(spark, inputs_of(t), Lake(folder), daily.validate_dates(dates), done)
-    return daily.run_replenishment(spark, inputs_of(t), folder, dates, start_at=step).summary
+    daily.run_steps(spark, inputs, Lake(folder), dates, done)
+    return daily.run_replenishment(spark, inputs, folder, dates, start_at=step).summary
 
 
 # Per date with order lines and stock: the figures of the whole daily job.

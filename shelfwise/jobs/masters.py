@@ -190,7 +190,7 @@ CONSTRAINT_VIOLATIONS_SQL = _constraint_violations_sql()
 def migrate_safety_stock(spark: SparkSession, root: str) -> DataFrame:
     """Add safety stock if absent, set it from category, write the new
     product master to a new location and verify it."""
-    products = Tables(spark, root).products
+    products = Tables(spark, root).read_incoming("products")
     migrated = ops.safety_stock_by_category(
         ops.add_column_if_absent(products, "safety_stock_qty", ops.DEFAULT_CATEGORY_SAFETY_STOCK,
                                  "int"))

@@ -36,7 +36,7 @@ from shelfwise.plans.lake import Lake, RAW_JSON_OPTIONS
 from shelfwise.policy import DEFAULT_POLICY, Policy
 from shelfwise.session import checked_broadcast, work_root
 from shelfwise.sinks.files import (
-    CSV_OPTIONS, present_dates, replace_dates, replace_dates_nested, write_csv_by_date,
+    CSV_OPTIONS, name_files, present_dates, replace_dates, replace_dates_nested, write_csv_by_date,
 )
 
 log = logging.getLogger(__name__)
@@ -164,13 +164,12 @@ def _terms_and_suppliers(inputs: Inputs, plan: DataFrame, fallback: bool, policy
 
 # Steps -------------------------------------------------------------------
 
-def step_aggregate(spark, inputs: Inputs, lake: Lake, dates, runnable=None) -> None:
+def step_aggregate(spark, inputs: Inputs, lake: Lake, dates) -> None:
     """Order lines as Parquet by date, then the sales aggregate from them.
 
-    Dates outside ``runnable`` (missing input in a backfill) get empty
-    outputs, so everything computed from them is cleared."""
-    orders = inputs.orders.where(on_dates("order_date", runnable if runnable is not None
-                                          else dates))
+    Dates without order lines get empty outputs, so what an earlier run
+    wrote for them is cleared."""
+    orders = inputs.orders.where(on_dates("order_date", dates))
     lines = order_ops.flatten_orders(orders)
     replace_dates(lines, lake.order_lines, "parquet", dates)
     sales = sales_ops.sales_by_sku(lake.read_lines(spark, dates))
@@ -235,10 +234,15 @@ def step_publish(spark, inputs: Inputs, lake: Lake, dates,
 
 
 def step_plan(spark, inputs: Inputs, lake: Lake, dates, policy: Policy,
-              fallback_masters: bool = False) -> None:
+              fallback_masters: bool = False, runnable=None) -> None:
     """The reorder plan from the written sales, as CSV per date ordered by
-    value descending, then SKU."""
+    value descending, then SKU.
+
+    Dates outside ``runnable`` (sales without stock in a backfill) get no
+    plan, and so no purchase orders and exceptions either."""
     sales = lake.read_sales(spark, dates).select("business_date", "sku", "total_quantity")
+    if runnable is not None:
+        sales = sales.where(F.col("business_date").isin(list(runnable)))
     stock = stock_ops.stock_quantity_by_sku(inputs.stock.where(on_dates("snapshot_date", dates)))
     products = _products_or_placeholders(inputs.products, sales, fallback_masters)
     plan = demand.reorder_plan(demand.demand_inputs(sales, stock, products, policy), policy)
@@ -266,11 +270,18 @@ def step_purchase_orders(spark, inputs: Inputs, lake: Lake, dates, policy: Polic
 
 def write_purchase_order_files(lines: DataFrame, lake: Lake, dates) -> DataFrame:
     """One CSV per supplier and date, lines by value descending then SKU,
-    replacing each date whole; writes and returns the manifest."""
+    replacing each date whole; writes and returns the manifest, whose names
+    the files get."""
     replace_dates_nested(lines, lake.purchase_orders, "csv", dates, "supplier_id",
                          sort=[F.col("line_total").desc(), "sku"], options=CSV_OPTIONS)
-    manifest = purchase_manifest(lines)
-    replace_dates(manifest, lake.purchase_manifest, "parquet", dates, one_file_per_date=True)
+    replace_dates(purchase_manifest(lines), lake.purchase_manifest, "parquet", dates,
+                  one_file_per_date=True)
+    spark = lines.sparkSession
+    manifest = lake.read_manifest(spark, dates)
+    # One name for each supplier and date reaches the driver, which renames the files.
+    names = {(r.business_date, r.supplier_id): r.file_name
+             for r in manifest.select("business_date", "supplier_id", "file_name").collect()}
+    name_files(spark, lake.purchase_orders, names, "supplier_id")
     return manifest
 
 
@@ -340,8 +351,9 @@ def run_replenishment(spark: SparkSession, inputs: Inputs, lake_root: str, dates
     ``start_at`` resumes a stopped run: earlier steps are not recomputed and
     their written outputs must exist.  ``on_missing='fail'`` fails when a
     date lacks orders, order lines or stock; ``'report'`` (backfills) runs
-    the other dates, clears the outputs of the missing ones and returns
-    them in ``missing_inputs``.  ``fallback_masters`` allows placeholder
+    the other dates and returns the missing ones in ``missing_inputs``.
+    Those keep the sales of their order lines, if any; their other outputs
+    are cleared.  ``fallback_masters`` allows placeholder
     masters when a master table is None.  Only per-date figures reach the
     driver.
     """
@@ -361,11 +373,12 @@ def run_replenishment(spark: SparkSession, inputs: Inputs, lake_root: str, dates
     else:
         bad = {r.business_date for r in missing.select("business_date").collect()}
         for d in sorted(bad):
-            log.warning("missing input for %s; its outputs are cleared", d)
+            log.warning("missing input for %s; it gets no plan", d)
         runnable = [d for d in dates if d not in bad]
 
     first = STEPS.index(start_at)
-    earlier = {"aggregate": lake.sales, "publish": lake.sales_json, "plan": lake.plan,
+    # The JSON copy of the sales is optional, so the landed orders stand for that step.
+    earlier = {"aggregate": lake.sales, "publish": lake.raw_orders, "plan": lake.plan,
                "purchase_orders": lake.purchase_manifest}
     for step in STEPS[:first]:
         if step in earlier and lake.has(spark, earlier[step], runnable):
@@ -391,11 +404,11 @@ def run_steps(spark: SparkSession, inputs: Inputs, lake: Lake, dates, steps,
         started = time.perf_counter()
         try:
             if step == "aggregate":
-                step_aggregate(spark, inputs, lake, dates, runnable)
+                step_aggregate(spark, inputs, lake, dates)
             elif step == "publish":
                 status = step_publish(spark, inputs, lake, dates, namespace)
             elif step == "plan":
-                step_plan(spark, inputs, lake, dates, policy, fallback_masters)
+                step_plan(spark, inputs, lake, dates, policy, fallback_masters, runnable)
             elif step == "purchase_orders":
                 step_purchase_orders(spark, inputs, lake, dates, policy, fallback_masters)
             elif step == "exceptions":
@@ -424,3 +437,14 @@ def order_line_dates(orders: DataFrame) -> list:
     with_lines = (orders.where(order_ops.item_count() > 0)
                   .select(strict_date("order_date").alias("business_date")))
     return sorted(present_dates(with_lines))
+
+
+def stock_dates(stock: DataFrame) -> list:
+    """Business dates that have at least one stock row."""
+    return sorted(present_dates(stock.select(strict_date("snapshot_date").alias("business_date"))))
+
+
+def complete_dates(inputs: Inputs) -> list:
+    """Business dates with both order lines and stock: those the daily job can run."""
+    stocked = set(stock_dates(inputs.stock))
+    return [d for d in order_line_dates(inputs.orders) if d in stocked]

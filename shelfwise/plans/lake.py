@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from shelfwise import schemas
 from shelfwise.functions.dates import as_date
 from shelfwise.sinks.files import path_exists
-from shelfwise.sources.stock import CSV_READ_OPTIONS
+from shelfwise.sources.files import read_csv
 
 
 # Raw orders keep the microseconds of their arrival.
@@ -100,18 +100,14 @@ class Lake:
                       schemas.ORDER_LINES, dates)
 
     def read_plan(self, spark: SparkSession, dates=None) -> DataFrame:
-        df = (spark.read.options(**CSV_READ_OPTIONS, multiLine=True).schema(schemas.PLAN)
-              .csv(self.plan))
-        return _dated(df, schemas.PLAN, dates)
+        return _dated(read_csv(spark, self.plan, schemas.PLAN), schemas.PLAN, dates)
 
     def read_manifest(self, spark: SparkSession, dates=None) -> DataFrame:
         df = spark.read.schema(schemas.MANIFEST).parquet(self.purchase_manifest)
         return _dated(df, schemas.MANIFEST, dates)
 
     def read_purchase_lines(self, spark: SparkSession, dates=None) -> DataFrame:
-        df = (spark.read.options(**CSV_READ_OPTIONS, multiLine=True).schema(schemas.PURCHASE_LINES)
-              .csv(self.purchase_orders))
-        return _dated(df, schemas.PURCHASE_LINES, dates)
+        return _dated(read_csv(spark, self.purchase_orders, schemas.PURCHASE_LINES), schemas.PURCHASE_LINES, dates)
 
     def read_exception_reports(self, spark: SparkSession, dates=None) -> DataFrame:
         schema = T.StructType(schemas.EXCEPTION_REPORT.fields

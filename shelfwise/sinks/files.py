@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -112,6 +113,41 @@ def replace_dates_nested(df: DataFrame, path: str, fmt: str, dates, sub_col: str
             clear_date(template, day_dir, fmt, options)
 
 
+def name_files(spark: SparkSession, path: str, names: dict, sub_col: str,
+               date_col: str = "business_date", at_once: int = 16) -> None:
+    """Rename the single file of each (date, ``sub_col``) folder to its name in ``names``.
+
+    ``names`` maps (date, value) to a file name, one for each folder that
+    ``replace_dates_nested`` filled.  Spark's writer cannot name files, so
+    they are renamed in the file system that holds them, several at a time.
+    A rerun of a date writes its folders anew, which removes the old names.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(path).getFileSystem(conf)
+    prefix = f"{sub_col}="
+
+    def rename(folder: str, name: str) -> None:
+        data = [f.getPath() for f in fs.listStatus(hadoop_path(folder))
+                if not f.getPath().getName().startswith(("_", "."))]
+        if len(data) != 1:
+            raise RuntimeError(f"{folder} holds {len(data)} data files instead of one")
+        if data[0].getName() != name and not fs.rename(data[0], hadoop_path(f"{folder}/{name}")):
+            raise RuntimeError(f"could not rename {data[0]} to {name}")
+
+    with ThreadPoolExecutor(at_once) as pool:
+        waiting = []
+        for day in sorted({d for d, _ in names}):
+            folder = _date_dir(path, date_col, day)
+            for sub in list_folders(spark, folder):
+                name = names.get((day, unquote(sub[len(prefix):]))) if sub.startswith(prefix) else None
+                if name:
+                    waiting.append(pool.submit(rename, f"{folder}/{sub}", name))
+        for renamed in waiting:
+            renamed.result()
+
+
 def write_csv_by_date(df: DataFrame, path: str, dates=None, date_col: str = "business_date",
                       sort=None) -> None:
     """CSV with header per date: quotes doubled, surrounding spaces kept.
@@ -119,8 +155,8 @@ def write_csv_by_date(df: DataFrame, path: str, dates=None, date_col: str = "bus
     With ``sort``, each date is written by one task as one file in that
     order (meant for outputs bounded per date, like the plan).
     """
-    out = df.repartition(date_col).sortWithinPartitions(date_col, *sort) if sort else df
-    replace_dates(out, path, "csv", dates, date_col, options=CSV_OPTIONS)
+    replace_dates(df, path, "csv", dates, date_col, options=CSV_OPTIONS,
+                  one_file_per_date=bool(sort), sort=sort)
 
 
 def read_dated(spark: SparkSession, path: str, fmt: str, schema, date_col: str = "business_date",

@@ -9,9 +9,9 @@ from shelfwise.sources.stock import CSV_READ_OPTIONS
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """CSV with header written by the lake (quotes doubled, spaces kept,
-    empty unquoted fields null, ``""`` the empty string)."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    """CSV with header written by the lake (quotes doubled, spaces and line
+    breaks kept, empty unquoted fields null, ``""`` the empty string)."""
+    return spark.read.options(**CSV_READ_OPTIONS, multiLine=True).schema(schema).csv(path)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
