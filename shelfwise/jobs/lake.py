@@ -16,12 +16,12 @@ from shelfwise.jobs.exceptions import RECORDS
 from shelfwise.jobs.purchasing import SUPPLIER_TOTALS
 from shelfwise.jobs.sales import SALES_BY_SKU_SQL
 from shelfwise.jobs.sql_blocks import (
-    ORDER_LINES, PLAN_CTES, PURCHASE_LINES, STRICT_SNAPSHOT_DATE,
+    ORDER_LINES, PLAN_CTES, PURCHASE_LINES, STRICT_ORDER_DATE, STRICT_SNAPSHOT_DATE,
 )
 from shelfwise.operators import demand, exceptions, purchasing
 from shelfwise.operators import orders as order_ops
 from shelfwise.operators import sales as sales_ops
-from shelfwise.plans import catalog, daily
+from shelfwise.plans import catalog, daily, late
 from shelfwise.plans.lake import Lake
 from shelfwise.session import new_run_dir, work_root
 from shelfwise.sinks.files import replace_dates, replace_dates_nested, write_csv_by_date
@@ -345,6 +345,37 @@ def resume_replenishment(spark: SparkSession, root: str, step: str = "plan") ->
     return daily.run_replenishment(spark, inputs, folder, dates, start_at=step).summary
 
 
+def rerun_late_dates(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Run the dates with late orders again and list the plan lines that change."""
+    inputs = inputs_of(Tables(spark, root))
+    return late.rerun_late_dates(spark, inputs, lake_root or new_run_dir(spark, "late")).changes
+
+
+# The plan of all orders against the plan of those that arrived on their business date.
+LATE_CHANGES_SQL = f"""
+WITH {PLAN_CTES},
+arrived AS (
+  SELECT {STRICT_ORDER_DATE} AS business_date, items,
+         CAST(received_at AS DATE) > {STRICT_ORDER_DATE} AS late
+  FROM pos_orders
+),
+sent_sales AS (
+  SELECT business_date, coalesce(i.sku, i.product_id, '') AS sku, sum(i.quantity) AS quantity
+  FROM (SELECT business_date, unnest(items) AS i FROM arrived WHERE NOT late) GROUP BY ALL
+),
+quantities AS (
+  SELECT p.business_date, p.sku, p.supplier_id, p.unit_price, p.final_order_qty AS rerun_qty,
+         CAST(CASE WHEN s.sku IS NULL THEN 0 ELSE
+              greatest(coalesce(s.quantity, 0) - p.current_stock + p.safety_stock_qty, 0) END AS BIGINT) AS need
+  FROM plan_all p LEFT JOIN sent_sales s ON s.business_date = p.business_date AND s.sku = p.sku
+  WHERE p.business_date IN (SELECT business_date FROM arrived WHERE late)
+    AND p.business_date IN (SELECT {STRICT_SNAPSHOT_DATE} FROM stock_snapshots)
+)
+SELECT business_date, sku, supplier_id, (need + 5) // 10 * 10 AS sent_qty, rerun_qty,
+       CAST((rerun_qty - (need + 5) // 10 * 10) * unit_price AS DECIMAL(38,2)) AS value_change
+FROM quantities WHERE rerun_qty <> (need + 5) // 10 * 10"""
+
+
 # Per date with order lines and stock: the figures of the whole daily job.
 DAILY_SUMMARY_SQL = f"""
 WITH {PLAN_CTES}, {PURCHASE_LINES}, {RECORDS},

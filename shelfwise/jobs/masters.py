@@ -203,6 +203,45 @@ def migrate_safety_stock(spark: SparkSession, root: str) -> DataFrame:
     return written.select("sku", "category", "safety_stock_qty")
 
 
+def update_product_master(spark: SparkSession, root: str, store: MasterStore | None = None) -> DataFrame:
+    """Apply the catalogue feed: keep every product's versions, replace the
+    master by the latest ones and set rejected feed rows apart."""
+    t = Tables(spark, root)
+    store = store or MasterStore(path=new_run_dir(spark, "master"))
+    accepted, rejected = ops.split_product_feed(t.product_feed)
+    store.write(rejected, "rejected_product_feed", "overwrite")
+    store.write(ops.product_versions(t.products, accepted), "product_versions", "overwrite")
+    versions = store.read(spark, "product_versions")
+    latest = versions.where("latest").withColumnRenamed("valid_from", "created_at")
+    store.write(latest.select(*ops.PRODUCT_COLUMNS), "products", "overwrite")
+    return versions.drop("latest")
+
+
+PRODUCT_VERSIONS_SQL = """
+WITH complete AS (
+  SELECT DISTINCT * FROM product_feed WHERE product_name IS NOT NULL AND safety_stock_qty IS NOT NULL
+),
+accepted AS (SELECT * FROM complete QUALIFY count(*) OVER (PARTITION BY sku, feed_ts) = 1),
+rows AS (
+  SELECT * RENAME (created_at AS valid_from), 0 AS from_feed FROM products
+  UNION ALL BY NAME SELECT * RENAME (feed_ts AS valid_from), 1 AS from_feed FROM accepted
+),
+compared AS (
+  SELECT *, row(product_name, category, supplier_id, unit_price, pack_size, moq, unit_of_measure, safety_stock_qty,
+                is_active) AS state
+  FROM rows
+),
+changed AS (
+  SELECT * FROM compared
+  WINDOW by_time AS (PARTITION BY sku ORDER BY valid_from, from_feed)
+  QUALIFY row_number() OVER by_time = 1 OR state IS DISTINCT FROM lag(state) OVER by_time
+)
+SELECT sku, CAST(row_number() OVER by_time AS INTEGER) AS version, product_name, category, supplier_id,
+       unit_price, pack_size, moq, unit_of_measure, safety_stock_qty, is_active, valid_from,
+       lead(valid_from) OVER by_time AS valid_to
+FROM changed WINDOW by_time AS (PARTITION BY sku ORDER BY valid_from, from_feed)"""
+
+
 def load_master_data(spark: SparkSession, root: str, store: MasterStore | None = None) -> DataFrame:
     """Conform each master table, replace it in the master store and report
     the rows read back."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.jobs.demand import plan_inputs
 from shelfwise.jobs.sql_blocks import PLAN_CTES, PURCHASE_LINES
 from shelfwise.operators import demand
+from shelfwise.operators import orders as order_ops
 from shelfwise.operators import purchasing as ops
 from shelfwise.session import checked_broadcast
 from shelfwise.sources import Tables
@@ -28,6 +29,20 @@ def generate_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
 
 PURCHASE_LINES_SQL = f"WITH {PLAN_CTES}, {PURCHASE_LINES} SELECT * FROM purchase_lines"
 
+def purchase_order_trace(spark: SparkSession, root: str) -> DataFrame:
+    """The store orders behind each purchase-order line."""
+    t = Tables(spark, root)
+    return ops.purchase_order_trace(plan_and_lines(t)[1], order_ops.flatten_orders(t.pos_orders))
+
+
+PURCHASE_ORDER_TRACE_SQL = f"""
+WITH {PLAN_CTES}, {PURCHASE_LINES}
+SELECT p.business_date, p.supplier_id, p.sku, p.quantity_ordered, o.order_id, o.store_id,
+       count(*) AS order_lines, CAST(sum(o.quantity) AS BIGINT) AS quantity_sold
+FROM purchase_lines p JOIN order_lines o ON o.business_date = p.business_date AND o.sku = p.sku
+GROUP BY ALL"""
+
+
 UNROUTABLE = """
 unroutable AS (
   SELECT pl.business_date, pl.sku, pl.supplier_id, pl.final_order_qty, pl.order_value,

@@ -30,17 +30,18 @@ PRODUCT_PLAN_COLUMNS = ["sku", "product_name", "category", "supplier_id",
 
 
 def demand_inputs(sales_qty: DataFrame, stock_qty: DataFrame, products: DataFrame,
-                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                  policy: Policy = DEFAULT_POLICY, keep: tuple[str, ...] = ()) -> DataFrame:
     """Sales joined to summed stock and to the product master, defaults filled.
 
     ``sales_qty`` and ``stock_qty`` are both keyed (business_date, sku) and
     come out of aggregates hash-partitioned on those keys, so their join
     reuses that partitioning.  ``products`` is expected to be small (the
-    caller decides whether to broadcast it).
+    caller decides whether to broadcast it).  ``keep`` names further columns
+    of ``sales_qty`` to carry along.
     """
     # Placeholder products are per date; the real master is not.
     keys = ["business_date", "sku"] if "business_date" in products.columns else ["sku"]
-    joined = (sales_qty.select("business_date", "sku", "total_quantity")
+    joined = (sales_qty.select("business_date", "sku", "total_quantity", *keep)
               .join(stock_qty.select("business_date", "sku", "current_stock"),
                     ["business_date", "sku"], "left")
               .join(products.select(*dict.fromkeys(keys + PRODUCT_PLAN_COLUMNS)), keys, "left"))
@@ -51,7 +52,7 @@ def demand_inputs(sales_qty: DataFrame, stock_qty: DataFrame, products: DataFram
         F.coalesce("safety_stock_qty", F.lit(policy.default_safety_stock)).cast("int")
         .alias("safety_stock_qty"),
         F.coalesce("unit_price", F.lit(policy.default_unit_price)).cast("decimal(10,2)")
-        .alias("unit_price"))
+        .alias("unit_price"), *keep)
 
 
 def _net(df: DataFrame, extra: F.Column | None = None) -> F.Column:
@@ -174,6 +175,25 @@ def plan_summary(plan: DataFrame) -> DataFrame:
                  F.countDistinct("supplier_id").alias("suppliers")))
 
 
+def late_order_changes(inputs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """What late orders change in the plan: SKUs whose order quantity differs.
+
+    ``inputs`` carries, beside the demand of all orders, ``sent_quantity`` and
+    ``sent_lines``: the demand and the lines of those that had arrived when
+    the plan was sent.  A SKU without such lines was not in that plan.
+    """
+    def order_qty(demand: F.Column) -> F.Column:
+        need = F.greatest(demand - F.col("current_stock") + F.col("safety_stock_qty"), F.lit(0))
+        return F.greatest(round_half_up_to(need, policy.rounding_multiple), F.lit(0)).cast("long")
+
+    sent = F.when(F.col("sent_lines") > 0, order_qty(F.coalesce("sent_quantity", F.lit(0)))).otherwise(0)
+    return (inputs.withColumns({"sent_qty": sent.cast("long"), "rerun_qty": order_qty(F.col("daily_demand"))})
+            .where(F.col("sent_qty") != F.col("rerun_qty"))
+            .select("business_date", "sku", "supplier_id", "sent_qty", "rerun_qty",
+                    ((F.col("rerun_qty") - F.col("sent_qty")) * F.col("unit_price"))
+                    .cast("decimal(38,2)").alias("value_change")))
+
+
 def compare_safety_policies(inputs: DataFrame, safety_stocks: DataFrame,
                             policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """What the plan orders with the product master's safety stock and with

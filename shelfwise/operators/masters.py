@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,6 +167,42 @@ def latest_new_products(products: DataFrame, feed: DataFrame) -> DataFrame:
     return conform_master(new, schemas.PRODUCTS)
 
 
+def split_product_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The feed rows that may change the master, and the others with their ``reason``.
+
+    Rejected are rows without a name or safety stock (``missing_value``), and
+    rows that give one SKU different values at the same time (``conflict``).
+    Of exact copies one is accepted.
+    """
+    values = F.struct(*[c for c in feed.columns if c not in ("sku", "feed_ts")])
+    complete = F.col("product_name").isNotNull() & F.col("safety_stock_qty").isNotNull()
+    # Rows with missing values do not take part in the comparison.
+    same_time = Window.partitionBy("sku", "feed_ts", complete)
+    one = F.min(values).over(same_time).eqNullSafe(F.max(values).over(same_time))
+    marked = feed.withColumn("reason", F.when(~complete, "missing_value").when(~one, "conflict"))
+    return (marked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(),
+            marked.where(F.col("reason").isNotNull()))
+
+
+def product_versions(products: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every product's dated versions, from the master and accepted feed rows.
+
+    ``version`` counts from 1 within a SKU; a version holds from ``valid_from``
+    until ``valid_to``, the start of the next one, null for the latest.  Rows that change
+    nothing make no version.  The master's row comes first at equal times.
+    """
+    values = [c for c in PRODUCT_COLUMNS if c not in ("sku", "created_at")]
+    rows = (products.select("sku", *values, F.col("created_at").alias("valid_from"), F.lit(0).alias("_from_feed"))
+            .unionByName(feed.select("sku", *values, F.col("feed_ts").alias("valid_from"), F.lit(1).alias("_from_feed"))))
+    order = Window.partitionBy("sku").orderBy("valid_from", "_from_feed")
+    state = F.struct(*values)
+    return (rows.withColumns({"_before": F.lag(state).over(order), "_first": F.row_number().over(order) == 1})
+            .where(F.col("_first") | ~state.eqNullSafe(F.col("_before")))
+            .select("sku", F.row_number().over(order).alias("version"), *values, "valid_from",
+                    F.lead("valid_from").over(order).alias("valid_to"),
+                    F.lead(F.lit(1)).over(order).isNull().alias("latest")))
+
+
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Primary-key, foreign-key, not-null and length violations.
 

@@ -27,23 +27,29 @@ def line_items(items: str = "items") -> F.Column:
                                                           "unit_price")])
 
 
-def flatten_orders(orders: DataFrame) -> DataFrame:
+def flatten_orders(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per item of every order with a valid business date.
 
     Repeated orders give their lines again; an order with null or empty
     ``items`` gives no line.  A narrow transformation: no shuffle.  The
-    date is parsed once per order, before the items are exploded.
+    date is parsed once per order, before the items are exploded.  Lines
+    also carry the columns of the order that ``keep`` names.
     """
-    dated = (orders.select("order_id", "store_id",
+    dated = (orders.select("order_id", "store_id", *keep,
                            strict_date("order_date").alias("business_date"),
                            line_items().alias("items"))
              .where(F.col("business_date").isNotNull()))
-    return (dated.select("order_id", "store_id", "business_date",
+    return (dated.select("order_id", "store_id", "business_date", *keep,
                          F.explode("items").alias("item"))
             .select("order_id", "store_id", "business_date",
                     line_sku(F.col("item")).alias("sku"),
                     F.col("item.quantity").alias("quantity"),
-                    F.col("item.unit_price").alias("unit_price")))
+                    F.col("item.unit_price").alias("unit_price"), *keep))
+
+
+def is_late() -> F.Column:
+    """Whether an order with a valid business date arrived after that day."""
+    return F.coalesce(F.to_date("received_at") > strict_date("order_date"), F.lit(False))
 
 
 def nest_orders(lines: DataFrame) -> DataFrame:

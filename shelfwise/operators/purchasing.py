@@ -82,6 +82,28 @@ def supplier_totals(lines: DataFrame) -> DataFrame:
                  F.sum("line_total").cast("decimal(38,2)").alias("total_value")))
 
 
+# Each purchase line meets its order lines in this many parts.
+TRACE_PARTS = 16
+
+
+def purchase_order_trace(lines: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """The store orders behind each purchase line: those that sold its SKU that day.
+
+    Lines of one order are added up first, which spreads a SKU that most
+    orders hold over many tasks.  For the same reason the join goes by the order as
+    well: every purchase line is sent to a few parts, each order to one of them.
+    """
+    keys = ["business_date", "sku"]
+    sold = (order_lines.groupBy(*keys, "order_id", "store_id")
+            .agg(F.count(F.lit(1)).alias("order_lines"), F.sum("quantity").cast("long").alias("quantity_sold"))
+            .withColumn("part", F.pmod(F.xxhash64("order_id"), F.lit(TRACE_PARTS)).cast("int")))
+    ordered = lines.select(*keys, "supplier_id", "quantity_ordered",
+                           F.explode(F.sequence(F.lit(0), F.lit(TRACE_PARTS - 1))).alias("part"))
+    return (sold.join(ordered, [*keys, "part"])
+            .select("business_date", "supplier_id", "sku", "quantity_ordered", "order_id", "store_id",
+                    "order_lines", "quantity_sold"))
+
+
 def purchase_summary(totals: DataFrame) -> DataFrame:
     """Per date: number of purchase orders, their lines and total value."""
     return (totals.groupBy("business_date")

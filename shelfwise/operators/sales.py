@@ -58,6 +58,19 @@ def sales_quantity_by_sku(lines: DataFrame) -> DataFrame:
             .agg(F.sum("quantity").cast("long").alias("total_quantity")))
 
 
+def sales_quantity_when_sent(lines: DataFrame) -> DataFrame:
+    """``sales_quantity_by_sku`` with the part that had arrived in time.
+
+    ``lines`` carry ``late``.  One pass gives the quantity of all lines, and
+    quantity and number of those that were not late.
+    """
+    in_time = ~F.col("late")
+    return (lines.groupBy(*SALES_KEYS)
+            .agg(F.sum("quantity").cast("long").alias("total_quantity"),
+                 F.sum(F.when(in_time, F.col("quantity"))).cast("long").alias("sent_quantity"),
+                 F.count_if(in_time).alias("sent_lines")))
+
+
 def _sales_order():
     return Window.partitionBy("business_date").orderBy(
         F.col("total_quantity").desc_nulls_last(), F.col("sku").asc())
