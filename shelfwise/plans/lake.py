@@ -74,6 +74,10 @@ class Lake:
     def plan(self) -> str:
         return self.path("output/reorder_plan")
 
+    @property
+    def plan_rejected(self) -> str:
+        return self.path("output/reorder_plan_rejected")
+
     @property
     def purchase_orders(self) -> str:
         return self.path("output/purchase_orders")
