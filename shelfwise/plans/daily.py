@@ -16,6 +16,7 @@ cuts the lineage between steps and lets a stopped run resume at any step.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import time
 from dataclasses import dataclass
@@ -185,9 +186,18 @@ def land_raw_orders(orders: DataFrame, lake: Lake, dates=None) -> None:
     """Keep the raw nested orders as JSON Lines by business date, and rows
     without a valid date in the rejected folder by arrival date.
 
-    A run replaces only the arrival dates that it brings, so the orders
-    rejected on other days stay."""
-    dated = orders.withColumn("business_date", strict_date("order_date"))
+    With ``dates``, only orders of those business dates are landed, and only
+    rejected rows that arrived on them; both filters reach the scan.  A run
+    replaces only the arrival dates that it brings, so the orders rejected on
+    other days stay."""
+    arrived = orders
+    if dates:
+        dates = validate_dates(dates)
+        first, last = min(dates), max(dates) + dt.timedelta(days=1)
+        arrived = orders.where((F.col("received_at") >= F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz"))
+                               & (F.col("received_at") < F.lit(dt.datetime.combine(last, dt.time())).cast("timestamp_ntz"))
+                               & F.to_date("received_at").isin(list(dates)))
+    dated = arrived.withColumn("business_date", strict_date("order_date"))
     valid = (orders.where(on_dates("order_date", dates)) if dates else orders).withColumn(
         "business_date", strict_date("order_date")).where(F.col("business_date").isNotNull())
     replace_dates(valid, lake.raw_orders, "json", dates, options=RAW_JSON_OPTIONS)

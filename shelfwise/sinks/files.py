@@ -10,11 +10,10 @@ by Spark's own overwrite of the date folders being written.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,23 +36,25 @@ def replace_dates(df: DataFrame, path: str, fmt: str, dates=None,
     """Write ``df`` partitioned by ``date_col``, replacing the dates written.
 
     One distributed write with dynamic partition overwrite replaces every
-    date that has rows.  The same write observes which dates had rows (a
-    set bounded by the number of dates), so requested ``dates`` without
-    rows are then cleared without a second pass over ``df``.  With
+    date that has rows.  Requested ``dates`` whose files are still those of an
+    earlier run had none and are cleared, without a second pass over ``df``.  With
     ``one_file_per_date`` (for outputs bounded per date) each date is one
     file, sorted by ``sort`` so readers can skip by Parquet statistics.
+    Otherwise the rows of a date are gathered in as many files as their size
+    calls for: adaptive execution splits large dates and joins small ones.
     """
     options = options or {}
-    seen = Observation(f"dates-{uuid.uuid4().hex}")
-    observed = df.observe(seen, F.collect_set(F.col(date_col)).alias("dates"))
-    out = (observed.repartition(date_col).sortWithinPartitions(date_col, *(sort or []))
-           if one_file_per_date else observed)
+    spark = df.sparkSession
+    folders = {_date_dir(path, date_col, d): as_date(d) for d in dates or []}
+    before = {folder: data_files(spark, folder) for folder in folders}
+    out = (df.repartition(date_col).sortWithinPartitions(date_col, *(sort or []))
+           if one_file_per_date else df.hint("rebalance", date_col))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**options).partitionBy(date_col).format(fmt).save(path))
-    if dates:
-        have = {as_date(x) for x in (seen.get.get("dates") or [])}
-        for d in sorted({as_date(x) for x in dates} - have):
-            clear_date(df.drop(date_col), _date_dir(path, date_col, d), fmt, options)
+    for folder, old in before.items():
+        now = data_files(spark, folder)
+        if not now or old & now:
+            clear_date(df.drop(date_col), folder, fmt, options)
 
 
 def clear_date(template: DataFrame, folder: str, fmt: str, options: dict | None = None) -> None:
@@ -79,38 +80,32 @@ def replace_dates_nested(df: DataFrame, path: str, fmt: str, dates, sub_col: str
 
     One distributed write, partitioned by date and ``sub_col`` with dynamic
     overwrite, replaces every (date, value) folder that has rows; rows are
-    clustered per folder and sorted by ``sort`` inside the file.  The write
-    observes which folders it filled; sub-folders of the requested dates
-    that it did not fill (for example a supplier without lines in a rerun)
-    are then cleared, so each requested date holds exactly the new result.
+    clustered per folder and sorted by ``sort`` inside the file.  Sub-folders
+    of the requested dates that still hold files of an earlier run (for
+    example a supplier without lines in a rerun) are then cleared, so each
+    requested date holds exactly the new result.
     """
     options = options or {}
-    dates = sorted({as_date(x) for x in dates or []})
-    seen = Observation(f"folders-{uuid.uuid4().hex}")
-    observed = df.observe(seen, F.collect_set(F.struct(F.col(date_col), F.col(sub_col)))
-                          .alias("folders"))
+    spark = df.sparkSession
+    folders = [_date_dir(path, date_col, d) for d in sorted({as_date(x) for x in dates or []})]
+    before = {folder: data_files(spark, folder) for folder in folders}
     # An explicit partition count keeps adaptive execution from merging a
     # small result into one task that would then create every file alone;
     # a few dozen tasks per date spread the file creation.
     sc = df.sparkSession.sparkContext
     n = min(8 * sc.defaultParallelism,
             max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                64 * max(1, len(dates))))
-    out = (observed.repartition(n, date_col, sub_col)
+                64 * max(1, len(folders))))
+    out = (df.repartition(n, date_col, sub_col)
            .sortWithinPartitions(date_col, sub_col, *(sort or [])))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**options).partitionBy(date_col, sub_col).format(fmt).save(path))
-    written = {(as_date(r[0]), r[1]) for r in (seen.get.get("folders") or [])}
-    spark = df.sparkSession
     template = df.drop(date_col, sub_col)
-    prefix = f"{sub_col}="
-    for d in dates:
-        day_dir = _date_dir(path, date_col, d)
-        for name in list_folders(spark, day_dir):
-            if name.startswith(prefix) and (d, unquote(name[len(prefix):])) not in written:
-                clear_date(template, f"{day_dir}/{name}", fmt, options)
-        if not any(w[0] == d for w in written) and not path_exists(spark, day_dir):
-            clear_date(template, day_dir, fmt, options)
+    for folder, old in before.items():
+        for stale in sorted({name.rpartition("/")[0] for name in old & data_files(spark, folder)}):
+            clear_date(template, f"{folder}/{stale}", fmt, options)
+        if not path_exists(spark, folder):
+            clear_date(template, folder, fmt, options)
 
 
 def name_files(spark: SparkSession, path: str, names: dict, sub_col: str,
@@ -178,6 +173,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def data_files(spark: SparkSession, folder: str) -> set[str]:
+    """Paths, relative to ``folder``, of the data files in it and its sub-folders (none when it does not exist)."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = set()
+    if fs.exists(root):
+        start = len(fs.makeQualified(root).toString()) + 1
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            name = files.next().getPath().toString()[start:]
+            if not name.rpartition("/")[2].startswith(("_", ".")):
+                found.add(name)
+    return found
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (none when it does not exist)."""
     jvm = spark.sparkContext._jvm

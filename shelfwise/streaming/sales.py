@@ -5,11 +5,14 @@ Each micro-batch is handled by ``foreachBatch``:
 1. its order lines are written under ``business_date=D/batch_id=N``,
    replacing that folder, so a batch replayed after a failure overwrites
    its own output instead of adding to it;
-2. the aggregate is recomputed, from all stored lines, for the dates the
-   batch touched only, and those dates are replaced in the aggregate;
-3. dates that received orders after their day ended are recorded for a
+2. dates that received orders after their day ended are recorded for a
    rerun of the daily job, again keyed by batch.
 
+When all waiting batches are stored, the aggregate is recomputed from the
+stored lines, once for each date that they touched, however many batches
+brought orders for it.  Which batches the aggregate holds is written down
+after it, so a run that stops in between refreshes those dates the next time.
+
 The stream's checkpoint records which files each batch read, so a
 restart resumes without losing or re-reading input.  Exact distinct counts
 are kept, which a streaming aggregation with state could not do.
@@ -17,7 +20,7 @@ are kept, which a streaming aggregation with state could not do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +28,7 @@ from shelfwise import schemas
 from shelfwise.functions.dates import strict_date
 from shelfwise.operators.orders import flatten_orders
 from shelfwise.operators.sales import sales_by_sku
-from shelfwise.sinks.files import replace_dates
+from shelfwise.sinks.files import path_exists, present_dates, replace_dates
 
 STREAM_LINES = T.StructType(schemas.ORDER_LINES.fields + [T.StructField("batch_id", T.LongType())])
 RERUN_MARKS = T.StructType([
@@ -42,20 +45,13 @@ class StreamPaths:
         self.lines = f"{self.root}/lines"
         self.sales = f"{self.root}/sales"
         self.reruns = f"{self.root}/reruns"
+        self.refreshed = f"{self.root}/refreshed"
 
 
 def _process_batch(paths: StreamPaths, batch: DataFrame, batch_id: int) -> None:
-    spark = batch.sparkSession
-    touched = Observation(f"touched-{batch_id}")
-    lines = (flatten_orders(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-             .observe(touched, F.collect_set("business_date").alias("dates")))
+    lines = flatten_orders(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
     (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("business_date", "batch_id").parquet(paths.lines))
-    dates = sorted(touched.get.get("dates") or [])
-    if dates:
-        stored = (spark.read.schema(STREAM_LINES).parquet(paths.lines)
-                  .where(F.col("business_date").isin(dates)))
-        replace_dates(sales_by_sku(stored.drop("batch_id")), paths.sales, "parquet", dates)
     late = (batch.select(F.to_date("received_at").alias("arrived"), "received_at",
                          F.col("order_date"))
             .withColumn("business_date", strict_date("order_date"))
@@ -68,6 +64,26 @@ def _process_batch(paths: StreamPaths, batch: DataFrame, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(paths.reruns))
 
 
+def refresh_sales(spark: SparkSession, root: str) -> list:
+    """Recompute the aggregate of the dates that batches since the last refresh touched; returns those dates."""
+    paths = StreamPaths(root)
+    if not path_exists(spark, paths.lines):
+        return []
+    last = -1
+    if path_exists(spark, paths.refreshed):
+        last = spark.read.schema("batch_id long").parquet(paths.refreshed).agg(F.max("batch_id")).first()[0]
+    stored = spark.read.schema(STREAM_LINES).parquet(paths.lines)
+    new = stored.where(F.col("batch_id") > last)
+    newest = new.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return []
+    dates = sorted(present_dates(new))
+    replace_dates(sales_by_sku(stored.where(F.col("business_date").isin(dates)).drop("batch_id")), paths.sales,
+                  "parquet", dates, one_file_per_date=True, sort=["sku"])
+    spark.range(1).select(F.lit(newest).cast("long").alias("batch_id")).write.mode("append").parquet(paths.refreshed)
+    return dates
+
+
 def sales_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> None:
     """Process every order file now in ``source`` that earlier runs did not
@@ -83,6 +99,7 @@ def sales_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    refresh_sales(spark, root)
 
 
 def read_stream_sales(spark: SparkSession, root: str) -> DataFrame:

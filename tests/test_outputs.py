@@ -35,6 +35,23 @@ def test_rejected_orders_and_microseconds_survive_the_next_delivery(spark, scrat
     assert landed["b"].received_at.microsecond == 5
 
 
+def test_a_daily_landing_takes_one_day_of_arrivals(spark, scratch):
+    lake, day = Lake(scratch), dt.date(2026, 2, 3)
+    rows = [order("a", "2026-02-03", dt.datetime(2026, 2, 5, 8)), order("b", "soon", dt.datetime(2026, 2, 3, 23, 59)),
+            order("c", "soon", dt.datetime(2026, 2, 4)), order("d", "2026-02-02", dt.datetime(2026, 2, 3))]
+    orders = spark.createDataFrame(rows, schemas.POS_ORDERS)
+    daily.land_raw_orders(orders, lake, [day])
+    assert {(r.order_id, r.rejected) for r in read_landed(spark, lake).collect()} == {("a", False), ("b", True)}
+    daily.land_raw_orders(orders, lake, [dt.date(2026, 2, 4)])
+    assert {r.order_id for r in read_landed(spark, lake).collect()} == {"a", "b", "c"}
+
+
+def test_rows_of_a_date_share_a_file(spark, scratch):
+    rows = spark.range(9000).selectExpr("date_add(DATE'2026-02-01', CAST(id % 3 AS INT)) AS business_date", "id").repartition(8)
+    replace_dates(rows, scratch, "parquet")
+    assert len(spark.read.parquet(scratch).inputFiles()) == 3
+
+
 def test_a_date_is_cleared_whatever_the_overwrite_mode_of_the_session(spark, scratch):
     days = [dt.date(2026, 2, 2), dt.date(2026, 2, 3)]
     rows = spark.createDataFrame([(d, "x", 1) for d in days], "business_date date, sku string, n int")

@@ -11,7 +11,7 @@ from shelfwise.operators.sales import sales_by_sku
 from shelfwise.plans.lake import Lake
 from shelfwise.streaming.landing import land_orders_stream
 from shelfwise.streaming.sales import (
-    StreamPaths, _process_batch, read_rerun_marks, read_stream_sales, sales_stream,
+    StreamPaths, _process_batch, read_rerun_marks, read_stream_sales, refresh_sales, sales_stream,
 )
 
 
@@ -61,9 +61,20 @@ def test_replayed_batch_does_not_count_twice(spark, scratch):
     orders = _orders(spark)
     paths = StreamPaths(os.path.join(scratch, "state"))
     _process_batch(paths, orders, 0)
-    once = _sorted(read_stream_sales(spark, paths.root))
     _process_batch(paths, orders, 0)
-    assert _sorted(read_stream_sales(spark, paths.root)) == once
+    refresh_sales(spark, paths.root)
+    assert _sorted(read_stream_sales(spark, paths.root)) == _sorted(sales_by_sku(flatten_orders(orders)))
+
+
+def test_a_date_is_refreshed_once_for_all_its_batches_also_after_a_stop(spark, scratch):
+    orders, days = _orders(spark), [dt.date(2026, 2, 3), dt.date(2026, 2, 4)]
+    paths = StreamPaths(scratch)
+    for batch, names in enumerate((["O1"], ["O2", "O3"])):  # stopped before the refresh
+        _process_batch(paths, orders.where(F.col("order_id").isin(names)), batch)
+    assert refresh_sales(spark, scratch) == days
+    _process_batch(paths, orders.where("order_id = 'O4'"), 2)
+    assert (refresh_sales(spark, scratch), refresh_sales(spark, scratch)) == (days[:1], [])
+    assert _sorted(read_stream_sales(spark, scratch)) == _sorted(sales_by_sku(flatten_orders(orders)))
 
 
 def test_streamed_landing_keeps_every_row_once(spark, scratch):
