@@ -102,7 +102,8 @@ def replace_dates_nested(df: DataFrame, path: str, fmt: str, dates, sub_col: str
      .options(**options).partitionBy(date_col, sub_col).format(fmt).save(path))
     template = df.drop(date_col, sub_col)
     for folder, old in before.items():
-        for stale in sorted({name.rpartition("/")[0] for name in old & data_files(spark, folder)}):
+        left = old & data_files(spark, folder) if old else old
+        for stale in sorted({name.rpartition("/")[0] for name in left}):
             clear_date(template, f"{folder}/{stale}", fmt, options)
         if not path_exists(spark, folder):
             clear_date(template, folder, fmt, options)
@@ -174,18 +175,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def data_files(spark: SparkSession, folder: str) -> set[str]:
-    """Paths, relative to ``folder``, of the data files in it and its sub-folders (none when it does not exist)."""
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    """Paths, relative to ``folder``, of the data files in it and its direct
+    sub-folders (none when it does not exist).
+
+    Thousands of names come back in a few calls, as one text."""
+    jvm = spark.sparkContext._jvm
+    hadoop, root = jvm.org.apache.hadoop, jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = set()
-    if fs.exists(root):
-        start = len(fs.makeQualified(root).toString()) + 1
-        files = fs.listFiles(root, True)
-        while files.hasNext():
-            name = files.next().getPath().toString()[start:]
-            if not name.rpartition("/")[2].startswith(("_", ".")):
-                found.add(name)
-    return found
+    if not fs.exists(root):
+        return set()
+    # Listing a file gives the file itself, listing a folder what is in it.
+    entries = hadoop.fs.FileUtil.stat2Paths(fs.listStatus(hadoop.fs.FileUtil.stat2Paths(fs.listStatus(root))))
+    start = len(fs.makeQualified(root).toString()) + 1
+    names = jvm.scala.Predef.genericWrapArray(entries).mkString("\n").split("\n")
+    return {name[start:] for name in names if name and not name.rpartition("/")[2].startswith(("_", "."))}
 
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:
