@@ -90,6 +90,12 @@ def repeated_lines(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFr
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    folder = new_run_dir(spark, "lines")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Rows written in less room than a checkpoint takes."""
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     def tokens_of(batches):
         for _, words, *_ in _lines(batches, width):
@@ -120,29 +126,33 @@ def repeated_lines(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFr
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, text_hash long, line int, node long, size int, prefix array<long>"
-    folder = new_run_dir(spark, "lines")
-    docs.mapInArrow(describe, schema).write.parquet(folder)
-    lines = spark.read.schema(schema).parquet(folder)
-    firsts = lines.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("first")).checkpoint()
+    lines = stored(docs.mapInArrow(describe, schema), "lines")
+    firsts = stored(lines.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("first")), "firsts")
 
     group = Window.partitionBy("token")
-    shared = (lines.select("node", "size", F.posexplode("prefix").alias("place", "token"))
+    tokens = (lines.select("node", "size", F.posexplode("prefix").alias("place", "token"))
               .withColumns({"_low": F.min("node").over(group), "_high": F.max("node").over(group)})
-              .filter("_low < _high").drop("_low", "_high").distinct().join(firsts, "node")
-              .select("token", F.struct("first", "node", "size", "place").alias("line"))).checkpoint()
+              .filter("_low < _high").drop("_low", "_high").distinct())
+    shared = stored(tokens.join(firsts, "node").select(
+        "token", F.struct("first", "node", "size", "place").alias("line")), "shared")
 
-    wanted = members(shared.select("line.node"), "node")
+    # The text of a line comes from its first place only, so it need not be shuffled to drop copies.
+    owner = F.xxhash64("doc_id", "text_hash")
+    place = shared.select("line.node", "line.first.*").select(
+        owner.bitwiseXOR(F.col("node")).bitwiseXOR(F.shiftleft(F.col("line").cast("long"), 44)).alias("place"))
+    wanted = members(place, "place")
 
     def fetch(batches):
         seen: set[int] = set()
-        for _, words, offsets, *_, lines in _lines(batches, width):
+        for rows, words, offsets, document, number, _, lines in _lines(batches, width):
             nodes = line_nodes(words, offsets)
+            place = rows.column("owner").to_numpy()[document] ^ nodes ^ number << 44
             new = np.array([bool(hit) and not (n in seen or seen.add(n))
-                            for n, hit in zip(nodes.tolist(), may_be_member(wanted, nodes), strict=True)], bool)
+                            for n, hit in zip(nodes.tolist(), may_be_member(wanted, place), strict=True)], bool)
             yield pa.RecordBatch.from_arrays([pa.array(nodes[new]), lines.filter(pa.array(new))], ["node", "text"])
 
     # Texts take less room than their tokens, which are soon made again.
-    texts = docs.select("text").mapInArrow(fetch, "node long, text string").dropDuplicates(["node"]).checkpoint()
+    texts = stored(docs.select("text", owner.alias("owner")).mapInArrow(fetch, "node long, text string"), "texts")
 
     def later(pairs: DataFrame) -> DataFrame:
         """Nodes of the later lines of similar (earlier, later) pairs."""
