@@ -8,6 +8,9 @@ the last return the columns of ``documents``; the last adds the token ids.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,30 @@ from shelfwise.llm import bpe, jobs, language, line_dedup, mixing, ngram_join
 from shelfwise.session import new_run_dir
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _with_any_columns(stage: Stage) -> Stage:
+    """Let documents carry further columns of any name through a stage.
+
+    They get names of their own meanwhile, so none is taken for a column that
+    the stage makes.  A column that the stage itself returns replaces them.
+    """
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = {name: f"carried_column_{i}" for i, name in enumerate(docs.columns) if name not in COLUMNS}
+        if not others:
+            return stage(spark, docs, sf_dir)
+        kept = stage(spark, docs.toDF(*(others.get(name, name) for name in docs.columns)), sf_dir)
+        back = {new: name for name, new in others.items()}
+        names = [name for name in kept.columns if back.get(name) not in kept.columns]
+        return kept.select(*(F.col(name).alias(back.get(name, name)) for name in names))
+
+    return run_stage
+
+
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """``changed`` with the columns of ``docs``, its character counts made right."""
     if "n_chars" in docs.columns:
@@ -22,6 +49,7 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     return changed.select(docs.columns)
 
 
+@_with_any_columns
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter and those whose language stays unclear; fill missing languages."""
     model = language.fit(docs)
@@ -31,12 +59,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return found.select(docs.columns)
 
 
+@_with_any_columns
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that repeat earlier ones, and documents of which nothing is left."""
     found = line_dedup.remove_repeated_lines(docs)
     return _with_text(docs, found.filter((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S")))
 
 
+@_with_any_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share most of their shingles keep the one with the smallest id, then text hash.
 
@@ -60,11 +90,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.select(docs.columns)
 
 
+@_with_any_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share of words."""
     return mixing.take(docs, mixing.mix(docs))
 
 
+@_with_any_columns
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of each text."""
     return bpe.encode_texts(docs, jobs.tokenizer_file())
