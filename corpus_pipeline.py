@@ -51,9 +51,12 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 @_with_any_columns
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter and those whose language stays unclear; fill missing languages."""
-    model = language.fit(docs)
-    found = language.identify(docs, model).filter(~F.col("ambiguous"))
+    """Drop texts without a letter and those whose language nobody knows; fill missing languages."""
+    found = language.identify(docs, language.fit(docs))
+    clear = ~F.col("ambiguous")
+    if "lang" in docs.columns:
+        clear |= F.col("lang").isNotNull() & (F.col("lang_pred") != language.UNDETERMINED)
+    found = found.filter(clear)
     if "lang" in docs.columns:
         found = found.withColumn("lang", F.coalesce("lang", "lang_pred"))
     return found.select(docs.columns)
