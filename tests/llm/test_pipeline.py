@@ -27,3 +27,9 @@ def test_columns_of_any_name_pass_unchanged(spark, name, stage):
     assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
     rows = got.select("doc_id", *own).collect()
     assert rows and all(row[c] == f"{c} {row.doc_id}" for row in rows for c in own)
+
+
+def test_a_known_language_keeps_an_unclear_document(spark):
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([("same words", "a"), ("same words", "b"), ("same words", None), ("12 !", "a")])]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {tuple(r) for r in kept.collect()} == set(rows[:2])
