@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.text import marked, slices, summed, word_spans
 
 # Buckets for each of the two kinds of grams, and of both with one that stays empty.
-BUCKETS = 1 << 19
+BUCKETS = 1 << 20
 GRAMS = 2 * BUCKETS + 1
 
 # At most this many labelled rows are used, those with the smallest hash of their id.
@@ -138,7 +138,7 @@ def _grams(text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     for column, width, use in ((0, 5, left >= 5), (1, 8, (left >= 8) & (plain[:n] == 32) & (plain[1:n + 1] != 32))):
         codes = eights[use] << np.uint64(64 - 8 * width)
         codes = (codes ^ codes >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
-        found[use, column] = (codes >> np.uint64(45)).astype(np.int64) + column * BUCKETS
+        found[use, column] = (codes >> np.uint64(44)).astype(np.int64) + column * BUCKETS
     return found
 
 
