@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components, lowest_reached
-from shelfwise.llm.vectors import matrix, unit, usable, usual_length
+from shelfwise.llm.vectors import matrix, unit, usable
 
 BLOCK_ROWS = 4096
 
@@ -63,6 +63,7 @@ def near_pairs(a: np.ndarray, b: np.ndarray, least_cosine: float, lines: int = 3
 
 def _compare_blocks(least_cosine: float):
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        key = key[1:]  # without the length of the vectors
         rows = rows.sort_values("rep")
         one, two = (rows[rows["block"] == block] for block in key)
         a, b = unit(matrix(one["vector"])) if len(one) else None, unit(matrix(two["vector"])) if len(two) else None
@@ -88,23 +89,21 @@ def link_near_vectors(vectors: DataFrame, least_cosine: float = 0.95,
 
     Returns ``vec_id, n_links, component_id, kept``: how many other rows a row
     is linked with, the smallest ``vec_id`` that links reach, and whether that
-    is the row itself.  Vectors that are null, zero, hold null or non-finite
-    components or have an uncommon length link with nothing.
+    is the row itself.  Vectors that are null, zero or hold null or non-finite
+    components link with nothing; others link within their own length.
 
     Equal vectors are compared once.  Blocks of different vectors meet in pairs,
     a task for each; it returns counts and a spanning forest, never all links.
     """
     good = usable(F.col(vector)) & F.col("vec_id").isNotNull()
-    length = usual_length(vectors.filter(good), vector)
-    good &= F.size(vector) == length
     distinct = (vectors.filter(good).groupBy(F.col(vector).alias("vector"))
                 .agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"))).checkpoint()
     blocks = max(1, -(-distinct.count() // BLOCK_ROWS))
     block = F.pmod(F.xxhash64("rep"), F.lit(blocks)).cast("int")
     partners = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda other: F.struct(
         F.least("block", other).alias("one"), F.greatest("block", other).alias("two")))
-    found = (distinct.withColumn("block", block).select("*", F.inline(partners))
-             .groupBy("one", "two").applyInPandas(_compare_blocks(least_cosine), "rep long, links long, low long")
+    found = (distinct.withColumns({"block": block, "length": F.size("vector")}).select("*", F.inline(partners))
+             .groupBy("length", "one", "two").applyInPandas(_compare_blocks(least_cosine), "rep long, links long, low long")
              .checkpoint())
     components = connected_components(found, "rep", "low")
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))

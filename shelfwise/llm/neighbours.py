@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.vectors import matrix, unit, usable, usual_length
+from shelfwise.llm.vectors import matrix, unit, usable
 
 SHARD_ROWS = 8192
 BLOCK_ROWS = 2048
@@ -113,18 +113,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, reach: float = 1
     Both tables have ``vec_id`` and a vector column.  Returns ``query_id, rank,
     vec_id, score``: nearest first, equal cosines by smaller ``vec_id``.  A row
     is no neighbour of its own id.  Vectors that are null, zero or hold null or
-    non-finite components take no part, nor do those of an uncommon length or
-    without an id; of rows that repeat an id, one is used.
+    non-finite components take no part, nor do those without an id; of rows that
+    repeat an id, one is used.  A query meets the vectors of its own length.
 
     Each shard meets the queries in blocks, so a task holds one shard and one
     block however many rows or queries there are.
     """
     good = usable(F.col(vector)) & F.col("vec_id").isNotNull()
-    length = usual_length(vectors.filter(good), vector)
 
     def clean(table: DataFrame) -> DataFrame:
-        return (table.filter(good & (F.size(vector) == length))
-                .groupBy("vec_id").agg(F.min(vector).alias("vector")))
+        return (table.filter(good).groupBy("vec_id").agg(F.min(vector).alias("vector"))
+                .withColumn("length", F.size("vector")))
 
     shards = max(1, -(-vectors.count() // SHARD_ROWS))
     blocks = max(1, -(-queries.count() // BLOCK_ROWS))
@@ -134,7 +133,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, reach: float = 1
     asked = clean(queries).withColumns({
         "block": F.pmod(mark, F.lit(blocks)).cast("int"),
         "shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))})
-    found = (dealt.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
+    found = (dealt.groupBy("length", "shard", "block").cogroup(asked.groupBy("length", "shard", "block"))
              .applyInPandas(_search_shard(k, reach), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

@@ -193,3 +193,28 @@ def test_near_vectors_are_linked_and_grouped(spark):
     for i in ids:
         assert (got[i].n_links, got[i].component_id) == (sum(i in pair for pair in links), low[i])
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 905))
+
+
+def test_vectors_of_another_length_meet_their_own_kind(spark):
+    rows = [*made_up_vectors(), (910, [1.0, 0.0]), (911, [1.0, 0.1]), (912, [0.0, 1.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    near = neighbours.nearest(frame, frame.filter("vec_id = 910"), k=5).orderBy("rank").collect()
+    assert [r.vec_id for r in near] == [911, 912]
+    linked = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.link_near_vectors(frame).collect()}
+    assert [linked[i] for i in (904, 910, 911, 912)] == [(0, 904), (1, 910), (1, 910), (0, 912)]
+
+
+@pytest.mark.parametrize("reach,least", [(1.0, 1.0), (0.5, 0.9)])
+def test_a_split_tree_finds_neighbours_by_its_bounds(reach, least):
+    rng = np.random.default_rng(3)
+    points = rng.standard_normal((300, 12)).repeat(40, 0) + 0.3 * rng.standard_normal((12_000, 12))
+    points /= np.sqrt((points ** 2).sum(1, keepdims=True))
+    ids = np.arange(len(points))
+    tree = neighbours.build_tree(points, ids, rng)
+    assert tree.inside.inside.point is not None
+    search = neighbours.Search(points, ids, points[::100], ids[::100], 5, reach)
+    search.visit(tree, np.arange(len(search.queries)))
+    cosine = points[::100] @ points.T
+    cosine[np.arange(len(cosine)), ids[::100]] = -1
+    want = np.argsort(-cosine, axis=1)[:, :5]
+    assert np.mean([len(set(a) & set(b)) / 5 for a, b in zip(search.found, want, strict=True)]) >= least
