@@ -58,6 +58,13 @@ def sales_quantity_by_sku(lines: DataFrame) -> DataFrame:
             .agg(F.sum("quantity").cast("long").alias("total_quantity")))
 
 
+def sales_value_by_sku(lines: DataFrame) -> DataFrame:
+    """``total_quantity`` and ``total_value`` per date and SKU, without the distinct counts."""
+    return (lines.groupBy(*SALES_KEYS)
+            .agg(F.sum("quantity").cast("long").alias("total_quantity"),
+                 F.sum(_line_value()).alias("total_value")))
+
+
 def sales_quantity_when_sent(lines: DataFrame) -> DataFrame:
     """``sales_quantity_by_sku`` with the part that had arrived in time.
 

@@ -101,6 +101,7 @@ TABLES = {
     "product_feed": PRODUCT_FEED,
     "network_stock": STOCK_SNAPSHOTS,
     "network_safety_stocks": SAFETY_STOCKS,
+    "network_warehouses": WAREHOUSES,
 }
 
 # Declared column defaults of the master store (absent columns get these).
