@@ -1,13 +1,14 @@
-"""Jobs that look ahead of the plan: transfers, stock reconciliation and the demand forecast."""
+"""Jobs that look ahead of the plan: transfers, stock reconciliation, forecast and replay."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.jobs.sql_blocks import ORDER_LINES, SALES, STRICT_AS_OF_DATE, STRICT_SNAPSHOT_DATE
-from shelfwise.operators import balance, forecast
+from shelfwise.operators import balance, forecast, replay
 from shelfwise.operators.orders import flatten_orders
 from shelfwise.operators.sales import sales_quantity_by_sku
+from shelfwise.operators.stock import stock_quantity_by_sku
 from shelfwise.sources import Tables
 
 
@@ -76,3 +77,10 @@ def forecast_demand(spark: SparkSession, root: str, last_day="2026-02-22") -> Da
     """Each product's expected demand on the seven days after ``last_day``, beside what came."""
     t = Tables(spark, root)
     return forecast.forecast_demand(t.pos_orders, t.products, last_day)
+
+
+def simulate_replenishment(spark: SparkSession, root: str, start="2026-02-02", end="2026-03-01") -> DataFrame:
+    """Replay the past weeks under the reorder rules, to see which products they leave short."""
+    t = Tables(spark, root)
+    return replay.simulate_replenishment(sales_quantity_by_sku(flatten_orders(t.pos_orders)),
+                                         stock_quantity_by_sku(t.stock_snapshots), t.products, t.suppliers, start, end)

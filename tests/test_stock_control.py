@@ -9,6 +9,8 @@ from shelfwise import schemas
 from shelfwise.jobs import history, stock_control
 from shelfwise.operators import balance, deliveries, forecast
 from shelfwise.operators.orders import flatten_orders
+from shelfwise.operators.sales import sales_quantity_by_sku
+from shelfwise.operators.stock import stock_quantity_by_sku
 from shelfwise.sinks.history import DatedHistory
 from shelfwise.sources import Tables
 from tests.conftest import data_dir
@@ -96,3 +98,39 @@ def test_readers_of_a_history_see_the_old_files_or_the_new_ones(spark, scratch,
     # The reader leaves what another writer made; the writer removes its own.
     assert len(reader.remove_replaced()) == 1 and store.remove_replaced() == []
     assert reader.read(["2026-02-06"]).select("business_date").distinct().count() == 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_the_replay_equals_following_each_product_alone(spark, scale):
+    t = Tables(spark, data_dir(scale))
+    sales, stock = {}, {}
+    for r in sales_quantity_by_sku(flatten_orders(t.pos_orders)).collect():
+        sales.setdefault(r.sku, {})[r.business_date] = max(r.total_quantity or 0, 0)
+    for r in stock_quantity_by_sku(t.stock_snapshots).where("business_date = '2026-02-02'").collect():
+        stock[r.sku] = max(r.current_stock or 0, 0)
+    suppliers = {r.supplier_id: r for r in t.suppliers.collect()}
+    days = [dt.date(2026, 2, 2) + dt.timedelta(n) for n in range(28)]
+    want = {}
+    for p in t.products.collect():
+        sold_on = sales.get(p.sku, {})
+        if not set(sold_on) & set(days):
+            continue
+        supplier, shelf, coming = suppliers.get(p.supplier_id), stock.get(p.sku, 0), []
+        opening, sold, lost, short, ordered, received = shelf, 0, 0, 0, 0, 0
+        for day in days:
+            arrived = sum(n for due, n in coming if due == day)
+            coming = [(due, n) for due, n in coming if due != day]
+            units = sold_on.get(day, 0)
+            served = min(shelf + arrived, units)
+            shelf += arrived - served
+            received, sold, lost, short = received + arrived, sold + served, lost + units - served, short + (units > served)
+            if day in sold_on and supplier and supplier.is_active:
+                safety = 50 if p.safety_stock_qty is None else p.safety_stock_qty
+                need = max(0, units - shelf - sum(n for _, n in coming) + safety)
+                need = (need + 5) // 10 * 10
+                ordered += need
+                coming.append((day + dt.timedelta(max(1, supplier.lead_time_days)), need))
+        assert opening + received == sold + shelf
+        want[p.sku] = (opening, sold, lost, short, ordered, received, shelf)
+    got = {r.sku: tuple(r)[1:] for r in stock_control.simulate_replenishment(spark, t.root).collect()}
+    assert got == want and any(figures[3] for figures in want.values())
