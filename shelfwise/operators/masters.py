@@ -209,8 +209,9 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     One row per violating row and rule: ``table_name``, ``rule``,
     ``column_name`` (``a,b`` for composite keys), ``key_value`` (the row's
     key as text, ``|`` between parts) and ``detail`` (the offending value as
-    text, null for nulls).  Key duplicates are found with one aggregate per
-    table; foreign keys with anti joins against the parent keys.
+    text, null for nulls).  All column rules of a table are checked in one pass,
+    key duplicates with one aggregate per table, and foreign keys with anti
+    joins against the parent keys.
     """
     parts: list[DataFrame] = []
 
@@ -228,13 +229,13 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         dup = (df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
                .groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
         parts.append(emit(dup, table, "pk", ",".join(keys), key_text(table)))
-        for c in schemas.MASTER_NOT_NULL[table]:
-            if c in df.columns:
-                parts.append(emit(df.where(F.col(c).isNull()), table, "not_null", c, F.lit(None)))
-        for c, limit in schemas.TEXT_LIMITS.items():
-            if c in df.columns:
-                parts.append(emit(df.where(F.char_length(c) > limit), table, "length", c,
-                                  F.col(c)))
+        rules = [("not_null", c, F.col(c).isNull()) for c in schemas.MASTER_NOT_NULL[table] if c in df.columns]
+        rules += [("length", c, F.char_length(c) > limit) for c, limit in schemas.TEXT_LIMITS.items() if c in df.columns]
+        broken = F.array_compact(F.array(*(F.when(fails, F.struct(
+            F.lit(rule).alias("rule"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("detail")))
+            for rule, c, fails in rules)))
+        parts.append(df.select(F.lit(table).alias("table_name"), key_text(table).alias("key_value"), F.inline(broken))
+                     .select("table_name", "rule", "column_name", "key_value", "detail"))
     for child, col, parent, pcol in schemas.MASTER_FOREIGN_KEYS:
         if child in tables and parent in tables:
             parents = tables[parent].select(F.col(pcol).alias(col)).distinct()
