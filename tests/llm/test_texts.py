@@ -95,6 +95,22 @@ def test_poor_documents_score_below_good_ones(spark):
     assert {r.score for r in quality.score(measured, unlabelled).collect()} == {0.5}
 
 
+def test_quality_weights_fit_every_pair_of_labelled_documents(spark):
+    rng = np.random.default_rng(8)
+    width = quality.measure(np.zeros(0, np.uint8), np.zeros(1, np.int64)).shape[1]
+    values = rng.normal(3, 2, (400, width))
+    good = values[:, 0] - values[:, 1] + rng.normal(0, 3, 400) > -1
+    measured = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(values)], "doc_id long, measures array<double>")
+    labels = spark.createDataFrame([(i, int(mark)) for i, mark in enumerate(good)], "doc_id long, quality int")
+    model = quality.fit(measured, labels)
+    scale = values.std(0)
+    gaps = ((values[good][:, None] - values[~good]) / scale).reshape(-1, width)
+    weights = model.weights * scale
+    slope = 1e-3 * weights - gaps.T @ (1 / (1 + np.exp(gaps @ weights))) / len(gaps)
+    assert np.abs(slope).max() < 3e-4
+    assert ((values @ model.weights) < model.cut).sum() == (~good).sum()
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     # Made up: "florpo", "grumble" and "zibs" stand for abusive words.
     rng = random.Random(6)
