@@ -200,7 +200,7 @@ def land_raw_orders(orders: DataFrame, lake: Lake, dates=None) -> None:
     dated = arrived.withColumn("business_date", strict_date("order_date"))
     valid = (orders.where(on_dates("order_date", dates)) if dates else orders).withColumn(
         "business_date", strict_date("order_date")).where(F.col("business_date").isNotNull())
-    replace_dates(valid, lake.raw_orders, "json", dates, options=RAW_JSON_OPTIONS)
+    replace_dates(valid, lake.raw_orders, "json", dates, options=RAW_JSON_OPTIONS, gather=False)
     rejected = (dated.where(F.col("business_date").isNull()).drop("business_date")
                 .withColumn("arrival_date", F.to_date("received_at")))
     replace_dates(rejected, lake.raw_orders_rejected, "json", date_col="arrival_date",

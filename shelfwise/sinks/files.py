@@ -10,7 +10,9 @@ by Spark's own overwrite of the date folders being written.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +32,25 @@ def present_dates(df: DataFrame, date_col: str = "business_date") -> set[dt.date
     return {r[0] for r in df.select(date_col).distinct().collect() if r[0] is not None}
 
 
+@contextmanager
+def open_files(spark: SparkSession, most: int = 100) -> Iterator[None]:
+    """Let a writing task keep up to ``most`` files open at once.
+
+    It then puts each row in the file of its folder as it comes.  Otherwise, and
+    beyond that number, Spark sorts all rows of a task by folder first.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def replace_dates(df: DataFrame, path: str, fmt: str, dates=None,
                   date_col: str = "business_date", options: dict | None = None,
-                  one_file_per_date: bool = False, sort=None) -> None:
+                  one_file_per_date: bool = False, sort=None, gather: bool = True) -> None:
     """Write ``df`` partitioned by ``date_col``, replacing the dates written.
 
     One distributed write with dynamic partition overwrite replaces every
@@ -42,15 +60,18 @@ def replace_dates(df: DataFrame, path: str, fmt: str, dates=None,
     file, sorted by ``sort`` so readers can skip by Parquet statistics.
     Otherwise the rows of a date are gathered in as many files as their size
     calls for: adaptive execution splits large dates and joins small ones.
+    Without ``gather`` each task writes the rows that it holds, one file for each
+    of its dates, which spares large raw tables a shuffle of all they hold.
     """
     options = options or {}
     spark = df.sparkSession
     folders = {_date_dir(path, date_col, d): as_date(d) for d in dates or []}
     before = {folder: data_files(spark, folder) for folder in folders}
     out = (df.repartition(date_col).sortWithinPartitions(date_col, *(sort or []))
-           if one_file_per_date else df.hint("rebalance", date_col))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**options).partitionBy(date_col).format(fmt).save(path))
+           if one_file_per_date else df.hint("rebalance", date_col) if gather else df)
+    with nullcontext() if one_file_per_date or gather else open_files(spark):
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .options(**options).partitionBy(date_col).format(fmt).save(path))
     for folder, old in before.items():
         now = data_files(spark, folder)
         if not now or old & now:

@@ -1,6 +1,7 @@
 """Dated outputs and raw landing under reruns, later deliveries and session settings."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -94,3 +95,13 @@ def test_small_approximate_counts_are_exact(spark):
         F.lit(1.0).alias("unit_price"))
     counts = {(r.num_orders, r.num_stores) for r in sales.sales_by_sku_approx(lines).collect()}
     assert counts == {(5, 1)}
+
+
+def test_raw_orders_are_written_where_they_are_read(spark, scratch):
+    # Made-up orders of two dates in three parts: each part writes its own files, without a shuffle.
+    rows = [(f"o{i}", "shop", f"2026-02-0{2 + i % 2}", None, dt.datetime(2026, 2, 3, 9)) for i in range(60)]
+    orders = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), schemas.POS_ORDERS)
+    daily.land_raw_orders(orders, Lake(scratch))
+    files = glob.glob(f"{Lake(scratch).raw_orders}/business_date=*/part-*")
+    assert len(files) == 6
+    assert spark.read.json(Lake(scratch).raw_orders).count() == 60
