@@ -10,10 +10,14 @@ from shelfwise.functions.dates import strict_date
 from shelfwise.jobs.sql_blocks import ORDER_LINES, SALES, STRICT_ORDER_DATE
 from shelfwise.operators import deliveries
 from shelfwise.operators.orders import flatten_orders
-from shelfwise.session import new_run_dir
+from shelfwise.session import checked_broadcast, new_run_dir
+from shelfwise.sinks.files import open_files
 from shelfwise.sinks.history import DatedHistory
 from shelfwise.sources import Tables
 
+# A hash takes some 30 bytes in a broadcast.
+MOST_HASHES = 5_000_000
+
 
 def settle_resent_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sales with every store order counted once, beside those of all deliveries.
@@ -23,9 +27,13 @@ def settle_resent_orders(spark: SparkSession, root: str, out: str | None = None)
     contradict each other.  ``out`` is a fresh folder by default.
     """
     orders, out = Tables(spark, root).pos_orders, out or new_run_dir(spark, "settled")
-    marked = deliveries.with_delivery_state(orders, deliveries.repeated_orders(orders).checkpoint())
-    (deliveries.settled_orders(marked).withColumn("business_date", strict_date("order_date"))
-     .hint("rebalance", "business_date").write.partitionBy("business_date").parquet(f"{out}/settled"))
+    # Most orders come once; only the others are compared and joined.
+    hashes = checked_broadcast(deliveries.repeated_hashes(orders).checkpoint(), MOST_HASHES)
+    several, single = deliveries.split_repeated(orders, hashes)
+    marked = deliveries.with_delivery_state(several, deliveries.repeated_orders(several).checkpoint())
+    settled = single.unionByName(deliveries.settled_orders(marked)).withColumn("business_date", strict_date("order_date"))
+    with open_files(spark):
+        settled.write.partitionBy("business_date").parquet(f"{out}/settled")
     marked.where("state IN ('replaced', 'unresolved')").write.partitionBy("state").parquet(f"{out}/set_apart")
     settled = spark.read.schema(schemas.POS_ORDERS).parquet(f"{out}/settled")
     return deliveries.compare_settled_sales(flatten_orders(orders), flatten_orders(settled))

@@ -14,7 +14,7 @@ def repeated_orders(orders: DataFrame) -> DataFrame:
     """Orders delivered more than once: when last, and whether that leaves one content.
 
     Returns ``order_id, last_received_at, resolved``.  Only a digest of each
-    order's content is shuffled.  The greatest digest at the last time and the
+    order's content is shuffled; ``orders`` may leave out orders that came once.  The greatest digest at the last time and the
     greatest one with its digits turned round, which is the smallest, are equal
     when all rows of that time say the same.
     """
@@ -29,6 +29,21 @@ def repeated_orders(orders: DataFrame) -> DataFrame:
         (F.col("high.content") == F.translate("low.turned", _HEX, _TURNED)).alias("resolved"))
 
 
+def repeated_hashes(orders: DataFrame) -> DataFrame:
+    """``order_hash`` of every order id that stands on more than one row.
+
+    Two ids may share a hash, so a few single orders can be among them.
+    """
+    return (orders.groupBy(F.xxhash64("order_id").alias("order_hash")).agg(F.count(F.lit(1)).alias("deliveries"))
+            .where("deliveries > 1").select("order_hash"))
+
+
+def split_repeated(orders: DataFrame, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The orders whose id is among ``hashes``, and all others."""
+    found = F.xxhash64("order_id") == F.col("order_hash")
+    return orders.join(hashes, found, "left_semi"), orders.join(hashes, found, "left_anti")
+
+
 def with_delivery_state(orders: DataFrame, repeated: DataFrame) -> DataFrame:
     """Add ``state`` to each delivery: ``single``, ``latest``, ``replaced`` or ``unresolved``.
 

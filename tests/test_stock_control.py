@@ -134,3 +134,11 @@ def test_the_replay_equals_following_each_product_alone(spark, scale):
         want[p.sku] = (opening, sold, lost, short, ordered, received, shelf)
     got = {r.sku: tuple(r)[1:] for r in stock_control.simulate_replenishment(spark, t.root).collect()}
     assert got == want and any(figures[3] for figures in want.values())
+
+
+def test_only_orders_that_came_again_are_compared(spark):
+    # Made-up orders: "b" came twice.
+    orders = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), ("c", 4)], "order_id string, n int")
+    several, single = deliveries.split_repeated(orders, deliveries.repeated_hashes(orders))
+    assert sorted(r.n for r in several.collect()) == [2, 3]
+    assert sorted(r.n for r in single.collect()) == [1, 4]
