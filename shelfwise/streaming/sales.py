@@ -28,7 +28,7 @@ from shelfwise import schemas
 from shelfwise.functions.dates import strict_date
 from shelfwise.operators.orders import flatten_orders
 from shelfwise.operators.sales import sales_by_sku
-from shelfwise.sinks.files import path_exists, present_dates, replace_dates
+from shelfwise.sinks.files import open_files, path_exists, present_dates, replace_dates
 
 STREAM_LINES = T.StructType(schemas.ORDER_LINES.fields + [T.StructField("batch_id", T.LongType())])
 RERUN_MARKS = T.StructType([
@@ -50,8 +50,9 @@ class StreamPaths:
 
 def _process_batch(paths: StreamPaths, batch: DataFrame, batch_id: int) -> None:
     lines = flatten_orders(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("business_date", "batch_id").parquet(paths.lines))
+    with open_files(batch.sparkSession):
+        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("business_date", "batch_id").parquet(paths.lines))
     late = (batch.select(F.to_date("received_at").alias("arrived"), "received_at",
                          F.col("order_date"))
             .withColumn("business_date", strict_date("order_date"))
