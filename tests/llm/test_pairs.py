@@ -3,6 +3,7 @@
 import functools
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -195,6 +196,23 @@ def test_near_vectors_are_linked_and_grouped(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 905))
 
 
+def test_collisions_are_counted_for_a_few_vectors_at_a_time():
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((3000, 16))
+    points = centres[rng.integers(0, 3000, 6000)] + 0.15 * rng.standard_normal((6000, 16))
+    points /= np.sqrt((points ** 2).sum(1, keepdims=True))
+    one, two = points[:3000], points[3000:]
+    tracemalloc.start()
+    pairs = near_vectors.near_pairs(one, two, 0.95)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    found = set(zip(*(side.tolist() for side in pairs), strict=True))
+    near = set(zip(*(side.tolist() for side in np.nonzero(one @ two.T >= 0.95)), strict=True))
+    assert found <= near and len(found) >= 0.999 * len(near)
+    # Less than a byte for every pair of vectors.
+    assert peak < len(one) * len(two)
+
+
 def test_vectors_of_another_length_meet_their_own_kind(spark):
     rows = [*made_up_vectors(), (910, [1.0, 0.0]), (911, [1.0, 0.1]), (912, [0.0, 1.0])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
