@@ -15,9 +15,6 @@ from shelfwise.sinks.files import open_files
 from shelfwise.sinks.history import DatedHistory
 from shelfwise.sources import Tables
 
-# A hash takes some 30 bytes in a broadcast.
-MOST_HASHES = 5_000_000
-
 
 def settle_resent_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sales with every store order counted once, beside those of all deliveries.
@@ -28,7 +25,7 @@ def settle_resent_orders(spark: SparkSession, root: str, out: str | None = None)
     """
     orders, out = Tables(spark, root).pos_orders, out or new_run_dir(spark, "settled")
     # Most orders come once; only the others are compared and joined.
-    hashes = checked_broadcast(deliveries.repeated_hashes(orders).checkpoint(), MOST_HASHES)
+    hashes = checked_broadcast(deliveries.repeated_hashes(orders).checkpoint(), deliveries.MOST_HASHES)
     several, single = deliveries.split_repeated(orders, hashes)
     marked = deliveries.with_delivery_state(several, deliveries.repeated_orders(several).checkpoint())
     settled = single.unionByName(deliveries.settled_orders(marked)).withColumn("business_date", strict_date("order_date"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import date_range, strict_date
 from shelfwise.jobs.sql_blocks import ORDER_LINES, SALES, STRICT_ORDER_DATE, STRICT_SNAPSHOT_DATE
 from shelfwise.operators import orders as ops
+from shelfwise.operators import deliveries
 from shelfwise.operators import sales as sales_ops
 from shelfwise.sources import Tables
 from shelfwise.sources.orders import read_pos_orders as parse_orders
@@ -38,7 +39,7 @@ FLATTEN_ORDERS_SQL = f"WITH {ORDER_LINES} SELECT * FROM order_lines"
 
 def aggregate_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales per business date and SKU over every order line."""
-    return sales_ops.sales_by_sku(ops.flatten_orders(Tables(spark, root).pos_orders))
+    return deliveries.exact_sales(Tables(spark, root).pos_orders)
 
 
 SALES_BY_SKU_SQL = f"WITH {ORDER_LINES}, {SALES} SELECT * FROM sales"

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.sales import SALES_KEYS, sales_value_by_sku
+from shelfwise.operators.sales import SALES_KEYS, sales_of_orders, sales_value_by_sku
+from shelfwise.session import checked_broadcast, ensure_checkpoint_dir
+
+# A hash takes some 30 bytes in a broadcast.
+MOST_HASHES = 5_000_000
 
 _HEX, _TURNED = "0123456789abcdef", "fedcba9876543210"
 
@@ -44,6 +48,13 @@ def split_repeated(orders: DataFrame, hashes: DataFrame) -> tuple[DataFrame, Dat
     return orders.join(hashes, found, "left_semi"), orders.join(hashes, found, "left_anti")
 
 
+def exact_sales(orders: DataFrame) -> DataFrame:
+    """``sales_by_sku`` of the lines of ``orders``; finds at once which ids stand on several rows."""
+    ensure_checkpoint_dir(orders.sparkSession)
+    hashes = checked_broadcast(repeated_hashes(orders).checkpoint(), MOST_HASHES)
+    return sales_of_orders(orders, split_repeated(orders, hashes)[0])
+
+
 def with_delivery_state(orders: DataFrame, repeated: DataFrame) -> DataFrame:
     """Add ``state`` to each delivery: ``single``, ``latest``, ``replaced`` or ``unresolved``.
 

@@ -47,6 +47,12 @@ def flatten_orders(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                     F.col("item.unit_price").alias("unit_price"), *keep))
 
 
+def order_skus(items: str = "items") -> F.Column:
+    """The SKU of each line of an order."""
+    return F.transform(F.arrays_zip(F.col(f"{items}.sku"), F.col(f"{items}.product_id")),
+                       lambda item: F.coalesce(item["sku"], item["product_id"], F.lit("")))
+
+
 def is_late() -> F.Column:
     """Whether an order with a valid business date arrived after that day."""
     return F.coalesce(F.to_date("received_at") > strict_date("order_date"), F.lit(False))
