@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import strict_date
+from shelfwise.session import spread
 
 LINE_COLUMNS = ["order_id", "store_id", "business_date", "sku", "quantity", "unit_price"]
 
@@ -62,13 +63,14 @@ def nest_orders(lines: DataFrame) -> DataFrame:
     """Order documents from flat lines, the inverse of ``flatten_orders``.
 
     One row per (order_id, store_id, business_date) with its lines sorted by
-    sku, quantity, unit_price (nulls first).  Identical lines are first
-    counted, so an order re-sent many times shuffles one row per distinct
+    sku, quantity, unit_price (nulls first).  All lines of an order go to one
+    task, and the number of tasks follows that of the lines.  Identical lines
+    are first counted, so an order re-sent many times holds one row per distinct
     line plus a count instead of every copy; the copies are restored with
     ``array_repeat`` after the group is formed.
     """
     keys = ["order_id", "store_id", "business_date"]
-    counted = lines.groupBy(*keys, "sku", "quantity", "unit_price").count()
+    counted = spread(lines, "order_id").groupBy(*keys, "sku", "quantity", "unit_price").count()
     nested = counted.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("sku", "quantity", "unit_price", "count")))
         .alias("counted"))

@@ -1,9 +1,10 @@
-"""Grouping order lines: exact counts."""
+"""Grouping order lines: exact counts, and one shuffle whose tasks follow the number of lines."""
 
 import datetime as dt
 
 from shelfwise import schemas
 from shelfwise.operators import deliveries, orders, sales
+from shelfwise.session import spread
 
 
 def item(sku, quantity=1, price=2.5, product_id=None):
@@ -26,6 +27,10 @@ def made_up_orders(spark):
     return spark.createDataFrame(rows * 2, schemas.POS_ORDERS)
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 def test_orders_are_counted_exactly_without_keeping_their_ids_apart(spark):
     rows = made_up_orders(spark)
     got = deliveries.exact_sales(rows)
@@ -34,3 +39,11 @@ def test_orders_are_counted_exactly_without_keeping_their_ids_apart(spark):
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
     counts = {(str(r.business_date), r.sku): (r.num_orders, r.num_stores) for r in got.collect()}
     assert counts["2026-02-02", "x"] == (3, 3) and counts["2026-02-02", "y"] == (2, 1)
+
+
+def test_tasks_follow_the_number_of_rows(spark):
+    assert spread(spark.range(1000), "id", rows_a_task=10).rdd.getNumPartitions() == 100
+
+
+def test_orders_are_nested_after_one_shuffle(spark):
+    assert shuffles(orders.nest_orders(orders.flatten_orders(made_up_orders(spark)))) == 1
