@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import strict_date
 from shelfwise.policy import DEFAULT_POLICY, Policy
+from shelfwise.session import spread
 
 LINE_COLUMNS = [
     "business_date", "supplier_id", "supplier_name", "sku", "product_name", "category",
@@ -89,14 +90,16 @@ TRACE_PARTS = 16
 def purchase_order_trace(lines: DataFrame, order_lines: DataFrame) -> DataFrame:
     """The store orders behind each purchase line: those that sold its SKU that day.
 
-    Lines of one order are added up first, which spreads a SKU that most
-    orders hold over many tasks.  For the same reason the join goes by the order as
-    well: every purchase line is sent to a few parts, each order to one of them.
+    A SKU that most orders hold is spread over many tasks by the order: every
+    purchase line is sent to a few parts, each order to one of them.  Order lines
+    are shuffled once, for adding up those of an order and for the join, and the
+    number of tasks follows that of the lines.
     """
     keys = ["business_date", "sku"]
-    sold = (order_lines.groupBy(*keys, "order_id", "store_id")
-            .agg(F.count(F.lit(1)).alias("order_lines"), F.sum("quantity").cast("long").alias("quantity_sold"))
-            .withColumn("part", F.pmod(F.xxhash64("order_id"), F.lit(TRACE_PARTS)).cast("int")))
+    part = F.pmod(F.xxhash64("order_id"), F.lit(TRACE_PARTS)).cast("int")
+    sold = (spread(order_lines.select(*keys, "order_id", "store_id", "quantity", part.alias("part")), *keys, "part")
+            .groupBy(*keys, "part", "order_id", "store_id")
+            .agg(F.count(F.lit(1)).alias("order_lines"), F.sum("quantity").cast("long").alias("quantity_sold")))
     ordered = lines.select(*keys, "supplier_id", "quantity_ordered",
                            F.explode(F.sequence(F.lit(0), F.lit(TRACE_PARTS - 1))).alias("part"))
     return (sold.join(ordered, [*keys, "part"])

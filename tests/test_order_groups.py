@@ -3,7 +3,7 @@
 import datetime as dt
 
 from shelfwise import schemas
-from shelfwise.operators import deliveries, orders, sales
+from shelfwise.operators import deliveries, orders, purchasing, sales
 from shelfwise.session import spread
 
 
@@ -47,3 +47,13 @@ def test_tasks_follow_the_number_of_rows(spark):
 
 def test_orders_are_nested_after_one_shuffle(spark):
     assert shuffles(orders.nest_orders(orders.flatten_orders(made_up_orders(spark)))) == 1
+
+
+def test_order_lines_are_traced_after_one_shuffle(spark):
+    bought = spark.createDataFrame([(dt.date(2026, 2, 2), "x", "SUP", 10)],
+                                   "business_date date, sku string, supplier_id string, quantity_ordered long")
+    traced = purchasing.purchase_order_trace(bought, orders.flatten_orders(made_up_orders(spark)).hint("merge"))
+    # One for the order lines, one for the purchase lines.
+    assert shuffles(traced) == 2
+    assert sorted((r.order_id or "", r.order_lines, r.quantity_sold) for r in traced.collect()) == [
+        ("", 2, 2), ("A", 6, 10), ("B", 2, 2), ("F", 2, 2)]
