@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shelfwise import schemas
 from shelfwise.functions.dates import as_date, on_dates, strict_date
 from shelfwise.functions.text import order_file_name
-from shelfwise.operators import demand, exceptions, purchasing
+from shelfwise.operators import deliveries, demand, exceptions, purchasing
 from shelfwise.operators import orders as order_ops
 from shelfwise.operators import sales as sales_ops
 from shelfwise.operators import stock as stock_ops
@@ -166,14 +166,14 @@ def _terms_and_suppliers(inputs: Inputs, plan: DataFrame, fallback: bool, policy
 # Steps -------------------------------------------------------------------
 
 def step_aggregate(spark, inputs: Inputs, lake: Lake, dates) -> None:
-    """Order lines as Parquet by date, then the sales aggregate from them.
+    """Order lines as Parquet by date, and the sales aggregate of the same orders.
 
-    Dates without order lines get empty outputs, so what an earlier run
+    Lines are written as they are read.  Dates without order lines get empty outputs, so what an earlier run
     wrote for them is cleared."""
     orders = inputs.orders.where(on_dates("order_date", dates))
     lines = order_ops.flatten_orders(orders)
-    replace_dates(lines, lake.order_lines, "parquet", dates)
-    sales = sales_ops.sales_by_sku(lake.read_lines(spark, dates))
+    replace_dates(lines, lake.order_lines, "parquet", dates, gather=False)
+    sales = deliveries.exact_sales(orders)
     # The aggregate holds at most one row per SKU and date: one file per date.
     replace_dates(sales, lake.sales, "parquet", dates, one_file_per_date=True, sort=["sku"])
     written = lake.read_sales(spark, dates)
