@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import strict_date
-from shelfwise.operators.orders import line_items, line_sku, order_skus
+from shelfwise.operators.orders import flatten_orders, order_skus
 
 SALES_KEYS = ["business_date", "sku"]
 
@@ -35,30 +35,32 @@ def sales_by_sku(lines: DataFrame) -> DataFrame:
                  F.sum(_line_value()).alias("total_value")))
 
 
+def _orders_of_skus(orders: DataFrame) -> DataFrame:
+    """One row for each order row with a valid business date and each SKU on it."""
+    return (orders.select("order_id", "store_id", strict_date("order_date").alias("business_date"),
+                          F.explode(F.array_distinct(order_skus())).alias("sku"))
+            .where(F.col("business_date").isNotNull()))
+
+
 def sales_of_orders(orders: DataFrame, repeated: DataFrame) -> DataFrame:
     """``sales_by_sku`` of the lines of ``orders``, which need not keep order ids apart.
 
-    An order row counts at its first line with a SKU.  That counts orders that
-    stand on several rows too often, so what is too much is taken off again:
-    ``repeated`` holds at least all rows of those orders.  Stores are few beside
-    orders, so most lines are added up before anything is shuffled.
+    Every order row with a SKU counts once.  That counts orders that stand on
+    several rows too often, so what is too much is taken off again: ``repeated``
+    holds at least all rows of those orders.  Only stores are kept apart, which
+    are few beside orders; quantities and values are added up on their own.
     """
-    day = strict_date("order_date").alias("business_date")
-    dated = (orders.select("order_id", "store_id", day, order_skus().alias("skus"), line_items().alias("items"))
-             .where(F.col("business_date").isNotNull()))
-    lines = (dated.select("order_id", "store_id", "business_date", "skus", F.posexplode("items").alias("place", "item"))
-             .withColumn("sku", line_sku(F.col("item"))))
-    first = F.col("order_id").isNotNull() & (F.array_position("skus", F.col("sku")) == F.col("place") + 1)
-    lines = lines.select(*SALES_KEYS, "store_id", "item.quantity", "item.unit_price", first.cast("long").alias("orders"))
-    again = (repeated.select("order_id", day, F.explode(F.array_distinct(order_skus())).alias("sku"))
-             .where(F.col("order_id").isNotNull() & F.col("business_date").isNotNull())
+    again = (_orders_of_skus(repeated).where(F.col("order_id").isNotNull())
              .groupBy(*SALES_KEYS, "order_id").agg((1 - F.count(F.lit(1))).alias("orders")).where("orders < 0"))
-    return (lines.unionByName(again.drop("order_id"), allowMissingColumns=True).groupBy(*SALES_KEYS)
+    counts = (_orders_of_skus(orders).groupBy(*SALES_KEYS, "store_id").agg(F.count("order_id").alias("orders"))
+              .unionByName(again.drop("order_id"), allowMissingColumns=True)
+              .groupBy(*SALES_KEYS).agg(F.sum("orders").alias("num_orders"), F.count("store_id").alias("num_stores")))
+    sums = (flatten_orders(orders).groupBy(*SALES_KEYS)
             .agg(F.sum("quantity").cast("long").alias("total_quantity"),
-                 F.sum("orders").alias("num_orders"),
-                 F.countDistinct("store_id").alias("num_stores"),
                  F.avg("quantity").alias("avg_quantity_per_order"),
                  F.sum(_line_value()).alias("total_value")))
+    return sums.join(counts, SALES_KEYS).select(
+        *SALES_KEYS, "total_quantity", "num_orders", "num_stores", "avg_quantity_per_order", "total_value")
 
 
 def sales_by_sku_approx(lines: DataFrame, precision: int = 12) -> DataFrame:
