@@ -33,7 +33,7 @@ from shelfwise.operators import orders as order_ops
 from shelfwise.operators import sales as sales_ops
 from shelfwise.operators import stock as stock_ops
 from shelfwise.plans import catalog
-from shelfwise.plans.lake import Lake, RAW_JSON_OPTIONS
+from shelfwise.plans.lake import Lake, PACKED_JSON_OPTIONS, RAW_JSON_OPTIONS
 from shelfwise.policy import DEFAULT_POLICY, Policy
 from shelfwise.session import checked_broadcast, work_root
 from shelfwise.sinks.files import (
@@ -182,14 +182,19 @@ def step_aggregate(spark, inputs: Inputs, lake: Lake, dates) -> None:
     replace_dates(out, lake.sales_csv, "csv", dates, options=CSV_OPTIONS)
 
 
-def land_raw_orders(orders: DataFrame, lake: Lake, dates=None) -> None:
+def land_raw_orders(orders: DataFrame, lake: Lake, dates=None, packed: bool = False) -> None:
     """Keep the raw nested orders as JSON Lines by business date, and rows
     without a valid date in the rejected folder by arrival date.
 
     With ``dates``, only orders of those business dates are landed, and only
     rejected rows that arrived on them; both filters reach the scan.  A run
     replaces only the arrival dates that it brings, so the orders rejected on
-    other days stay."""
+    other days stay.
+
+    The files are plain text, which readers can split anywhere.  ``packed``
+    compresses them to about a tenth; each file then holds at most as many
+    orders as a task reads at once, so large dates are still read in parallel."""
+    options = PACKED_JSON_OPTIONS if packed else RAW_JSON_OPTIONS
     arrived = orders
     if dates:
         dates = validate_dates(dates)
@@ -200,11 +205,11 @@ def land_raw_orders(orders: DataFrame, lake: Lake, dates=None) -> None:
     dated = arrived.withColumn("business_date", strict_date("order_date"))
     valid = (orders.where(on_dates("order_date", dates)) if dates else orders).withColumn(
         "business_date", strict_date("order_date")).where(F.col("business_date").isNotNull())
-    replace_dates(valid, lake.raw_orders, "json", dates, options=RAW_JSON_OPTIONS, gather=False)
+    replace_dates(valid, lake.raw_orders, "json", dates, options=options, gather=False)
     rejected = (dated.where(F.col("business_date").isNull()).drop("business_date")
                 .withColumn("arrival_date", F.to_date("received_at")))
     replace_dates(rejected, lake.raw_orders_rejected, "json", date_col="arrival_date",
-                  options=RAW_JSON_OPTIONS)
+                  options=options)
 
 
 def step_publish(spark, inputs: Inputs, lake: Lake, dates,
@@ -214,7 +219,7 @@ def step_publish(spark, inputs: Inputs, lake: Lake, dates,
     The Parquet table is required; a failure of the JSON copy is reported
     in the status and logged, not raised.
     """
-    land_raw_orders(inputs.orders, lake, dates)
+    land_raw_orders(inputs.orders, lake, dates, packed=True)
     sales = lake.read_sales(spark, dates)
     rows = []
     names = {"parquet": "aggregated_orders_parquet", "json": "aggregated_orders_json"}

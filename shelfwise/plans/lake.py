@@ -24,6 +24,9 @@ from shelfwise.sources.files import read_csv
 RAW_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
                     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# A gzip file is read by one task, so it holds some 100 MB of text at most.
+PACKED_JSON_OPTIONS = {**RAW_JSON_OPTIONS, "compression": "gzip", "maxRecordsPerFile": "200000"}
+
 
 @dataclass(frozen=True)
 class Lake:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import os
 
 from pyspark.sql import functions as F
 
@@ -105,3 +106,29 @@ def test_raw_orders_are_written_where_they_are_read(spark, scratch):
     files = glob.glob(f"{Lake(scratch).raw_orders}/business_date=*/part-*")
     assert len(files) == 6
     assert spark.read.json(Lake(scratch).raw_orders).count() == 60
+
+
+def test_packed_orders_take_less_room_and_stay_readable_in_parallel(spark, scratch):
+    # Made-up orders of one date in one part, more than one packed file may hold.
+    orders = spark.range(0, 200_001, 1, 1).select(
+        F.col("id").cast("string").alias("order_id"), F.lit("shop").alias("store_id"), F.lit("2026-02-02").alias("order_date"),
+        F.lit(None).cast(schemas.POS_ORDERS["items"].dataType).alias("items"),
+        F.lit("2026-02-02 09:00:00.000005").cast("timestamp_ntz").alias("received_at"))
+    plain, packed = Lake(f"{scratch}/plain"), Lake(f"{scratch}/packed")
+    daily.land_raw_orders(orders, plain)
+    daily.land_raw_orders(orders, packed, packed=True)
+    size = {lake: [os.path.getsize(f) for f in glob.glob(f"{lake.raw_orders}/business_date=*/part-*")]
+            for lake in (plain, packed)}
+    assert len(size[packed]) == 2 and 5 * sum(size[packed]) < sum(size[plain])
+    landed = read_landed(spark, packed)
+    assert landed.count() == 200_001 and landed.exceptAll(read_landed(spark, plain)).isEmpty()
+
+
+def test_publishing_sales_lands_packed_orders(spark, scratch):
+    # A made-up order.
+    orders = spark.createDataFrame([order("a", "2026-02-02", dt.datetime(2026, 2, 2, 8))], schemas.POS_ORDERS)
+    inputs, lake, dates = daily.Inputs(orders, None, None, None), Lake(scratch), [dt.date(2026, 2, 2)]
+    daily.run_steps(spark, inputs, lake, dates, ["aggregate", "publish"])
+    files = glob.glob(f"{lake.raw_orders}/business_date=*/part-*")
+    assert files and all(name.endswith(".json.gz") for name in files)
+    assert [r.order_id for r in spark.read.json(lake.raw_orders).collect()] == ["a"]
