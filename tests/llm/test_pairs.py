@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from shelfwise.llm import line_dedup, near_vectors, neighbours, ngram_join
+from shelfwise.llm import line_dedup, near_vectors, neighbours, ngram_join, set_links
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.set_links import frequency_levels
 
@@ -135,6 +135,30 @@ def test_lines_are_numbered_within_their_own_text(spark):
     assert got == {0: [], 1: [], 2: [0], 3: [], 4: [0], 5: [0], 6: [], 7: [1]}
 
 
+def test_only_lines_with_like_sketches_are_compared(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 63, 40).astype(np.uint64)
+    # One token is shared by all; of the others, ever more are replaced.
+    sets = [np.concatenate([base[:40 - n], rng.integers(0, 1 << 63, n).astype(np.uint64)]) for n in range(40)]
+    sketches = line_dedup.line_sketches(np.concatenate(sets), np.arange(0, 1601, 40))
+    line = "struct<size int, place int, sketch long>"
+    frame = spark.createDataFrame(
+        [(n, (40, 0, int(sketches[0])), (40, 0, int(sketch))) for n, sketch in enumerate(sketches)],
+        f"n int, a {line}, b {line}")
+    found = {r.n for r in frame.filter(line_dedup.could_match("a", "b", 75)).collect()}
+    alike = {n for n in range(40) if 100 * (40 - n) >= 75 * (40 + n)}
+    assert alike <= found and not found & set(range(25, 40))
+
+
+def test_tokens_are_ordered_by_owner_then_value():
+    rng = np.random.default_rng(7)
+    for owners in (1, 300, 200_000):
+        tokens, owner = rng.integers(0, 50, 5000).astype(np.uint64), rng.integers(0, owners, 5000)
+        order, right = set_links.token_order(tokens, owner), np.lexsort((tokens, owner))
+        assert (tokens[order] == tokens[right]).all() and (owner[order] == owner[right]).all()
+    assert len(set_links.token_order(np.zeros(0, np.uint64), np.zeros(0, np.int64))) == 0
+
+
 def test_repeats_of_short_lines_go(spark):
     texts = ["one\n\ntwo words\none two three four", "ONE\n\nwords two\none two three", "two  words\none two three four five\none"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
